@@ -1 +1,19 @@
-"""Domain operators: functions from DataFrames to DataFrames."""
+"""Domain operators: functions from DataFrames to DataFrames.
+
+Some queries also have a plain-SQL restatement, ``<query>.sql`` beside the
+operator modules (DuckDB dialect, over views named like the input tables).
+The tests run each statement next to the DataFrame code and compare results.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def sql_statements() -> dict[str, str]:
+    """Query name -> SQL text, for every ``.sql`` file beside the operators."""
+    out = {}
+    for item in sorted(resources.files(__name__).iterdir(), key=lambda p: p.name):
+        if item.name.endswith(".sql"):
+            out[item.name[:-4]] = item.read_text()
+    return out

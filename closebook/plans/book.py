@@ -50,6 +50,11 @@ class Book:
                    vendor_payloads=inputs.vendor_payloads(), index_members=inputs.index_members(),
                    futures_roster=inputs.futures_roster(), **kwargs)
 
+    def use(self, name: str, frame: DataFrame) -> DataFrame:
+        """Serve ``name`` (e.g. ``ledger``) from ``frame``, such as a table just written."""
+        self.__dict__[name] = frame
+        return frame
+
     # -- prices and calendar ---------------------------------------------------
     @cached_property
     def prices(self) -> DataFrame:
