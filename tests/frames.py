@@ -43,8 +43,18 @@ def _normalize(df: pd.DataFrame) -> pd.DataFrame:
 
 
 def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-9,
-                     abs_tol: float = 1e-9) -> None:
-    """Same columns and the same multiset of rows, floats within tolerance."""
+                     abs_tol: float = 1e-9, rounded: tuple[str, ...] = (),
+                     max_flip_share: float = 1e-4, residuals: tuple[str, ...] = ()) -> None:
+    """Same columns and the same multiset of rows, floats within tolerance.
+
+    ``rounded`` columns hold values rounded to six decimals (or sums of
+    them).  Two engines that add the same doubles in a different order can
+    differ in the last bit before rounding, which flips a value lying on a
+    half by one unit of 1e-6; such flips are allowed on at most
+    ``max_flip_share`` of the rows.  ``residuals`` are differences of large
+    nearly equal numbers (reconciliation breaks); they are compared with an
+    absolute tolerance of 1e-5, the scale of rounding plus float error.
+    """
     assert list(actual.columns) == list(expected.columns), (list(actual.columns),
                                                            list(expected.columns))
     assert len(actual) == len(expected), f"{len(actual)} rows != {len(expected)} rows"
@@ -61,5 +71,10 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel: float =
         assert not bad, f"column {c}: {bad[:5]}"
     for c in floats:
         x, y = a[c].astype(float).to_numpy(), e[c].astype(float).to_numpy()
-        same = (np.isnan(x) & np.isnan(y)) | np.isclose(x, y, rtol=rel, atol=abs_tol)
+        tol = 1e-5 if c in residuals else abs_tol
+        same = (np.isnan(x) & np.isnan(y)) | np.isclose(x, y, rtol=rel, atol=tol)
+        if c in rounded:
+            flips = ~same & (np.abs(x - y) <= 2.5e-6)
+            assert flips.sum() <= max(1, max_flip_share * len(x)), f"{c}: {flips.sum()} flips"
+            same = same | flips
         assert same.all(), f"column {c}: {list(zip(x[~same][:5], y[~same][:5]))}"

@@ -10,6 +10,10 @@ from conftest import data_dir
 from frames import assert_same_rows, duckdb_over
 
 STATEMENTS = sql_statements()
+# Columns holding P&L rounded to six decimals, or values built from it.
+ROUNDED = ("pnl", "total_pnl", "expected")
+# Reconciliation residuals: differences of nearly equal large numbers.
+RESIDUALS = ("diff",)
 
 
 def _query(name):
@@ -25,4 +29,4 @@ def con():
 def test_query_matches_sql(spark, con, name):
     expected = con.execute(STATEMENTS[name]).df()
     actual = _query(name)(spark, data_dir("sf0.01")).toPandas()
-    assert_same_rows(actual, expected)
+    assert_same_rows(actual, expected, rounded=ROUNDED, residuals=RESIDUALS)
