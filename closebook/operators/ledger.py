@@ -85,8 +85,8 @@ def ticker_marks(days: DataFrame, calendar: DataFrame, bounds: CalendarBounds) -
     ticker's first close.  The grid is tickers x days, far smaller than the
     position ledger.
     """
-    factors = split_factors(days).join(days.select("ticker", "tradeday", "dividend", "close"),
-                                       ["ticker", "tradeday"])
+    w_factor = Window.partitionBy("ticker").orderBy("tradeday").rowsBetween(*_RUNNING)
+    factors = days.withColumn("factor", F.product("split").over(w_factor))
     starts = days.groupBy("ticker").agg(F.min("tradeday").alias("start_day"))
     grid = _expand(starts, ["ticker"], calendar, bounds)
     info = grid.join(factors, ["ticker", "tradeday"], "left")

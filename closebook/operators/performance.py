@@ -114,8 +114,8 @@ MWR_SCHEMA = "account string, mwr double, n_flows long, nav_end double"
 
 
 def _rate_grid() -> np.ndarray:
-    near = np.linspace(MWR_LOW, 1.0, 8001)[1:]
-    far = np.geomspace(1.0, MWR_HIGH, 4001)[1:-1]
+    near = np.linspace(MWR_LOW, 1.0, 2001)[1:]
+    far = np.geomspace(1.0, MWR_HIGH, 801)[1:-1]
     return np.unique(np.concatenate([near, far, [0.0]]))
 
 

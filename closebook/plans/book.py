@@ -5,6 +5,12 @@ for the frame it needs (``book.ledger``, ``book.returns``, ...) and Spark
 plans only that lineage.  The trading calendar and its day map are small
 (bounded by the span in days) and cached, since nearly every frame
 broadcasts them.
+
+Frames that many others reuse (resolved prices, ticker marks, net trades and
+the position ledger) are materialized with a reliable ``checkpoint()`` into
+the session's checkpoint folder: each is computed once, later plans start
+from its files, and a lost executor costs a re-read, not a recomputation of
+the whole lineage.
 """
 
 from __future__ import annotations
@@ -18,11 +24,32 @@ from closebook.operators import (audit, calendar as cal, flows, ingest, ledger,
                                  prices, trades, universe, valuation)
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder; set one under the warehouse only if none is set."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        configured = f"{warehouse}/closebook-checkpoints"
+    sc.setCheckpointDir(configured)
+    return configured
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the checkpoint folder and continue from its files."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 class Book:
     """Derived frames over a set of input frames.
 
     ``resolved_prices`` may be passed to value the book on an already written
-    eod_price table instead of resolving the archive again.
+    eod_price table instead of resolving the archive again.  With
+    ``materialize=False`` shared frames stay lazy (one plan per action).
     """
 
     def __init__(self, spark: SparkSession, *, trade_log: DataFrame | None = None,
@@ -30,8 +57,10 @@ class Book:
                  pin_rules: DataFrame | None = None, resolved_prices: DataFrame | None = None,
                  vendor_payloads: DataFrame | None = None, index_members: DataFrame | None = None,
                  futures_roster: DataFrame | None = None,
-                 benchmarks: Sequence[str] = universe.DEFAULT_BENCHMARKS):
+                 benchmarks: Sequence[str] = universe.DEFAULT_BENCHMARKS,
+                 materialize: bool = True):
         self.spark = spark
+        self.materialize = materialize
         self.trade_log = trade_log
         self.cash_flows = cash_flows
         self.price_archive = price_archive
@@ -50,6 +79,9 @@ class Book:
                    vendor_payloads=inputs.vendor_payloads(), index_members=inputs.index_members(),
                    futures_roster=inputs.futures_roster(), **kwargs)
 
+    def _shared(self, df: DataFrame) -> DataFrame:
+        return materialize(df) if self.materialize else df
+
     def use(self, name: str, frame: DataFrame) -> DataFrame:
         """Serve ``name`` (e.g. ``ledger``) from ``frame``, such as a table just written."""
         self.__dict__[name] = frame
@@ -60,7 +92,7 @@ class Book:
     def prices(self) -> DataFrame:
         if self._resolved is not None:
             return self._resolved
-        return prices.resolve_prices(self.price_archive, self.pin_rules)
+        return self._shared(prices.resolve_prices(self.price_archive, self.pin_rules))
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -85,7 +117,7 @@ class Book:
 
     @cached_property
     def net_trades(self) -> DataFrame:
-        return trades.net_trades(self.booked_trades)
+        return self._shared(trades.net_trades(self.booked_trades))
 
     @cached_property
     def booked_flows(self) -> DataFrame:
@@ -110,7 +142,7 @@ class Book:
 
     @cached_property
     def ticker_marks(self) -> DataFrame:
-        return ledger.ticker_marks(self.ticker_days, self.calendar, self.bounds)
+        return self._shared(ledger.ticker_marks(self.ticker_days, self.calendar, self.bounds))
 
     @cached_property
     def asof_marks(self) -> DataFrame:
@@ -123,8 +155,8 @@ class Book:
 
     @cached_property
     def ledger(self) -> DataFrame:
-        return ledger.position_ledger(self.net_trades, self.ticker_marks, self.calendar,
-                                      self.bounds)
+        return self._shared(ledger.position_ledger(self.net_trades, self.ticker_marks,
+                                                   self.calendar, self.bounds))
 
     @cached_property
     def holdings(self) -> DataFrame:
