@@ -94,7 +94,8 @@ def pending_tickers(universe: DataFrame, payloads: DataFrame, since: dt.datetime
 def in_universe(rows: DataFrame, universe: DataFrame) -> DataFrame:
     """Rows whose ticker is in the universe (exact match)."""
     column = universe.columns[0]
-    return rows.join(universe.select(F.col(column).alias("ticker")), "ticker", "left_semi")
+    return (rows.join(universe.select(F.col(column).alias("ticker")), "ticker", "left_semi")
+            .select(*rows.columns))
 
 
 ARCHIVE_WITH_KEY = schemas.ARCHIVE_COLUMNS + ["body_sha"]

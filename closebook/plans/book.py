@@ -7,14 +7,15 @@ plans only that lineage.  The trading calendar and its day map are small
 broadcasts them.
 
 Frames that many others reuse (resolved prices, ticker marks, net trades and
-the position ledger) are materialized with a reliable ``checkpoint()`` into
-the session's checkpoint folder: each is computed once, later plans start
-from its files, and a lost executor costs a re-read, not a recomputation of
-the whole lineage.
+the position ledger) are materialized as Parquet tables in the session's
+checkpoint folder: each is computed once, later plans start from its files,
+and a lost executor costs a re-read, not a recomputation of the whole
+lineage.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -39,9 +40,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the checkpoint folder and continue from its files."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Compute ``df`` once into a Parquet table in the checkpoint folder and read it back.
+
+    A Parquet table is columnar and compressed, so it writes and re-reads
+    faster than an RDD checkpoint, and later plans prune its columns.
+    """
+    root = ensure_checkpoint_dir(df.sparkSession).rstrip("/")
+    path = f"{root}/closebook-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 class Book:

@@ -2,6 +2,11 @@
 
 Reads are schema-checked against ``closebook.schemas`` and project only the
 expected columns, so Parquet column pruning and filter pushdown reach the scan.
+A table stored as fewer splits than the session can run at once (one small
+file with a single row group, say) is spread round-robin over the session's
+default parallelism right after the scan; a large table read from many files
+already has enough splits and is left alone.  Filters and column pruning are
+pushed below that repartition, so they still reach the scan.
 """
 
 from __future__ import annotations
@@ -14,9 +19,11 @@ from closebook import schemas
 class InputTables:
     """The warehouse's input tables stored as ``<directory>/<name>.parquet``."""
 
-    def __init__(self, spark: SparkSession, directory: str):
+    def __init__(self, spark: SparkSession, directory: str, min_partitions: int | None = None):
         self.spark = spark
         self.directory = directory.rstrip("/")
+        self.min_partitions = (min_partitions if min_partitions is not None
+                               else spark.sparkContext.defaultParallelism)
 
     def path(self, name: str) -> str:
         return f"{self.directory}/{name}.parquet"
@@ -26,7 +33,10 @@ class InputTables:
         expected = schemas.INPUT_SCHEMAS[name]
         df = self.spark.read.parquet(self.path(name))
         schemas.check_schema(df.schema, expected, name)
-        return df.select(*[f.name for f in expected.fields])
+        df = df.select(*[f.name for f in expected.fields])
+        if self.min_partitions > 1 and df.rdd.getNumPartitions() < self.min_partitions:
+            df = df.repartition(self.min_partitions)
+        return df
 
     def trade_log(self) -> DataFrame:
         return self.read("trade_log")
