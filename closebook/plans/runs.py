@@ -166,3 +166,21 @@ def stream_latest_prices(spark: SparkSession, source_dir: str) -> DataFrame:
                                               LAYOUT_BUCKETS)
     query.awaitTermination()
     return stream_latest.read_latest(spark, f"{store.root}/latest_prices")
+
+
+# -- futures ---------------------------------------------------------------------
+def futures_price_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load landed responses of the tracked continuous futures into a futures archive.
+
+    The universe is the distinct contract codes of the roster; responses for
+    them are parsed like equity responses, rejects go to a futures quarantine.
+    """
+    from pyspark.sql import functions as F
+
+    inputs = InputTables(spark, source_dir)
+    store = run_store(spark, "futures_price_ingest")
+    codes = (universe.futures_universe(inputs.futures_roster())
+             .select(F.col("code").alias("ticker")).distinct())
+    payloads = ingest.in_universe(inputs.vendor_payloads(), codes)
+    archive = loads.ArchiveTable(store, None, name="futures_archive")
+    return loads.load_payloads(payloads, archive, quarantine="futures_quarantine")
