@@ -113,50 +113,113 @@ def asof_marks(marks: DataFrame) -> DataFrame:
             .select("ticker", "tradeday", "priced_day", "mark"))
 
 
+# Marks are broadcast to the position rows when they hold at most this many
+# rows (tickers x trading days); beyond it the join is a sort-merge join.
+MAX_BROADCAST_MARKS = 2_000_000
+
+
+# Target number of ledger rows per partition of the position windows.
+LEDGER_ROWS_PER_PARTITION = 2_000_000
+
+
+def ledger_partitions(net: DataFrame, calendar: DataFrame, bounds: CalendarBounds,
+                      minimum: int) -> int:
+    """Partitions for the position rows: their exact count over the per-partition target.
+
+    The count is one small aggregate over the net trades (one row per
+    position); the explicit partition count keeps adaptive execution from
+    coalescing the small net-trade shuffle into a few huge ledger partitions.
+    """
+    starts = (net.groupBy("account", "ticker").agg(F.min("tradeday").alias("tradeday"))
+              .join(F.broadcast(calendar), "tradeday"))
+    total = starts.agg(F.sum(F.lit(bounds.n_days) - F.col("seq") + 1)).first()[0] or 0
+    return max(minimum, -(-int(total) // LEDGER_ROWS_PER_PARTITION))
+
+
+def position_rows(net: DataFrame, calendar: DataFrame, bounds: CalendarBounds,
+                  partitions: int | None = None) -> DataFrame:
+    """One row per traded (account, ticker) and trading day from its first booked day.
+
+    Each booked day's net trade opens a run of days up to the day before the
+    pair's next booked day (the last run ends on the last trading day); the
+    first row of a run carries the net quantity, cost and trade count, the
+    others zeros.  Only the net trades are shuffled (to partition them by
+    position); the generated rows keep that partitioning, so the ledger's
+    windows need no further exchange.
+    """
+    cal = F.broadcast(calendar)
+    w = Window.partitionBy("account", "ticker").orderBy("tradeday")
+    booked = net.join(cal, "tradeday")
+    if partitions:
+        booked = booked.repartition(partitions, "account", "ticker")
+    runs = booked.withColumn("_next_seq", F.lead("seq").over(w))
+    last = F.coalesce(F.col("_next_seq") - 1, F.lit(bounds.n_days))
+    exploded = runs.select(
+        "account", "ticker", "net_quantity", "net_cost", "n_trades",
+        F.posexplode(F.sequence(F.col("seq"), last)).alias("_pos", "seq"))
+    first = F.col("_pos") == 0
+    return (exploded.join(cal, "seq")
+            .select("account", "ticker", "tradeday", "seq",
+                    F.when(first, F.col("net_quantity")).otherwise(0.0).alias("net_quantity"),
+                    F.when(first, F.col("net_cost")).otherwise(0.0).alias("net_cost"),
+                    F.when(first, F.col("n_trades")).otherwise(0).alias("n_trades")))
+
+
 def position_calendar(net: DataFrame, calendar: DataFrame, bounds: CalendarBounds) -> DataFrame:
     """One row per traded (account, ticker) and trading day from its first booked day."""
-    starts = net.groupBy("account", "ticker").agg(F.min("tradeday").alias("start_day"))
-    return _expand(starts, ["account", "ticker"], calendar, bounds) \
-        .select("account", "ticker", "tradeday", "seq")
+    return position_rows(net, calendar, bounds).select("account", "ticker", "tradeday", "seq")
 
 
 def position_ledger(net: DataFrame, marks: DataFrame, calendar: DataFrame,
-                    bounds: CalendarBounds) -> DataFrame:
+                    bounds: CalendarBounds, broadcast_marks: bool = False,
+                    partitions: int | None = None) -> DataFrame:
     """Daily shares, market value, trade cost and dividend cash per position.
 
     Columns: account, ticker, tradeday, seq, quantity, market_value, cost,
     dividend_cash, plus the inputs and lags later operators need
     (prev_quantity, prev_market_value, split, dividend, mark, priced_day,
     n_trades).
+
+    Shares use the closed form Q[t] = F[t] * sum(q[u] / F[u]) with the
+    ticker's cumulative split factor F (1 before its first price row), so one
+    running-window pass yields Q and the running cost, and a second pass the
+    previous day's values; both share one partitioning and sort.  Pass
+    ``broadcast_marks`` when the marks are known to be small (see
+    ``MAX_BROADCAST_MARKS``) and ``partitions`` to size the position
+    partitions (see ``ledger_partitions``).
     """
-    grid = position_calendar(net, calendar, bounds)
-    rows = (grid.join(net, ["account", "ticker", "tradeday"], "left")
-            .join(marks.select("ticker", "tradeday", "split", "dividend", "mark", "priced_day"),
-                  ["ticker", "tradeday"], "left"))
+    ticker_info = marks.select("ticker", "tradeday", "split", "dividend", "factor", "mark",
+                               "priced_day")
+    if broadcast_marks:
+        ticker_info = F.broadcast(ticker_info)
+    rows = position_rows(net, calendar, bounds, partitions).join(
+        ticker_info, ["ticker", "tradeday"], "left")
     s = F.coalesce(F.col("split"), F.lit(1.0))
     d = F.coalesce(F.col("dividend"), F.lit(0.0))
-    q = F.coalesce(F.col("net_quantity"), F.lit(0.0))
-    c = F.coalesce(F.col("net_cost"), F.lit(0.0))
+    f = F.coalesce(F.col("factor"), F.lit(1.0))
+    q = F.col("net_quantity")
+    c = F.col("net_cost")
     w = Window.partitionBy("account", "ticker").orderBy("tradeday")
     wr = w.rowsBetween(*_RUNNING)
-    led = (rows
-           .withColumn("split", s).withColumn("dividend", d)
-           .withColumn("cost", c)
-           .withColumn("n_trades", F.coalesce(F.col("n_trades"), F.lit(0)))
-           .withColumn("_frel", F.product(s).over(wr)))
-    led = (led.withColumn("quantity",
-                          snap_dust(F.col("_frel") * F.sum(q / F.col("_frel")).over(wr)) + 0.0)
-           .withColumn("_cum_cost", F.sum(c).over(wr)))
-    led = (led.withColumn("prev_quantity", F.lag("quantity", 1, 0.0).over(w))
-           .withColumn("market_value",
-                       F.when(F.col("mark").isNotNull(), F.col("quantity") * F.col("mark"))
-                       .otherwise(F.col("_cum_cost")) + 0.0))
-    led = (led.withColumn("prev_market_value", F.lag("market_value", 1, 0.0).over(w))
-           .withColumn("dividend_cash",
-                       F.col("prev_quantity") * F.col("split") * F.col("dividend") + 0.0))
+    running = rows.select(
+        "account", "ticker", "tradeday", "seq", "mark", "priced_day", "n_trades",
+        s.alias("split"), d.alias("dividend"), c.alias("cost"),
+        (f * F.sum(q / f).over(wr)).alias("_q_raw"),
+        F.sum(c).over(wr).alias("_cum_cost"))
+    quantity = snap_dust(F.col("_q_raw")) + 0.0
+    valued = running.select(
+        "*", quantity.alias("quantity"),
+        (F.when(F.col("mark").isNotNull(), quantity * F.col("mark"))
+         .otherwise(F.col("_cum_cost")) + 0.0).alias("market_value"))
+    led = valued.select(
+        "*", F.lag("quantity", 1, 0.0).over(w).alias("prev_quantity"),
+        F.lag("market_value", 1, 0.0).over(w).alias("prev_market_value"))
     return led.select("account", "ticker", "tradeday", "seq", "quantity", "market_value",
-                      "cost", "dividend_cash", "prev_quantity", "prev_market_value",
-                      "split", "dividend", "mark", "priced_day", "n_trades")
+                      "cost",
+                      (F.col("prev_quantity") * F.col("split") * F.col("dividend") + 0.0)
+                      .alias("dividend_cash"),
+                      "prev_quantity", "prev_market_value", "split", "dividend", "mark",
+                      "priced_day", "n_trades")
 
 
 def holdings(ledger: DataFrame) -> DataFrame:

@@ -162,8 +162,12 @@ class Book:
 
     @cached_property
     def ledger(self) -> DataFrame:
+        small = self.ticker_marks.count() <= ledger.MAX_BROADCAST_MARKS
+        minimum = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        parts = ledger.ledger_partitions(self.net_trades, self.calendar, self.bounds, minimum)
         return self._shared(ledger.position_ledger(self.net_trades, self.ticker_marks,
-                                                   self.calendar, self.bounds))
+                                                   self.calendar, self.bounds,
+                                                   broadcast_marks=small, partitions=parts))
 
     @cached_property
     def holdings(self) -> DataFrame:
