@@ -16,9 +16,14 @@ CLOSED_POSITION = 1e-6
 SHARE_DUST = 1e-9
 
 
+# White-space characters trimmed from free-form codes: space, tab, line feed,
+# carriage return, form feed, vertical tab.
+BLANKS = " \t\n\r\f\x0b"
+
+
 def strip_blanks(c: Column) -> Column:
     """Trim surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(BLANKS))
 
 
 def normalized_action(c: Column) -> Column:
@@ -36,6 +41,17 @@ def round_half_even(x: Column, places: int = 6) -> Column:
     return F.rint(x * F.lit(scale)) / F.lit(scale) + F.lit(0.0)
 
 
+def exact_sum(c: Column | str) -> Column:
+    """Sum of doubles that does not depend on the order rows arrive in.
+
+    Values are added as ``decimal(38,18)``, where addition is exact, and the
+    total is turned back into a double, so reruns and different partitionings
+    give bit-identical totals.  NULLs are skipped; all-NULL gives NULL.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    return F.sum(col.cast("decimal(38,18)")).cast("double")
+
+
 def safe_ratio(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator, NULL when the denominator is 0 or NULL."""
     return F.try_divide(numerator, denominator)

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebook.functions.columns import exact_sum
+
 from closebook.operators.calendar import CalendarBounds, book_on_calendar
 
 
 def daily_flows(flows: DataFrame) -> DataFrame:
     """Net amount per (tradeday, account) as stored; NULL when all amounts are NULL."""
-    return flows.groupBy("tradeday", "account").agg(F.sum("amount").alias("amount"))
+    return flows.groupBy("tradeday", "account").agg(exact_sum("amount").alias("amount"))
 
 
 def booked_flows(flows: DataFrame, days: DataFrame, bounds: CalendarBounds) -> DataFrame:
@@ -20,7 +22,7 @@ def booked_flows(flows: DataFrame, days: DataFrame, bounds: CalendarBounds) -> D
     """
     booked = book_on_calendar(flows, "tradeday", days, bounds)
     return (booked.groupBy(F.col("booked_day").alias("tradeday"), "account")
-            .agg(F.coalesce(F.sum("amount"), F.lit(0.0)).alias("amount"),
+            .agg(F.coalesce(exact_sum("amount"), F.lit(0.0)).alias("amount"),
                  F.count(F.lit(1)).alias("n_flows")))
 
 

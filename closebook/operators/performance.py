@@ -16,12 +16,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebook.functions.columns import safe_ratio
+from closebook.functions.columns import exact_sum, safe_ratio
 
 
 def account_nav(nav: DataFrame) -> DataFrame:
     """Total NAV per (tradeday, account): the sum of its equity and cash rows."""
-    return nav.groupBy("tradeday", "account").agg(F.sum("nav").alias("nav"))
+    return nav.groupBy("tradeday", "account").agg(exact_sum("nav").alias("nav"))
 
 
 def previous_nav(acct_nav: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def attribution(pnl: DataFrame, prev: DataFrame, amounts: DataFrame,
 
 def nav_reconciliation(returns: DataFrame, pnl: DataFrame) -> DataFrame:
     """NAV change against flows plus P&L per account and day; ``diff`` shows breaks."""
-    per_day = pnl.groupBy("tradeday", "account").agg(F.sum("pnl").alias("pnl"))
+    per_day = pnl.groupBy("tradeday", "account").agg(exact_sum("pnl").alias("pnl"))
     rows = returns.join(per_day, ["tradeday", "account"], "left")
     p = F.coalesce(F.col("pnl"), F.lit(0.0))
     expected = F.col("prev_nav") + F.col("flow") + p
@@ -68,7 +68,7 @@ def nav_reconciliation(returns: DataFrame, pnl: DataFrame) -> DataFrame:
 
 def attribution_reconciliation(returns: DataFrame, attr: DataFrame) -> DataFrame:
     """Daily return against the sum of ticker contributions."""
-    per_day = attr.groupBy("tradeday", "account").agg(F.sum("attr").alias("attr_sum"))
+    per_day = attr.groupBy("tradeday", "account").agg(exact_sum("attr").alias("attr_sum"))
     rows = returns.where(F.col("ret").isNotNull()).join(per_day, ["tradeday", "account"], "left")
     attr_sum = F.coalesce(F.col("attr_sum"), F.lit(0.0))
     return rows.select("tradeday", "account", "ret", attr_sum.alias("attr_sum"),
@@ -78,7 +78,7 @@ def attribution_reconciliation(returns: DataFrame, attr: DataFrame) -> DataFrame
 def contribution_totals(attr: DataFrame) -> DataFrame:
     """Summed daily contribution and P&L of each (account, ticker)."""
     return (attr.groupBy("account", "ticker")
-            .agg(F.sum("attr").alias("total_attr"), F.sum("pnl").alias("total_pnl"),
+            .agg(exact_sum("attr").alias("total_attr"), exact_sum("pnl").alias("total_pnl"),
                  F.count(F.lit(1)).alias("days"), F.min("tradeday").alias("first_day"),
                  F.max("tradeday").alias("last_day")))
 

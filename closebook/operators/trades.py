@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.functions.columns import normalized_action
+from closebook.functions.columns import exact_sum, normalized_action
 from closebook.operators.calendar import CalendarBounds, book_on_calendar
 
 TRADE_COLUMNS = ["tradeday", "account", "ticker", "action", "price", "quantity"]
@@ -63,8 +63,8 @@ def net_trades(booked: DataFrame) -> DataFrame:
     sends one row per day and partition, not one per trade.
     """
     return (booked.groupBy("account", "ticker", F.col("booked_day").alias("tradeday"))
-            .agg(F.sum("signed_quantity").alias("net_quantity"),
-                 F.sum("signed_cost").alias("net_cost"),
+            .agg(exact_sum("signed_quantity").alias("net_quantity"),
+                 exact_sum("signed_cost").alias("net_cost"),
                  F.count(F.lit(1)).alias("n_trades")))
 
 

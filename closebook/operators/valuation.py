@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebook.functions.columns import CLOSED_POSITION, round_half_even
+from closebook.functions.columns import CLOSED_POSITION, exact_sum, round_half_even
 from closebook.operators.calendar import CalendarBounds
 from closebook.operators.ledger import _expand, holdings
 
@@ -51,7 +51,7 @@ def cash_balance(ledger: DataFrame, net: DataFrame, booked: DataFrame, calendar:
     account-level window, so that window holds one row per trading day.
     """
     per_day = (ledger.groupBy("account", "tradeday")
-               .agg(F.sum("dividend_cash").alias("dividends"), F.sum("cost").alias("_cost")))
+               .agg(exact_sum("dividend_cash").alias("dividends"), exact_sum("cost").alias("_cost")))
     starts = (net.select("account", "tradeday")
               .unionByName(booked.select("account", "tradeday"))
               .groupBy("account").agg(F.min("tradeday").alias("start_day")))
@@ -118,12 +118,12 @@ def book_exposure(ledger: DataFrame) -> DataFrame:
     q = F.col("quantity")
     return (holdings(ledger).groupBy("tradeday", "ticker")
             .agg(F.count(F.lit(1)).alias("n_accounts"),
-                 F.coalesce(F.sum(F.when(q > 0, q)), F.lit(0.0)).alias("long_quantity"),
-                 F.coalesce(F.sum(F.when(q < 0, q)), F.lit(0.0)).alias("short_quantity"),
-                 F.sum("market_value").alias("market_value")))
+                 F.coalesce(exact_sum(F.when(q > 0, q)), F.lit(0.0)).alias("long_quantity"),
+                 F.coalesce(exact_sum(F.when(q < 0, q)), F.lit(0.0)).alias("short_quantity"),
+                 exact_sum("market_value").alias("market_value")))
 
 
 def daily_pnl_by_account(pnl: DataFrame) -> DataFrame:
     """Account-level daily P&L: sum of rounded ticker P&L and the number of rows."""
     return (pnl.groupBy("tradeday", "account")
-            .agg(F.sum("pnl").alias("pnl"), F.count(F.lit(1)).alias("n_tickers")))
+            .agg(exact_sum("pnl").alias("pnl"), F.count(F.lit(1)).alias("n_tickers")))

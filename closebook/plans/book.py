@@ -56,7 +56,9 @@ class Book:
 
     ``resolved_prices`` may be passed to value the book on an already written
     eod_price table instead of resolving the archive again.  With
-    ``materialize=False`` shared frames stay lazy (one plan per action).
+    ``materialize=False`` shared frames stay lazy (one plan per action);
+    ``shared_ledger=False`` keeps only the ledger lazy, for a query that reads
+    it once (holdings or P&L alone), where writing it out would only add work.
     """
 
     def __init__(self, spark: SparkSession, *, trade_log: DataFrame | None = None,
@@ -65,9 +67,10 @@ class Book:
                  vendor_payloads: DataFrame | None = None, index_members: DataFrame | None = None,
                  futures_roster: DataFrame | None = None,
                  benchmarks: Sequence[str] = universe.DEFAULT_BENCHMARKS,
-                 materialize: bool = True):
+                 materialize: bool = True, shared_ledger: bool = True):
         self.spark = spark
         self.materialize = materialize
+        self.shared_ledger = shared_ledger
         self.trade_log = trade_log
         self.cash_flows = cash_flows
         self.price_archive = price_archive
@@ -165,9 +168,9 @@ class Book:
         small = self.ticker_marks.count() <= ledger.MAX_BROADCAST_MARKS
         minimum = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         parts = ledger.ledger_partitions(self.net_trades, self.calendar, self.bounds, minimum)
-        return self._shared(ledger.position_ledger(self.net_trades, self.ticker_marks,
-                                                   self.calendar, self.bounds,
-                                                   broadcast_marks=small, partitions=parts))
+        frame = ledger.position_ledger(self.net_trades, self.ticker_marks, self.calendar,
+                                       self.bounds, broadcast_marks=small, partitions=parts)
+        return self._shared(frame) if self.shared_ledger else frame
 
     @cached_property
     def holdings(self) -> DataFrame:

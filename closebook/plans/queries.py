@@ -26,8 +26,13 @@ HOLDINGS_DATE = dt.date(2024, 3, 28)
 WEEKEND_MAX_ATTEMPTS = 2
 
 
-def book(spark: SparkSession, source_dir: str) -> Book:
-    return Book.from_inputs(InputTables(spark, source_dir))
+def book(spark: SparkSession, source_dir: str, shared_ledger: bool = True) -> Book:
+    return Book.from_inputs(InputTables(spark, source_dir), shared_ledger=shared_ledger)
+
+
+def single_use(spark: SparkSession, source_dir: str) -> Book:
+    """A book for a query that reads the position ledger once."""
+    return book(spark, source_dir, shared_ledger=False)
 
 
 def _inputs(spark: SparkSession, source_dir: str) -> InputTables:
@@ -83,7 +88,7 @@ def pin_prices(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def relevant_prices(spark: SparkSession, source_dir: str) -> DataFrame:
-    b = book(spark, source_dir)
+    b = single_use(spark, source_dir)
     return prices.relevant_prices(b.prices, b.holdings, b.benchmark_frame)
 
 
@@ -157,16 +162,16 @@ def position_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def position_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
-    return book(spark, source_dir).ledger.select(
+    return single_use(spark, source_dir).ledger.select(
         "account", "ticker", "tradeday", "quantity", "market_value", "cost", "dividend_cash")
 
 
 def holdings(spark: SparkSession, source_dir: str) -> DataFrame:
-    return book(spark, source_dir).holdings
+    return single_use(spark, source_dir).holdings
 
 
 def pnl(spark: SparkSession, source_dir: str) -> DataFrame:
-    return book(spark, source_dir).pnl
+    return single_use(spark, source_dir).pnl
 
 
 def cash_balance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -178,29 +183,29 @@ def nav(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dividend_income(spark: SparkSession, source_dir: str) -> DataFrame:
-    return valuation.dividend_income(book(spark, source_dir).ledger)
+    return valuation.dividend_income(single_use(spark, source_dir).ledger)
 
 
 def holdings_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
-    b = book(spark, source_dir)
+    b = single_use(spark, source_dir)
     return valuation.holdings_as_of(b.ledger, b.calendar, HOLDINGS_DATE)
 
 
 def stale_marks(spark: SparkSession, source_dir: str) -> DataFrame:
-    b = book(spark, source_dir)
+    b = single_use(spark, source_dir)
     return valuation.stale_marks(b.ledger, b.calendar)
 
 
 def unpriced_positions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return valuation.unpriced_positions(book(spark, source_dir).ledger)
+    return valuation.unpriced_positions(single_use(spark, source_dir).ledger)
 
 
 def book_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
-    return valuation.book_exposure(book(spark, source_dir).ledger)
+    return valuation.book_exposure(single_use(spark, source_dir).ledger)
 
 
 def daily_pnl_by_account(spark: SparkSession, source_dir: str) -> DataFrame:
-    return valuation.daily_pnl_by_account(book(spark, source_dir).pnl)
+    return valuation.daily_pnl_by_account(single_use(spark, source_dir).pnl)
 
 
 # -- account level ----------------------------------------------------------------

@@ -35,8 +35,8 @@ def run_store(spark: SparkSession, label: str) -> TableStore:
     return TableStore(spark, f"{root}/closebook-runs/{label}-{stamp}")
 
 
-def _book(spark: SparkSession, source_dir: str) -> Book:
-    return Book.from_inputs(InputTables(spark, source_dir))
+def _book(spark: SparkSession, source_dir: str, shared_ledger: bool = True) -> Book:
+    return Book.from_inputs(InputTables(spark, source_dir), shared_ledger=shared_ledger)
 
 
 # -- price loads -----------------------------------------------------------------
@@ -87,11 +87,13 @@ def build_eod_price(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_eod_holdings(spark: SparkSession, source_dir: str) -> DataFrame:
-    return eod.build_eod_holdings(_book(spark, source_dir), run_store(spark, "build_eod_holdings"))
+    return eod.build_eod_holdings(_book(spark, source_dir, shared_ledger=False),
+                                  run_store(spark, "build_eod_holdings"))
 
 
 def build_eod_pnl(spark: SparkSession, source_dir: str) -> DataFrame:
-    return eod.build_eod_pnl(_book(spark, source_dir), run_store(spark, "build_eod_pnl"))
+    return eod.build_eod_pnl(_book(spark, source_dir, shared_ledger=False),
+                             run_store(spark, "build_eod_pnl"))
 
 
 def build_eod_nav(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,12 +2,12 @@
 
 Reads are schema-checked against ``closebook.schemas`` and project only the
 expected columns, so Parquet column pruning and filter pushdown reach the scan.
-With ``min_partitions`` set, a table stored as fewer splits (one file with a
-single row group, say) is spread round-robin over that many partitions right
-after the scan; filters and column pruning are pushed below the repartition.
-It is off by default: every heavy operator shuffles on its own keys anyway,
-and for a table small enough to be one split the extra shuffle costs more
-than it gains.
+A table stored as fewer splits than ``min_partitions`` (by default the
+session's parallelism) -- one file with a single row group, say -- is spread
+round-robin right after the scan, so no key concentrates rows; a round-robin
+repartition references no column, so filters and column pruning are still
+pushed below it to the scan.  A large table read from many files already has enough splits
+and is left alone.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ class InputTables:
     def __init__(self, spark: SparkSession, directory: str, min_partitions: int | None = None):
         self.spark = spark
         self.directory = directory.rstrip("/")
-        self.min_partitions = min_partitions or 1
+        self.min_partitions = (min_partitions if min_partitions is not None
+                               else spark.sparkContext.defaultParallelism)
 
     def path(self, name: str) -> str:
         return f"{self.directory}/{name}.parquet"
@@ -48,17 +49,7 @@ class InputTables:
         return self.read("price_archive")
 
     def vendor_payloads(self) -> DataFrame:
-        """Landed responses; few large bodies are spread by id before parsing.
-
-        Parsing a body costs far more than moving it, so when the table comes
-        as fewer splits than the session runs at once, rows are hash-spread
-        on ``payload_id`` (no sort) over the default parallelism.
-        """
-        df = self.read("vendor_payloads")
-        parallelism = self.spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < parallelism:
-            df = df.repartition(parallelism, "payload_id")
-        return df
+        return self.read("vendor_payloads")
 
     def index_members(self) -> DataFrame:
         return self.read("index_members")
