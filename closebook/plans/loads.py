@@ -14,8 +14,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -201,6 +199,3 @@ def refresh_after_restatement(book: Book, store: TableStore, payloads: DataFrame
         out[name] = spark.read.parquet(path).drop(eod.BUCKET)
     return out
 
-
-def since_start(run_start: dt.datetime):
-    return F.col("fetched_at") >= F.lit(run_start)

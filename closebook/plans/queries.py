@@ -11,15 +11,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from closebook.operators import (audit, calendar as cal, flows, ingest, ledger, performance,
-                                 prices, trades, universe, valuation)
+from closebook.operators import (audit, flows, ingest, performance, prices, trades, universe,
+                                 valuation)
 from closebook.plans.book import Book
 from closebook.sources.tables import InputTables
 
-# Start of the price-load run whose pending tickers are listed.
-RUN_START = dt.datetime(2024, 6, 24, 0, 0, 0)
+# Start of the price-load run whose pending tickers are listed (UTC).
+RUN_START = dt.datetime(2024, 6, 24, 0, 0, 0, tzinfo=dt.timezone.utc)
 # Date of the point-in-time holdings report.
 HOLDINGS_DATE = dt.date(2024, 3, 28)
 # Weekend load gives a ticker up after this many failed attempts.

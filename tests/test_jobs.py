@@ -8,7 +8,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from closebook import schemas
 from closebook.operators import ingest, prices, universe
 from closebook.plans import eod, loads
 from closebook.plans.book import Book
