@@ -2,11 +2,13 @@
 
 Reads are schema-checked against ``closebook.schemas`` and project only the
 expected columns, so Parquet column pruning and filter pushdown reach the scan.
-A table stored as fewer splits than ``min_partitions`` (by default the
-session's parallelism) -- one file with a single row group, say -- is spread
-round-robin right after the scan, so no key concentrates rows; a round-robin
-repartition references no column, so filters and column pruning are still
-pushed below it to the scan.  A large table read from many files already has enough splits
+With ``min_partitions`` set, a table stored as fewer splits (one file with a
+single row group, say) is spread round-robin right after the scan; a
+round-robin repartition references no column, so filters and column pruning
+still reach the scan.  It is off by default: a large table comes as many
+splits anyway, and every heavy operator pre-aggregates and shuffles on its own
+keys, so for a table small enough to be one split the extra shuffle costs
+more than the parallelism gains.  A large table read from many files already has enough splits
 and is left alone.
 """
 
@@ -23,8 +25,7 @@ class InputTables:
     def __init__(self, spark: SparkSession, directory: str, min_partitions: int | None = None):
         self.spark = spark
         self.directory = directory.rstrip("/")
-        self.min_partitions = (min_partitions if min_partitions is not None
-                               else spark.sparkContext.defaultParallelism)
+        self.min_partitions = min_partitions or 1
 
     def path(self, name: str) -> str:
         return f"{self.directory}/{name}.parquet"
