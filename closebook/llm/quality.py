@@ -59,7 +59,7 @@ def weights(text: str, known: dict[str, tuple[int, int]]) -> np.ndarray:
         found[term("no words")] = 1
         return found
     counts = Counter(words)
-    for word in counts.keys() - known.keys():
+    for word in set(counts).difference(known):
         known[word] = word_terms(word)
     places = np.array([known[w] for w in counts])
     number = np.fromiter(counts.values(), dtype=np.float32, count=len(counts))
