@@ -135,4 +135,6 @@ def _entered(fps: DataFrame, places: Callable[[np.ndarray], np.ndarray]) -> Data
 def _met(entered: DataFrame) -> DataFrame:
     """Hubs that two or more fingerprints entered."""
     ends = entered.groupBy("hub").agg(F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b"))
-    return ends.filter("a <> b").select("hub")
+    # The entries that meet these hubs are many rows from few fingerprints, so
+    # Spark would take them for small; they must never be the broadcast side.
+    return ends.filter("a <> b").select("hub").hint("shuffle_hash")

@@ -64,7 +64,7 @@ def url_verdicts(pages: DataFrame, rules: DataFrame, default: str = "allow") ->
         known.withColumn("short", F.left("rule_digest", F.lit(SHORT))), "short").filter("digest = rule_digest")
     rank = F.struct(F.length("rule"), "host_length", F.col("verdict") == "block")
     best = materialize(fitting.groupBy("host", "path").agg(F.max_by(F.struct("rule", "verdict"), rank).alias("best")))
-    return judged.join(best, ["host", "path"], "left").select(
+    return judged.join(best.hint("merge"), ["host", "path"], "left").select(
         "page_id", "host", "path", F.col("best.rule").alias("rule"),
         F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
 
