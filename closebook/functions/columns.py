@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 # Positions whose absolute share count is below this are treated as closed.
 CLOSED_POSITION = 1e-6
-# Share counts this close to zero are float dust from split arithmetic and
-# are snapped to exactly zero (well below CLOSED_POSITION).
-SHARE_DUST = 1e-9
+# Float dust from split arithmetic: the share of all shares ever traded in a
+# position that its balance may be off by, and the least such bound.
+DUST_SHARE, LEAST_DUST = 1e-14, 1e-9
 
 
 # White-space characters trimmed from free-form codes: space, tab, line feed,
@@ -44,12 +44,20 @@ def round_half_even(x: Column, places: int = 6) -> Column:
 def exact_sum(c: Column | str) -> Column:
     """Sum of doubles that does not depend on the order rows arrive in.
 
-    Values are added as ``decimal(38,18)``, where addition is exact, and the
-    total is turned back into a double, so reruns and different partitionings
-    give bit-identical totals.  NULLs are skipped; all-NULL gives NULL.
+    Values below 1e18 are added as decimals, where addition is exact, so reruns
+    and different partitionings give bit-identical totals; fractions are kept
+    to 18 places, from 1e9 on to 9 places (a double has no more there).
+    Larger values, infinities and NaN are added as doubles.  NULLs are
+    skipped; all-NULL gives NULL.
     """
     col = F.col(c) if isinstance(c, str) else c
-    return F.sum(col.cast("decimal(38,18)")).cast("double")
+    size = F.abs(col)
+    parts = (F.sum(F.when(size < 1e9, col).cast("decimal(38,18)")),
+             F.sum(F.when((size >= 1e9) & (size < 1e18), col).cast("decimal(38,9)")),
+             F.sum(F.when(size >= 1e18, col)))
+    total = sum((F.coalesce(part.cast("double"), F.lit(0.0)) for part in parts[1:]),
+                F.coalesce(parts[0].cast("double"), F.lit(0.0)))
+    return F.when(F.count(col) > 0, total)
 
 
 def safe_ratio(numerator: Column, denominator: Column) -> Column:
@@ -61,9 +69,14 @@ def zero_if_null(c: Column) -> Column:
     return F.coalesce(c, F.lit(0.0))
 
 
-def snap_dust(c: Column, bound: float = SHARE_DUST) -> Column:
-    """Snap float dust around zero to exactly zero."""
-    return F.when(F.abs(c) < F.lit(bound), F.lit(0.0)).otherwise(c)
+def snap_dust(shares: Column, traded: Column) -> Column:
+    """Turn a balance that is only float dust into exactly zero.
+
+    ``traded`` is the sum of all shares bought and sold so far, on which the
+    rounding errors depend; the bound stays within that of a closed position.
+    """
+    bound = F.greatest(F.lit(LEAST_DUST), F.least(traded * DUST_SHARE, F.lit(CLOSED_POSITION)))
+    return F.when(F.abs(shares) < bound, F.lit(0.0)).otherwise(shares)
 
 
 def is_open(quantity: Column) -> Column:

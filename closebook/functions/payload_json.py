@@ -33,8 +33,14 @@ DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 
 
 def top_level(body: Column) -> Column:
-    """Top-level members of a JSON object as raw JSON text; NULL if not an object."""
-    return F.from_json(body, "map<string,string>")
+    """Top-level members of a JSON object as raw JSON text; NULL if not exactly one object.
+
+    Read as the only element of a list, text after the object or a second
+    object makes the whole body invalid.
+    """
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>",
+                         {"allowSingleQuotes": "false"})
+    return F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
 
 
 def series(top: Column) -> Column:
@@ -42,6 +48,14 @@ def series(top: Column) -> Column:
     return F.from_json(top[SERIES_KEY], "map<string,map<string,string>>")
 
 
+def distinct_days(parsed_series: Column) -> Column:
+    """(key, value) entries of a series, the last one of each repeated date key."""
+    entries = F.map_entries(parsed_series)
+    order = F.array_sort(F.transform(entries, lambda e, i: F.struct(e["key"].alias("key"), i.alias("at"))))
+    last = F.filter(order, lambda o, i: F.coalesce(F.get(order, i + 1)["key"] != o["key"], F.lit(True)))
+    return F.transform(last, lambda o: F.get(entries, o["at"]))
+
+
 def is_iso_date(key: Column) -> Column:
     return key.rlike(DATE_PATTERN) & F.try_to_date(key, "yyyy-MM-dd").isNotNull()
 

@@ -45,7 +45,7 @@ def _first_landing(parsed: DataFrame) -> DataFrame:
 def explode_series(parsed: DataFrame, keep_load_key: bool = False) -> DataFrame:
     """One archive row per date key of each accepted response, ``modified = fetched_at``."""
     rows = parsed.select("ticker", "fetched_at", "body_sha",
-                         F.explode("series").alias("_day", "_fields"))
+                         F.inline(pj.distinct_days(F.col("series"))).alias("_day", "_fields"))
     cols = [F.to_date("_day", "yyyy-MM-dd").alias("tradeday"), F.col("ticker")]
     for vendor_name, column in pj.VENDOR_FIELDS.items():
         cols.append(F.col("_fields")[vendor_name].try_cast("double").alias(column))

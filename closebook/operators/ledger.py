@@ -17,16 +17,14 @@ net signed cost c booked that day:
   (ticker, day) fail the job.  Identical repeated price rows count once.
 * All balances start at 0; short positions and fractional shares are kept.
 
-Scale: the ledger grows as positions x days.  Only (account, ticker) pairs
-that traded are expanded, from their first booked day.  Split factors and
-marks are computed once per ticker and day before joining positions, and the
-running sums are windows partitioned by (account, ticker), whose partitions
-hold at most one row per trading day however busy the account or ticker is.
+Scale: the ledger grows as positions x days.  Windows and shuffles run over
+the net trades and over tickers x days only; the ledger's own rows are
+generated last, from the runs between a position's trades.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.functions.columns import CLOSED_POSITION, fail_when, snap_dust
@@ -48,14 +46,15 @@ def ticker_days(prices: DataFrame) -> DataFrame:
         F.min(d).alias("dividend"), F.max(d).alias("_dmax"),
         F.min("close").alias("close"), F.max("close").alias("_cmax"),
         F.count("close").alias("_n_close"), F.count(F.lit(1)).alias("_n"))
-    conflict = ((F.col("split") != F.col("_smax")) | (F.col("dividend") != F.col("_dmax"))
-                | (F.col("close") != F.col("_cmax"))
-                | ((F.col("_n_close") > 0) & (F.col("_n_close") < F.col("_n"))))
-    message = F.concat(F.lit("conflicting price rows for "), F.col("ticker"), F.lit(" on "),
-                       F.col("tradeday").cast("string"))
-    split = fail_when(conflict, message, F.col("split"))
-    split = fail_when(split <= 0, F.concat(F.lit("split <= 0 for "), F.col("ticker")), split)
-    return g.select("ticker", "tradeday", split.alias("split"), "dividend", "close")
+    where = F.concat(F.lit(" for "), F.col("ticker"), F.lit(" on "), F.col("tradeday").cast("string"))
+    # Each check belongs to its own column, so a query fails only on what it uses.
+    split = fail_when(F.col("split") != F.col("_smax"), F.concat(F.lit("conflicting price rows (splits)"), where), F.col("split"))
+    split = fail_when(split <= 0, F.concat(F.lit("split <= 0"), where), split)
+    dividend = fail_when(F.col("dividend") != F.col("_dmax"), F.concat(F.lit("conflicting price rows (dividends)"), where),
+                         F.col("dividend"))
+    close = fail_when((F.col("close") != F.col("_cmax")) | F.col("_n_close").between(1, F.col("_n") - 1),
+                      F.concat(F.lit("conflicting price rows (closes)"), where), F.col("close"))
+    return g.select("ticker", "tradeday", split.alias("split"), dividend.alias("dividend"), close.alias("close"))
 
 
 def split_factors(days: DataFrame) -> DataFrame:
@@ -113,66 +112,46 @@ def asof_marks(marks: DataFrame) -> DataFrame:
             .select("ticker", "tradeday", "priced_day", "mark"))
 
 
-# Marks are broadcast to the position rows when they hold at most this many
-# rows (tickers x trading days); beyond it the join is a sort-merge join.
-MAX_BROADCAST_MARKS = 2_000_000
-
-
-# Target number of ledger rows per partition of the position windows.
-LEDGER_ROWS_PER_PARTITION = 2_000_000
+def position_calendar(net: DataFrame, calendar: DataFrame, bounds: CalendarBounds) -> DataFrame:
+    """One row per traded (account, ticker) and trading day from its first booked day."""
+    starts = net.groupBy("account", "ticker").agg(F.min("tradeday").alias("start_day"))
+    return _expand(starts, ["account", "ticker"], calendar, bounds).select("account", "ticker", "tradeday", "seq")
 
 
-def ledger_partitions(net: DataFrame, calendar: DataFrame, bounds: CalendarBounds,
-                      minimum: int) -> int:
-    """Partitions for the position rows: their exact count over the per-partition target.
+def ticker_histories(marks: DataFrame) -> DataFrame:
+    """Each ticker's marks as one array in day order, each with the values of the day before.
 
-    The count is one small aggregate over the net trades (one row per
-    position); the explicit partition count keeps adaptive execution from
-    coalescing the small net-trade shuffle into a few huge ledger partitions.
-    """
-    starts = (net.groupBy("account", "ticker").agg(F.min("tradeday").alias("tradeday"))
-              .join(F.broadcast(calendar), "tradeday"))
-    total = starts.agg(F.sum(F.lit(bounds.n_days) - F.col("seq") + 1)).first()[0] or 0
-    return max(minimum, -(-int(total) // LEDGER_ROWS_PER_PARTITION))
-
-
-def position_rows(net: DataFrame, calendar: DataFrame, bounds: CalendarBounds,
-                  partitions: int | None = None) -> DataFrame:
-    """One row per traded (account, ticker) and trading day from its first booked day.
-
-    Each booked day's net trade opens a run of days up to the day before the
-    pair's next booked day (the last run ends on the last trading day); the
-    first row of a run carries the net quantity, cost and trade count, the
-    others zeros.  Only the net trades are shuffled (to partition them by
-    position); the generated rows keep that partitioning, so the ledger's
-    windows need no further exchange.
+    Columns: ticker, first_seq and days.  An array has at most one element per
+    trading day, however many accounts hold the ticker.
     """
-    cal = F.broadcast(calendar)
-    w = Window.partitionBy("account", "ticker").orderBy("tradeday")
-    booked = net.join(cal, "tradeday")
-    if partitions:
-        booked = booked.repartition(partitions, "account", "ticker")
-    runs = booked.withColumn("_next_seq", F.lead("seq").over(w))
-    last = F.coalesce(F.col("_next_seq") - 1, F.lit(bounds.n_days))
-    exploded = runs.select(
-        "account", "ticker", "net_quantity", "net_cost", "n_trades",
-        F.posexplode(F.sequence(F.col("seq"), last)).alias("_pos", "seq"))
-    first = F.col("_pos") == 0
-    return (exploded.join(cal, "seq")
-            .select("account", "ticker", "tradeday", "seq",
-                    F.when(first, F.col("net_quantity")).otherwise(0.0).alias("net_quantity"),
-                    F.when(first, F.col("net_cost")).otherwise(0.0).alias("net_cost"),
-                    F.when(first, F.col("n_trades")).otherwise(0).alias("n_trades")))
+    w = Window.partitionBy("ticker").orderBy("seq")
+    before = marks.withColumns({"prev_factor": F.lag("factor").over(w), "prev_mark": F.lag("mark").over(w)})
+    day = F.struct("seq", "split", "dividend", "factor", "mark", "priced_day", "prev_factor", "prev_mark")
+    return before.groupBy("ticker").agg(F.min("seq").alias("first_seq"),
+                                        F.array_sort(F.collect_list(day)).alias("days"))
 
 
-def position_calendar(net: DataFrame, calendar: DataFrame, bounds: CalendarBounds) -> DataFrame:
-    """One row per traded (account, ticker) and trading day from its first booked day."""
-    return position_rows(net, calendar, bounds).select("account", "ticker", "tradeday", "seq")
-
+def position_runs(net: DataFrame, histories: DataFrame, calendar: DataFrame, bounds: CalendarBounds) -> DataFrame:
+    """One row per net trade: the balances that hold until the position's next trade.
 
-def position_ledger(net: DataFrame, marks: DataFrame, calendar: DataFrame,
-                    bounds: CalendarBounds, broadcast_marks: bool = False,
-                    partitions: int | None = None) -> DataFrame:
+    Between two trades the split-adjusted units U = sum(q / F) and the running
+    cost are constant, so windows run over the net trades only.  The row spans
+    the trading days ``seq`` to ``last_seq`` and carries the ticker's history.
+    """
+    booked = net.join(F.broadcast(calendar), "tradeday").join(histories, "ticker", "left")
+    day = F.get("days", F.col("seq") - F.col("first_seq"))
+    units = F.col("net_quantity") / F.coalesce(F.when(F.col("seq") >= F.col("first_seq"), day["factor"]), F.lit(1.0))
+    traded = booked.select("account", "ticker", "seq", "net_quantity", "net_cost", "n_trades", units.alias("_u"))
+    w = Window.partitionBy("account", "ticker").orderBy("seq")
+    running = w.rowsBetween(*_RUNNING)
+    runs = traded.select(
+        "*", F.sum("_u").over(running).alias("units"), F.sum(F.abs("_u")).over(running).alias("traded"),
+        F.sum("net_cost").over(running).alias("total_cost"),
+        F.coalesce(F.lead("seq").over(w) - 1, F.lit(bounds.n_days)).alias("last_seq"))
+    return runs.select("*", *[F.lag(c, 1, 0.0).over(w).alias(f"prev_{c}") for c in ("units", "traded", "total_cost")])
+
+
+def position_ledger(net: DataFrame, marks: DataFrame, calendar: DataFrame, bounds: CalendarBounds) -> DataFrame:
     """Daily shares, market value, trade cost and dividend cash per position.
 
     Columns: account, ticker, tradeday, seq, quantity, market_value, cost,
@@ -180,46 +159,43 @@ def position_ledger(net: DataFrame, marks: DataFrame, calendar: DataFrame,
     (prev_quantity, prev_market_value, split, dividend, mark, priced_day,
     n_trades).
 
-    Shares use the closed form Q[t] = F[t] * sum(q[u] / F[u]) with the
-    ticker's cumulative split factor F (1 before its first price row), so one
-    running-window pass yields Q and the running cost, and a second pass the
-    previous day's values; both share one partitioning and sort.  Pass
-    ``broadcast_marks`` when the marks are known to be small (see
-    ``MAX_BROADCAST_MARKS``) and ``partitions`` to size the position
-    partitions (see ``ledger_partitions``).
+    Runs between trades meet their ticker's history in a join on the ticker,
+    which adaptive execution splits for popular tickers.  Only then are they
+    expanded into days, whose values are plain column arithmetic: the
+    positions x days rows are neither shuffled nor sorted.
     """
-    ticker_info = marks.select("ticker", "tradeday", "split", "dividend", "factor", "mark",
-                               "priced_day")
-    if broadcast_marks:
-        ticker_info = F.broadcast(ticker_info)
-    rows = position_rows(net, calendar, bounds, partitions).join(
-        ticker_info, ["ticker", "tradeday"], "left")
-    s = F.coalesce(F.col("split"), F.lit(1.0))
-    d = F.coalesce(F.col("dividend"), F.lit(0.0))
-    f = F.coalesce(F.col("factor"), F.lit(1.0))
-    q = F.col("net_quantity")
-    c = F.col("net_cost")
-    w = Window.partitionBy("account", "ticker").orderBy("tradeday")
-    wr = w.rowsBetween(*_RUNNING)
-    running = rows.select(
-        "account", "ticker", "tradeday", "seq", "mark", "priced_day", "n_trades",
-        s.alias("split"), d.alias("dividend"), c.alias("cost"),
-        (f * F.sum(q / f).over(wr)).alias("_q_raw"),
-        F.sum(c).over(wr).alias("_cum_cost"))
-    quantity = snap_dust(F.col("_q_raw")) + 0.0
-    valued = running.select(
-        "*", quantity.alias("quantity"),
-        (F.when(F.col("mark").isNotNull(), quantity * F.col("mark"))
-         .otherwise(F.col("_cum_cost")) + 0.0).alias("market_value"))
-    led = valued.select(
-        "*", F.lag("quantity", 1, 0.0).over(w).alias("prev_quantity"),
-        F.lag("market_value", 1, 0.0).over(w).alias("prev_market_value"))
-    return led.select("account", "ticker", "tradeday", "seq", "quantity", "market_value",
-                      "cost",
-                      (F.col("prev_quantity") * F.col("split") * F.col("dividend") + 0.0)
-                      .alias("dividend_cash"),
-                      "prev_quantity", "prev_market_value", "split", "dividend", "mark",
-                      "priced_day", "n_trades")
+    histories = ticker_histories(marks)
+    runs = position_runs(net, histories, calendar, bounds).join(histories, "ticker", "left")
+    days = F.transform(F.sequence("seq", "last_seq"), lambda i: F.struct(
+        i.alias("seq"), F.when(i >= F.col("first_seq"), F.get("days", i - F.col("first_seq"))).alias("info")))
+    kept = ["account", "ticker", "net_cost", "n_trades", "units", "traded", "total_cost", "prev_units", "prev_traded",
+            "prev_total_cost"]
+    rows = runs.select(*kept, F.posexplode(days).alias("_pos", "_day")).select(
+        *kept, (F.col("_pos") == 0).alias("booked"), F.col("_day.seq").alias("seq"), F.col("_day.info").alias("info"))
+
+    def shares(factor: Column, units: Column, traded: Column) -> Column:
+        f = F.coalesce(factor, F.lit(1.0))
+        return snap_dust(f * units, f * traded) + 0.0
+
+    def worth(quantity: Column, mark: Column, cost: Column) -> Column:
+        return F.when(mark.isNotNull(), quantity * mark).otherwise(cost) + 0.0
+
+    def before(name: str) -> Column:
+        return F.when(F.col("booked"), F.col(f"prev_{name}")).otherwise(F.col(name))
+
+    valued = rows.select(
+        "*", shares(F.col("info.factor"), F.col("units"), F.col("traded")).alias("quantity"),
+        shares(F.col("info.prev_factor"), before("units"), before("traded")).alias("prev_quantity"),
+        F.coalesce("info.split", F.lit(1.0)).alias("split"), F.coalesce("info.dividend", F.lit(0.0)).alias("dividend"))
+    return valued.join(F.broadcast(calendar), "seq").select(
+        "account", "ticker", "tradeday", "seq", "quantity",
+        worth(F.col("quantity"), F.col("info.mark"), F.col("total_cost")).alias("market_value"),
+        F.when(F.col("booked"), F.col("net_cost")).otherwise(0.0).alias("cost"),
+        (F.col("prev_quantity") * F.col("split") * F.col("dividend") + 0.0).alias("dividend_cash"),
+        "prev_quantity",
+        worth(F.col("prev_quantity"), F.col("info.prev_mark"), before("total_cost")).alias("prev_market_value"),
+        "split", "dividend", F.col("info.mark").alias("mark"), F.col("info.priced_day").alias("priced_day"),
+        F.when(F.col("booked"), F.col("n_trades")).otherwise(0).alias("n_trades"))
 
 
 def holdings(ledger: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ denominator gives NULL instead of an infinity.
 from __future__ import annotations
 
 import datetime as dt
+import heapq
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -113,37 +115,70 @@ MWR_LOW, MWR_HIGH = -0.99, 100.0
 MWR_SCHEMA = "account string, mwr double, n_flows long, nav_end double"
 
 
-def _rate_grid() -> np.ndarray:
-    near = np.linspace(MWR_LOW, 1.0, 2001)[1:]
-    far = np.geomspace(1.0, MWR_HIGH, 801)[1:-1]
-    return np.unique(np.concatenate([near, far, [0.0]]))
-
-
 def solve_mwr(amounts: np.ndarray, years: np.ndarray, target: float) -> float | None:
-    """Rate r in (-0.99, 100) with sum(a * (1 + r) ** years) = target, nearest 0."""
-    def value(r):
-        return np.sum(amounts * np.power(1.0 + r, years)) - target
-
-    grid = _rate_grid()
-    vals = np.power(1.0 + grid[:, None], years[None, :]) @ amounts - target
-    roots = list(grid[vals == 0.0])
-    sign = np.sign(vals)
-    for i in np.nonzero(sign[:-1] * sign[1:] < 0)[0]:
-        lo, hi, flo = grid[i], grid[i + 1], vals[i]
-        for _ in range(200):
-            mid = 0.5 * (lo + hi)
-            fm = value(mid)
-            if fm == 0.0 or hi - lo < 1e-15:
-                lo = hi = mid
-                break
-            if (fm < 0) == (flo < 0):
-                lo, flo = mid, fm
-            else:
-                hi = mid
-        roots.append(0.5 * (lo + hi))
-    if not roots:
+    """Rate r in (-0.99, 100) with sum(a * (1 + r) ** years) = target, nearest 0.
+
+    Ranges of rates are searched in order of their distance from 0.  Inflows
+    and outflows each grow with the rate, which bounds the difference and its
+    slope over a range: a range is dropped where no root fits, bisected where
+    the slope keeps its sign, and halved otherwise, so close pairs of roots
+    are found as well.
+    """
+    gain, loss = np.maximum(amounts, 0.0), np.maximum(-amounts, 0.0)
+
+    def sides(rate: float) -> tuple[float, float]:
+        power = np.power(1.0 + rate, years)
+        return gain @ power, loss @ power
+
+    def value(rate: float) -> float:
+        return float(amounts @ np.power(1.0 + rate, years)) - target
+
+    waiting = [(0.0, MWR_LOW, 0.0), (0.0, 0.0, MWR_HIGH)]
+    best: float | None = None
+    while waiting:
+        near, low, high = heapq.heappop(waiting)
+        if best is not None and near >= abs(best):
+            break
+        (in_low, out_low), (in_high, out_high) = sides(low), sides(high)
+        if in_high - out_low < target or in_low - out_high > target:
+            continue
+        root = None
+        if _one_way(amounts, years, low, high) or high - low < 1e-12:
+            root = _bisect(value, low, high)
+        else:
+            middle = 0.5 * (low + high)
+            for a, b in ((low, middle), (middle, high)):
+                heapq.heappush(waiting, (min(abs(a), abs(b)), a, b))
+        if root is not None and MWR_LOW < root < MWR_HIGH and (best is None or abs(root) < abs(best)):
+            best = root
+    return best
+
+
+def _one_way(amounts: np.ndarray, years: np.ndarray, low: float, high: float) -> bool:
+    """Whether the value only rises or only falls between two rates."""
+    slopes = np.stack([years * np.power(1.0 + r, years - 1.0) for r in (low, high)])
+    least, most = slopes.min(axis=0), slopes.max(axis=0)
+    lower = np.where(amounts > 0, amounts * least, amounts * most).sum()
+    upper = np.where(amounts > 0, amounts * most, amounts * least).sum()
+    return lower >= 0 or upper <= 0
+
+
+def _bisect(value: Callable[[float], float], low: float, high: float) -> float | None:
+    """The root between two rates, if the value changes its sign there."""
+    at_low, at_high = value(low), value(high)
+    if at_low == 0.0 or at_high == 0.0:
+        return low if at_low == 0.0 else high
+    if (at_low < 0) == (at_high < 0):
         return None
-    return float(min(roots, key=abs))
+    while high - low > 1e-15 * max(1.0, abs(low)):
+        middle = 0.5 * (low + high)
+        if middle in (low, high):
+            break
+        if (value(middle) < 0) == (at_low < 0):
+            low = middle
+        else:
+            high = middle
+    return 0.5 * (low + high)
 
 
 def _mwr_group(pdf: pd.DataFrame) -> pd.DataFrame:

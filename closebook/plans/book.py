@@ -15,7 +15,6 @@ lineage.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -23,32 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closebook.operators import (audit, calendar as cal, flows, ingest, ledger, performance,
                                  prices, trades, universe, valuation)
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; set one under the warehouse only if none is set."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        configured = f"{warehouse}/closebook-checkpoints"
-    sc.setCheckpointDir(configured)
-    return configured
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into a Parquet table in the checkpoint folder and read it back.
-
-    A Parquet table is columnar and compressed, so it writes and re-reads
-    faster than an RDD checkpoint, and later plans prune its columns.
-    """
-    root = ensure_checkpoint_dir(df.sparkSession).rstrip("/")
-    path = f"{root}/closebook-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+from closebook.sources.scratch import materialize
 
 
 class Book:
@@ -156,7 +130,8 @@ class Book:
 
     @cached_property
     def asof_marks(self) -> DataFrame:
-        return ledger.asof_marks(self.ticker_marks)
+        # Not from the shared table: marks need no dividends, so conflicts there do not matter.
+        return ledger.asof_marks(ledger.ticker_marks(self.ticker_days, self.calendar, self.bounds))
 
     # -- positions -------------------------------------------------------------
     @cached_property
@@ -165,11 +140,7 @@ class Book:
 
     @cached_property
     def ledger(self) -> DataFrame:
-        small = self.ticker_marks.count() <= ledger.MAX_BROADCAST_MARKS
-        minimum = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        parts = ledger.ledger_partitions(self.net_trades, self.calendar, self.bounds, minimum)
-        frame = ledger.position_ledger(self.net_trades, self.ticker_marks, self.calendar,
-                                       self.bounds, broadcast_marks=small, partitions=parts)
+        frame = ledger.position_ledger(self.net_trades, self.ticker_marks, self.calendar, self.bounds)
         return self._shared(frame) if self.shared_ledger else frame
 
     @cached_property

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from closebook import schemas
 from closebook.operators import ingest, prices
@@ -26,6 +27,8 @@ from closebook.sources.store import TableStore
 
 ARCHIVE = "price_archive"
 QUARANTINE = "payload_quarantine"
+LOAD_KEYS = T.StructType([T.StructField("ticker", T.StringType()), T.StructField("fetched_at", T.TimestampType()),
+                          T.StructField("body_sha", T.StringType())])
 
 
 class ArchiveTable:
@@ -56,12 +59,12 @@ class ArchiveTable:
 
     def loaded_keys(self) -> DataFrame:
         """Load keys of the responses already appended by ``load_payloads``."""
+        keys = self.store.read(f"{self.name}_loaded", LOAD_KEYS)
         stored = self._stored()
-        if stored is None or "body_sha" not in stored.columns:
-            return self.store.spark.createDataFrame(
-                [], "ticker string, fetched_at timestamp, body_sha string")
-        return (stored.where(F.col("body_sha").isNotNull())
-                .select("ticker", F.col("modified").alias("fetched_at"), "body_sha").distinct())
+        if stored is not None and "body_sha" in stored.columns:
+            keys = keys.unionByName(stored.where(F.col("body_sha").isNotNull()).select(
+                "ticker", F.col("modified").alias("fetched_at"), "body_sha"))
+        return keys.distinct()
 
     def append(self, rows: DataFrame) -> str:
         return self.store.append(self.name, rows)
@@ -129,7 +132,12 @@ def upsert_eod_price(archive: ArchiveTable, pins: DataFrame, payloads: DataFrame
 
 
 def compact_price_archive(archive: ArchiveTable) -> DataFrame:
-    """Replace the archive by its distinct rows in one snapshot commit."""
+    """Replace the archive by its distinct rows in one snapshot commit.
+
+    The load keys of its batches are written first, so later loads still skip
+    what was loaded before, also after a stop between the two writes.
+    """
+    archive.store.replace(f"{archive.name}_loaded", archive.loaded_keys())
     rows = prices.compact_archive(archive.rows())
     return archive.store.replace(archive.name, rows)
 

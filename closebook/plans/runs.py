@@ -81,6 +81,11 @@ def compact_price_archive(spark: SparkSession, source_dir: str) -> DataFrame:
     return loads.compact_price_archive(loads.ArchiveTable(store, inputs.price_archive()))
 
 
+def validate_trades(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the trades that cannot be valued where operators can review them."""
+    return eod.write_rejected_trades(_book(spark, source_dir), run_store(spark, "validate_trades"))
+
+
 # -- end of day ------------------------------------------------------------------
 def build_eod_price(spark: SparkSession, source_dir: str) -> DataFrame:
     return eod.build_eod_price(_book(spark, source_dir), run_store(spark, "build_eod_price"))

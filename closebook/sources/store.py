@@ -99,23 +99,11 @@ class TableStore:
         df.write.mode("errorifexists").parquet(folder)
         return folder
 
-    def replace_from(self, name: str, build) -> DataFrame:
-        """Replace ``name`` with ``build(current)``, computed from its current rows.
-
-        The new snapshot is stamped before the current rows are read, so a batch
-        appended while the rewrite runs stays visible after it.
-        """
-        stamp = _new_stamp()
-        current = self.read(name)
-        folder = f"{self.root}/{name}/snapshot-{stamp}"
-        build(current).write.mode("errorifexists").parquet(folder)
-        return self.spark.read.parquet(folder)
-
 
-def csv_sink(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write a report as CSV with a header row and no index column."""
-    out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+def csv_sink(df: DataFrame, path: str) -> None:
+    """Write a report as CSV with a header row; values keep their surrounding blanks."""
+    df.write.mode("overwrite").csv(path, header=True, ignoreLeadingWhiteSpace=False,
+                                   ignoreTrailingWhiteSpace=False)
 
 
 def jdbc_replace(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
