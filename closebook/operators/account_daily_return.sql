@@ -90,9 +90,11 @@ ledger AS (
 holdings AS (SELECT * FROM ledger WHERE abs(quantity) >= 1e-6),
 pnl AS (
   SELECT tradeday, account, ticker,
-         round_even(market_value - prev_market_value - cost + dividend_cash, 6) + 0.0 AS pnl
+         round_even(CASE WHEN abs(quantity) < 1e-6 THEN 0.0 ELSE market_value END
+                    - CASE WHEN abs(prev_quantity) < 1e-6 THEN 0.0 ELSE prev_market_value END
+                    - cost + dividend_cash, 6) + 0.0 AS pnl
   FROM ledger
-  WHERE abs(prev_quantity) >= 1e-6 OR prev_market_value <> 0 OR n_trades > 0),
+  WHERE abs(prev_quantity) >= 1e-6 OR n_trades > 0),
 funded AS (SELECT DISTINCT account FROM cash_flows),
 moved_flows AS (
   SELECT f.account, f.amount,

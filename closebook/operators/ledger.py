@@ -24,6 +24,8 @@ generated last, from the runs between a position's trades.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -151,7 +153,8 @@ def position_runs(net: DataFrame, histories: DataFrame, calendar: DataFrame, bou
     return runs.select("*", *[F.lag(c, 1, 0.0).over(w).alias(f"prev_{c}") for c in ("units", "traded", "total_cost")])
 
 
-def position_ledger(net: DataFrame, marks: DataFrame, calendar: DataFrame, bounds: CalendarBounds) -> DataFrame:
+def position_ledger(net: DataFrame, marks: DataFrame, calendar: DataFrame, bounds: CalendarBounds,
+                    wanted: Callable[[Column], Column] | None = None) -> DataFrame:
     """Daily shares, market value, trade cost and dividend cash per position.
 
     Columns: account, ticker, tradeday, seq, quantity, market_value, cost,
@@ -162,16 +165,19 @@ def position_ledger(net: DataFrame, marks: DataFrame, calendar: DataFrame, bound
     Runs between trades meet their ticker's history in a join on the ticker,
     which adaptive execution splits for popular tickers.  Only then are they
     expanded into days, whose values are plain column arithmetic: the
-    positions x days rows are neither shuffled nor sorted.
+    positions x days rows are neither shuffled nor sorted.  ``wanted`` tells,
+    from a day's ``seq``, ``booked`` (trades that day) and ``info`` (the
+    ticker's values), whether to make its row; the others are never made.
     """
     histories = ticker_histories(marks)
     runs = position_runs(net, histories, calendar, bounds).join(histories, "ticker", "left")
     days = F.transform(F.sequence("seq", "last_seq"), lambda i: F.struct(
-        i.alias("seq"), F.when(i >= F.col("first_seq"), F.get("days", i - F.col("first_seq"))).alias("info")))
+        i.alias("seq"), (i == F.col("seq")).alias("booked"), F.when(i >= F.col("first_seq"), F.get("days", i - F.col("first_seq"))).alias("info")))
+    if wanted is not None:
+        days = F.filter(days, wanted)
     kept = ["account", "ticker", "net_cost", "n_trades", "units", "traded", "total_cost", "prev_units", "prev_traded",
             "prev_total_cost"]
-    rows = runs.select(*kept, F.posexplode(days).alias("_pos", "_day")).select(
-        *kept, (F.col("_pos") == 0).alias("booked"), F.col("_day.seq").alias("seq"), F.col("_day.info").alias("info"))
+    rows = runs.select(*kept, F.explode(days).alias("_day")).select(*kept, "_day.*")
 
     def shares(factor: Column, units: Column, traded: Column) -> Column:
         f = F.coalesce(factor, F.lit(1.0))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import heapq
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -181,11 +181,12 @@ def _bisect(value: Callable[[float], float], low: float, high: float) -> float |
     return 0.5 * (low + high)
 
 
-def _mwr_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    rate = solve_mwr(pdf["amount"].to_numpy(float), pdf["years"].to_numpy(float),
-                     float(pdf["nav_end"].iloc[0]))
-    return pd.DataFrame({"account": [pdf["account"].iloc[0]], "mwr": [rate],
-                         "n_flows": [len(pdf)], "nav_end": [float(pdf["nav_end"].iloc[0])]})
+def _solve_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for accounts in batches:
+        rates = [solve_mwr(np.asarray(a, float), np.asarray(t, float), nav)
+                 for a, t, nav in zip(accounts["amounts"], accounts["years"], accounts["nav_end"])]
+        yield accounts[["account"]].assign(mwr=pd.Series(rates, index=accounts.index, dtype=float),
+                                           n_flows=accounts["amounts"].map(len), nav_end=accounts["nav_end"])
 
 
 def money_weighted_return(acct_nav: DataFrame, booked: DataFrame, funded: DataFrame,
@@ -194,8 +195,8 @@ def money_weighted_return(acct_nav: DataFrame, booked: DataFrame, funded: DataFr
 
     Flows (t_i, a_i) are the account's booked flows; the rate solves
     ``sum a_i (1 + r) ** ((T - t_i) / 365) = nav(T)`` with T the last trading
-    day.  Root finding needs a per-account solver, so it runs in pandas per
-    account; a group holds one row per booked flow day, at most the number of
+    day.  Root finding needs a solver, which runs in pandas over batches of
+    accounts, each with one flow per booking day: at most the number of
     trading days, however many raw flows the account has.
     """
     nav_end = (acct_nav.where(F.col("tradeday") == F.lit(last_day))
@@ -203,4 +204,7 @@ def money_weighted_return(acct_nav: DataFrame, booked: DataFrame, funded: DataFr
     flows = (booked.join(funded, "account", "left_semi").join(nav_end, "account")
              .select("account", "amount", "nav_end",
                      (F.datediff(F.lit(last_day), F.col("tradeday")) / 365.0).alias("years")))
-    return flows.groupBy("account").applyInPandas(_mwr_group, MWR_SCHEMA)
+    listed = flows.groupBy("account").agg(F.array_sort(F.collect_list(F.struct("years", "amount"))).alias("flows"),
+                                          F.first("nav_end").alias("nav_end"))
+    return listed.select("account", F.col("flows.amount").alias("amounts"), F.col("flows.years").alias("years"),
+                         "nav_end").mapInPandas(_solve_batches, MWR_SCHEMA)

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebook.functions.columns import CLOSED_POSITION, exact_sum, round_half_even
+from closebook.functions.columns import exact_sum, is_open, round_half_even
 from closebook.operators.calendar import CalendarBounds
 from closebook.operators.ledger import _expand, holdings
 
@@ -26,14 +26,14 @@ def eod_holdings(ledger: DataFrame) -> DataFrame:
 def pnl_rows(ledger: DataFrame) -> DataFrame:
     """Ledger rows that carry a P&L row, with the rounded ``pnl``.
 
-    A row exists while the position was open the day before, its previous
-    market value is not zero, or a trade was booked that day, so the day of
-    a full exit has a row and later days do not.
+    A row exists while the position was open the day before or a trade was
+    booked that day, so the day of a full exit has a row and later days do
+    not.  A closed position is worth nothing, also one that never had a price.
     """
-    raw = (F.col("market_value") - F.col("prev_market_value") - F.col("cost")
-           + F.col("dividend_cash"))
-    keep = ((F.abs(F.col("prev_quantity")) >= F.lit(CLOSED_POSITION))
-            | (F.col("prev_market_value") != 0) | (F.col("n_trades") > 0))
+    worth = F.when(is_open(F.col("quantity")), F.col("market_value")).otherwise(0.0)
+    before = F.when(is_open(F.col("prev_quantity")), F.col("prev_market_value")).otherwise(0.0)
+    raw = worth - before - F.col("cost") + F.col("dividend_cash")
+    keep = is_open(F.col("prev_quantity")) | (F.col("n_trades") > 0)
     return ledger.where(keep).withColumn("pnl", round_half_even(raw, 6))
 
 
@@ -47,10 +47,10 @@ def cash_balance(ledger: DataFrame, net: DataFrame, booked: DataFrame, calendar:
     """Running cash of every account from flows, trade settlements and dividends.
 
     One row per account and trading day from its first booked trade or flow.
-    The ledger is reduced to one row per account and day before the
-    account-level window, so that window holds one row per trading day.
+    Only ledger rows that move cash are summed, into one row per account and
+    day, so the account-level window holds one row per trading day.
     """
-    per_day = (ledger.groupBy("account", "tradeday")
+    per_day = (ledger.where((F.col("cost") != 0) | (F.col("dividend_cash") != 0)).groupBy("account", "tradeday")
                .agg(exact_sum("dividend_cash").alias("dividends"), exact_sum("cost").alias("_cost")))
     starts = (net.select("account", "tradeday")
               .unionByName(booked.select("account", "tradeday"))
@@ -89,12 +89,22 @@ def dividend_income(ledger: DataFrame) -> DataFrame:
                     "dividend", "dividend_cash"))
 
 
-def holdings_as_of(ledger: DataFrame, calendar: DataFrame, as_of: dt.date) -> DataFrame:
-    """Open positions with market value and mark on the last trading day <= ``as_of``."""
-    day = (calendar.where(F.col("tradeday") <= F.lit(as_of))
-           .agg(F.max("tradeday").alias("tradeday")))
-    return (holdings(ledger).join(F.broadcast(day), "tradeday", "left_semi")
-            .select("tradeday", "account", "ticker", "quantity", "market_value", "mark"))
+def holdings_on(day_ledger: DataFrame) -> DataFrame:
+    """Open positions with market value and mark, from the ledger rows of one day."""
+    return holdings(day_ledger).select("tradeday", "account", "ticker", "quantity", "market_value", "mark")
+
+
+def closing_nav(day_ledger: DataFrame, cash_ledger: DataFrame, booked: DataFrame, day: dt.date) -> DataFrame:
+    """Each account's NAV on the last trading day, without the days before it.
+
+    It adds the positions of that day's ledger rows, the dividends and
+    settlements of the ledger rows that move cash, and the booked flows.
+    """
+    parts = (holdings(day_ledger).select("account", F.col("market_value").alias("part"))
+             .unionByName(cash_ledger.select("account", (F.col("dividend_cash") - F.col("cost")).alias("part")))
+             .unionByName(booked.select("account", F.col("amount").alias("part"))))
+    return parts.groupBy("account").agg(exact_sum("part").alias("nav")).select(
+        F.lit(day).alias("tradeday"), "account", "nav")
 
 
 def stale_marks(ledger: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -19,14 +19,17 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from closebook.operators import (audit, calendar as cal, flows, ingest, ledger, performance,
+from closebook.operators import (audit, benchmarks, calendar as cal, flows, ingest, ledger, performance,
                                  prices, trades, universe, valuation)
+from closebook.schemas import INPUT_SCHEMAS
 from closebook.sources.scratch import materialize
+from closebook.sources.tables import InputTables
 
 
 class Book:
-    """Derived frames over a set of input frames.
+    """Derived frames over input tables, given by name or read from ``inputs``.
 
     ``resolved_prices`` may be passed to value the book on an already written
     eod_price table instead of resolving the archive again.  With
@@ -35,33 +38,33 @@ class Book:
     it once (holdings or P&L alone), where writing it out would only add work.
     """
 
-    def __init__(self, spark: SparkSession, *, trade_log: DataFrame | None = None,
-                 cash_flows: DataFrame | None = None, price_archive: DataFrame | None = None,
-                 pin_rules: DataFrame | None = None, resolved_prices: DataFrame | None = None,
-                 vendor_payloads: DataFrame | None = None, index_members: DataFrame | None = None,
-                 futures_roster: DataFrame | None = None,
+    def __init__(self, spark: SparkSession, *, inputs: InputTables | None = None,
+                 resolved_prices: DataFrame | None = None,
                  benchmarks: Sequence[str] = universe.DEFAULT_BENCHMARKS,
-                 materialize: bool = True, shared_ledger: bool = True):
+                 materialize: bool = True, shared_ledger: bool = True, **tables: DataFrame):
         self.spark = spark
         self.materialize = materialize
         self.shared_ledger = shared_ledger
-        self.trade_log = trade_log
-        self.cash_flows = cash_flows
-        self.price_archive = price_archive
-        self.pin_rules = pin_rules
+        self._inputs = inputs
         self._resolved = resolved_prices
-        self.vendor_payloads = vendor_payloads
-        self.index_members = index_members
-        self.futures_roster = futures_roster
+        unknown = set(tables) - set(INPUT_SCHEMAS)
+        if unknown:
+            raise TypeError(f"not input tables: {sorted(unknown)}")
+        for name, frame in tables.items():
+            self.use(name, frame)
         self.benchmarks = tuple(benchmarks)
 
     @classmethod
     def from_inputs(cls, inputs, **kwargs) -> "Book":
         """A book over the input tables of an ``InputTables`` directory."""
-        return cls(inputs.spark, trade_log=inputs.trade_log(), cash_flows=inputs.cash_flows(),
-                   price_archive=inputs.price_archive(), pin_rules=inputs.pin_rules(),
-                   vendor_payloads=inputs.vendor_payloads(), index_members=inputs.index_members(),
-                   futures_roster=inputs.futures_roster(), **kwargs)
+        return cls(inputs.spark, inputs=inputs, **kwargs)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        """Input tables are opened on first use, so a job needs only those it reads."""
+        inputs = self.__dict__.get("_inputs")
+        if name not in INPUT_SCHEMAS or inputs is None:
+            raise AttributeError(f"the book has no {name}")
+        return self.use(name, inputs.read(name))
 
     def _shared(self, df: DataFrame) -> DataFrame:
         return materialize(df) if self.materialize else df
@@ -143,6 +146,17 @@ class Book:
         frame = ledger.position_ledger(self.net_trades, self.ticker_marks, self.calendar, self.bounds)
         return self._shared(frame) if self.shared_ledger else frame
 
+    def ledger_on(self, seq: int) -> DataFrame:
+        """Ledger rows of one trading day (by its number), without making those of other days."""
+        return ledger.position_ledger(self.net_trades, self.ticker_marks, self.calendar, self.bounds,
+                                      lambda day: day["seq"] == seq)
+
+    @cached_property
+    def cash_ledger(self) -> DataFrame:
+        """Ledger rows of the days on which a position trades or may earn a dividend."""
+        return ledger.position_ledger(self.net_trades, self.ticker_marks, self.calendar, self.bounds,
+                                      lambda day: day["booked"] | F.coalesce(day["info"]["dividend"] != 0, F.lit(False)))
+
     @cached_property
     def holdings(self) -> DataFrame:
         return valuation.eod_holdings(self.ledger)
@@ -165,6 +179,19 @@ class Book:
     def account_nav(self) -> DataFrame:
         return performance.account_nav(self.nav)
 
+    @cached_property
+    def closing_nav(self) -> DataFrame:
+        """NAV of every account on the last trading day."""
+        return valuation.closing_nav(self.ledger_on(self.bounds.n_days), self.cash_ledger, self.booked_flows,
+                                     self.bounds.last_day)
+
+    @cached_property
+    def benchmark_returns(self) -> DataFrame:
+        """Daily returns of the funded accounts against each benchmark."""
+        days = ledger.ticker_days(prices.latest_prices(self.benchmark_archive))
+        return benchmarks.relative_returns(self.returns, benchmarks.benchmark_returns(
+            days, self.calendar, self.benchmarks))
+
     @cached_property
     def previous_nav(self) -> DataFrame:
         return performance.previous_nav(self.account_nav)

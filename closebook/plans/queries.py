@@ -11,9 +11,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from closebook.operators import (audit, flows, ingest, performance, prices, trades, universe,
-                                 valuation)
+from closebook.operators import (audit, benchmarks, calendar, flows, ingest, ledger, performance, prices, risk,
+                                 statements, tax_lots as lots, trades, universe, valuation)
 from closebook.plans.book import Book
 from closebook.sources.tables import InputTables
 
@@ -21,6 +22,10 @@ from closebook.sources.tables import InputTables
 RUN_START = dt.datetime(2024, 6, 24, 0, 0, 0, tzinfo=dt.timezone.utc)
 # Date of the point-in-time holdings report.
 HOLDINGS_DATE = dt.date(2024, 3, 28)
+# Moment of the NAV report that is explained (UTC).
+KNOWN_AT = dt.datetime(2024, 4, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
+# Benchmark of the performance factsheet.
+FACTSHEET_BENCHMARK = "SPY"
 # Weekend load gives a ticker up after this many failed attempts.
 WEEKEND_MAX_ATTEMPTS = 2
 
@@ -34,6 +39,11 @@ def single_use(spark: SparkSession, source_dir: str) -> Book:
     return book(spark, source_dir, shared_ledger=False)
 
 
+def dates_only(spark: SparkSession, source_dir: str) -> Book:
+    """A book for a query that needs no prices but their dates: it writes no shared tables."""
+    return Book.from_inputs(InputTables(spark, source_dir), materialize=False)
+
+
 def _inputs(spark: SparkSession, source_dir: str) -> InputTables:
     return InputTables(spark, source_dir)
 
@@ -114,7 +124,7 @@ def suspect_price_flags(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- calendar, trades, flows -------------------------------------------------------
 def trade_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
-    return book(spark, source_dir).calendar
+    return dates_only(spark, source_dir).calendar
 
 
 def validate_trades(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -122,21 +132,21 @@ def validate_trades(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def booked_trades(spark: SparkSession, source_dir: str) -> DataFrame:
-    return book(spark, source_dir).booked_trades
+    return dates_only(spark, source_dir).booked_trades
 
 
 def net_trades(spark: SparkSession, source_dir: str) -> DataFrame:
-    return book(spark, source_dir).net_trades.select(
+    return dates_only(spark, source_dir).net_trades.select(
         "tradeday", "account", "ticker", "net_quantity", "net_cost", "n_trades")
 
 
 def off_calendar_trades(spark: SparkSession, source_dir: str) -> DataFrame:
-    b = book(spark, source_dir)
+    b = dates_only(spark, source_dir)
     return trades.off_calendar_trades(b.trade_log, b.calendar, b.day_map, b.bounds)
 
 
 def booked_flows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return book(spark, source_dir).booked_flows.select("tradeday", "account", "amount", "n_flows")
+    return dates_only(spark, source_dir).booked_flows.select("tradeday", "account", "amount", "n_flows")
 
 
 def daily_flows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -157,7 +167,7 @@ def asof_marks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def position_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
-    return book(spark, source_dir).position_calendar.select("account", "ticker", "tradeday")
+    return dates_only(spark, source_dir).position_calendar.select("account", "ticker", "tradeday")
 
 
 def position_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -187,7 +197,8 @@ def dividend_income(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def holdings_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     b = single_use(spark, source_dir)
-    return valuation.holdings_as_of(b.ledger, b.calendar, HOLDINGS_DATE)
+    seq = b.calendar.where(F.col("tradeday") <= F.lit(HOLDINGS_DATE)).count()
+    return valuation.holdings_on(b.ledger_on(seq))
 
 
 def stale_marks(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -250,9 +261,50 @@ def money_weighted_return(spark: SparkSession, source_dir: str) -> DataFrame:
     b = book(spark, source_dir)
     if b.bounds.empty:
         return spark.createDataFrame([], performance.MWR_SCHEMA)
-    return performance.money_weighted_return(b.account_nav, b.booked_flows, b.funded,
+    return performance.money_weighted_return(b.closing_nav, b.booked_flows, b.funded,
                                              b.bounds.last_day)
 
 
 def account_return_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return performance.return_percentiles(book(spark, source_dir).returns)
+
+
+def account_statements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly statement of every funded account."""
+    b = book(spark, source_dir)
+    moved = calendar.book_on_calendar(b.cash_flows, "tradeday", b.day_map, b.bounds)
+    return statements.account_statements(b.returns, b.ledger, moved)
+
+
+def nav_as_reported(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NAV as prices were known at ``KNOWN_AT``, beside the NAV with today's prices."""
+    now = book(spark, source_dir)
+    then = book(spark, source_dir)
+    then.use("price_archive", now.price_archive.where(F.col("modified") <= F.lit(KNOWN_AT)))
+    return statements.nav_changes(then.account_nav, now.account_nav)
+
+
+# -- gains, risk and benchmarks ------------------------------------------------------
+def tax_lots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales matched with purchases, first in, first out, and the lots still open."""
+    b = book(spark, source_dir)
+    # Marks planned afresh: only their split factors are computed.
+    return lots.tax_lots(b.booked_trades, ledger.ticker_marks(b.ticker_days, b.calendar, b.bounds))
+
+
+def historical_value_at_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One-day value at risk of every account's present positions."""
+    b = book(spark, source_dir)
+    held = valuation.holdings_on(b.ledger_on(b.bounds.n_days))
+    return risk.historical_value_at_risk(held, ledger.ticker_histories(b.ticker_marks), b.bounds.n_days)
+
+
+def benchmark_relative_return(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily returns of funded accounts less those of each benchmark."""
+    return book(spark, source_dir).benchmark_returns
+
+
+def performance_factsheet(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Volatility, tracking error, beta and largest drawdown against ``FACTSHEET_BENCHMARK``."""
+    relative = book(spark, source_dir).benchmark_returns
+    return benchmarks.factsheet(relative.where(F.col("benchmark") == FACTSHEET_BENCHMARK))

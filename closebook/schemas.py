@@ -39,6 +39,8 @@ EOD_ATTR = _struct(("tradeday", D), ("account", S), ("ticker", S), ("attr", X))
 REJECTED_PAYLOADS = _struct(("payload_id", T.LongType()), ("ticker", S), ("fetched_at", TS),
                             ("reason", S))
 
+FUTURES_PAYLOADS = _struct(("payload_id", T.LongType()), ("code", S), ("fetched_at", TS), ("body", S))
+
 INPUT_SCHEMAS = {
     "trade_log": TRADE_LOG,
     "cash_flows": CASH_FLOWS,
@@ -47,6 +49,8 @@ INPUT_SCHEMAS = {
     "index_members": INDEX_MEMBERS,
     "futures_roster": FUTURES_ROSTER,
     "pin_rules": PIN_RULES,
+    "benchmark_archive": PRICE_ARCHIVE,
+    "futures_payloads": FUTURES_PAYLOADS,
 }
 
 ARCHIVE_COLUMNS = [f.name for f in PRICE_ARCHIVE.fields]
