@@ -7,24 +7,30 @@ bodies); only small keys are shuffled to drop responses that landed twice.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook import schemas
-from closebook.functions import payload_json as pj
+from closebook.functions import futures_json, payload_json as pj
+
+
+def _parsed_once(payloads: DataFrame, series: Callable[[Column], Column],
+                 reason: Callable[[Column, Column], Column]) -> DataFrame:
+    """Add ``series``, ``reason`` (NULL if accepted) and ``body_sha``.
+
+    Exploding a one-element array keeps Spark from repeating the parse at
+    each place that uses its result.
+    """
+    opened = payloads.select("*", F.explode(F.array(pj.top_level(F.col("body")))).alias("_top"))
+    parsed = opened.select("*", F.explode(F.array(series(F.col("_top")))).alias("series"))
+    return parsed.select(*payloads.columns, "series", reason(F.col("_top"), F.col("series")).alias("reason"),
+                         F.sha2(F.coalesce(F.col("body"), F.lit("")), 256).alias("body_sha"))
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Add ``series`` (parsed map), ``reason`` (NULL if accepted) and ``body_sha``."""
-    top = pj.top_level(F.col("body"))
-    parsed = (payloads
-              .withColumn("_top", top)
-              .withColumn("series", pj.series(F.col("_top")))
-              .withColumn("reason", pj.rejection_reason(F.col("_top"), F.col("series")))
-              .withColumn("body_sha", F.sha2(F.coalesce(F.col("body"), F.lit("")), 256))
-              .drop("_top"))
-    return parsed
+    return _parsed_once(payloads, pj.series, pj.rejection_reason)
 
 
 def reject_payloads(payloads: DataFrame) -> DataFrame:
@@ -55,6 +61,25 @@ def explode_series(parsed: DataFrame, keep_load_key: bool = False) -> DataFrame:
     return rows.select(*cols)
 
 
+def parse_futures(payloads: DataFrame) -> DataFrame:
+    """Add ``series`` (column names and rows), ``reason`` (NULL if accepted) and ``body_sha``."""
+    return _parsed_once(payloads, futures_json.history, futures_json.rejection_reason)
+
+
+def explode_futures(parsed: DataFrame, keep_load_key: bool = False) -> DataFrame:
+    """One archive row per day of each accepted futures response, ``modified = fetched_at``."""
+    names = F.col("series.column_names")
+    rows = parsed.select("ticker", "fetched_at", "body_sha", names.alias("names"), F.explode("series.data").alias("row"))
+
+    def value(name: str) -> Column:
+        return futures_json.field(F.col("names"), F.col("row"), name)
+
+    return rows.select(
+        F.to_date(value(futures_json.DATE_FIELD), "yyyy-MM-dd").alias("tradeday"), "ticker",
+        *[value(name).try_cast("double").alias(column) for name, column in futures_json.FUTURES_FIELDS.items()],
+        F.col("fetched_at").alias("modified"), *(["body_sha"] if keep_load_key else []))
+
+
 def accepted_payloads(payloads: DataFrame) -> DataFrame:
     """Parsed responses that pass every check, one per distinct landing."""
     parsed = parse_payloads(payloads).where(F.col("reason").isNull())
@@ -96,6 +121,3 @@ def in_universe(rows: DataFrame, universe: DataFrame) -> DataFrame:
     column = universe.columns[0]
     return (rows.join(universe.select(F.col(column).alias("ticker")), "ticker", "left_semi")
             .select(*rows.columns))
-
-
-ARCHIVE_WITH_KEY = schemas.ARCHIVE_COLUMNS + ["body_sha"]

@@ -14,6 +14,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,10 +25,12 @@ from closebook.operators import ingest, prices
 from closebook.operators.calendar import trade_calendar
 from closebook.plans import eod
 from closebook.plans.book import Book
+from closebook.sources.scratch import materialize
 from closebook.sources.store import TableStore
 
 ARCHIVE = "price_archive"
 QUARANTINE = "payload_quarantine"
+MERGED = "eod_price_merged"
 LOAD_KEYS = T.StructType([T.StructField("ticker", T.StringType()), T.StructField("fetched_at", T.TimestampType()),
                           T.StructField("body_sha", T.StringType())])
 
@@ -71,14 +75,16 @@ class ArchiveTable:
 
 
 def load_payloads(payloads: DataFrame, archive: ArchiveTable, universe: DataFrame | None = None,
-                  quarantine: str = QUARANTINE) -> DataFrame:
+                  quarantine: str = QUARANTINE, parse: Callable[..., DataFrame] = ingest.parse_payloads,
+                  explode: Callable[..., DataFrame] = ingest.explode_series) -> DataFrame:
     """Append accepted responses (of ``universe`` tickers, if given) to the archive.
 
-    Rejected responses go to the quarantine table with their reason.  Returns
-    the archive rows appended by this run.
+    Rejected responses go to the quarantine table with their reason.
+    ``parse`` and ``explode`` know the vendor's format.  Returns the archive
+    rows appended by this run.
     """
     store = archive.store
-    parsed = ingest.parse_payloads(payloads)
+    parsed = parse(payloads)
     rejected = parsed.where(F.col("reason").isNotNull()).select(
         "payload_id", "ticker", "fetched_at", "reason")
     if store.exists(quarantine):
@@ -90,9 +96,9 @@ def load_payloads(payloads: DataFrame, archive: ArchiveTable, universe: DataFram
     if universe is not None:
         accepted = ingest.in_universe(accepted, universe)
     fresh = accepted.join(archive.loaded_keys(), ["ticker", "fetched_at", "body_sha"], "left_anti")
-    rows = ingest.explode_series(fresh, keep_load_key=True)
+    rows = explode(fresh, keep_load_key=True)
     batch = archive.append(rows)
-    return store.spark.read.parquet(batch).select(*schemas.ARCHIVE_COLUMNS)
+    return store.spark.read.parquet(batch).drop("body_sha")
 
 
 def write_pending(store: TableStore, name: str, pending: DataFrame) -> DataFrame:
@@ -109,26 +115,61 @@ def upsert_eod_price(archive: ArchiveTable, pins: DataFrame, payloads: DataFrame
     re-resolved (newest vintage, then pins; both act pair by pair) and only
     the buckets of touched tickers are rewritten, with dynamic partition
     overwrite.  Returns the whole merged table, equal to a full rebuild.
+
+    The batches merged so far are listed once their rewrite is complete, so a
+    run after a stop merges what the stopped one only appended.
     """
+    batches_before = _batches(archive)
     if not store.exists("eod_price"):
         resolved = prices.resolve_prices(archive.rows(), pins)
         eod._write(store, "eod_price", resolved, buckets, "ticker", ["tradeday", "ticker"])
-    current_path = store.folders("eod_price")[-1]
-    appended = load_payloads(payloads, archive)
-    touched = appended.select("tradeday", "ticker").distinct()
+    if not store.exists(MERGED):
+        store.replace(MERGED, batches_before)
+    finish_rewrite(store, "eod_price")
+    load_payloads(payloads, archive)
+    batches = _batches(archive)
+    waiting = [row.batch for row in batches.exceptAll(store.read(MERGED)).collect()]
+    if not waiting:
+        return store.read("eod_price").select(*schemas.PRICE_COLUMNS)
+    touched = store.spark.read.parquet(*waiting).select("tradeday", "ticker").distinct()
     touched_archive = archive.rows().join(touched, ["tradeday", "ticker"], "left_semi")
     redone = prices.pin_prices(prices.latest_prices(touched_archive), touched_archive, pins)
-    current = store.spark.read.parquet(current_path)
+    current = store.read("eod_price")
     touched_buckets = touched.select(eod.bucket_of("ticker", buckets).alias(eod.BUCKET)).distinct()
     kept = (current.join(touched_buckets, eod.BUCKET, "left_semi")
             .join(touched, ["tradeday", "ticker"], "left_anti")
             .select(*schemas.PRICE_COLUMNS))
     rewrite = kept.unionByName(redone).withColumn(eod.BUCKET, eod.bucket_of("ticker", buckets))
-    # Stage first: the rewrite reads the folder it overwrites.
-    staged = store.replace("eod_price_upsert_stage", rewrite)
-    (staged.sortWithinPartitions("tradeday", "ticker").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(eod.BUCKET).parquet(current_path))
-    return store.spark.read.parquet(current_path).select(*schemas.PRICE_COLUMNS)
+    rewrite_buckets(store, "eod_price", rewrite)
+    store.replace(MERGED, batches)
+    return store.read("eod_price").select(*schemas.PRICE_COLUMNS)
+
+
+def _batches(archive: ArchiveTable) -> DataFrame:
+    """The batches appended to the archive, one row each (one per load)."""
+    return archive.store.spark.createDataFrame([(p,) for p in archive.store.folders(archive.name)], "batch string")
+
+
+def rewrite_buckets(store: TableStore, name: str, rows: DataFrame) -> None:
+    """Replace the buckets of a table that ``rows`` holds.
+
+    The rows are staged first: they are read from the folder they overwrite,
+    and a stop while it is overwritten is mended by ``finish_rewrite``.
+    """
+    store.replace(f"{name}_stage", rows)
+    finish_rewrite(store, name)
+
+
+def finish_rewrite(store: TableStore, name: str) -> None:
+    """Overwrite the buckets that are staged for a table, then empty the stage."""
+    if not store.exists(f"{name}_stage"):
+        return
+    staged = store.read(f"{name}_stage")
+    if staged.isEmpty():
+        return
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(eod.BUCKET).parquet(store.folders(name)[-1]))
+    store.replace(f"{name}_stage", staged.limit(0))
 
 
 def compact_price_archive(archive: ArchiveTable) -> DataFrame:
@@ -161,14 +202,17 @@ def refresh_after_restatement(book: Book, store: TableStore, payloads: DataFrame
     valued independently, so the accounts of affected buckets are revalued
     from their own trades and flows alone, and only those buckets are
     rewritten; the tables end equal to a full rebuild.
+
+    ``eod_price`` is replaced last.  Until then it tells which prices the
+    account tables were valued with, so a run after a stop finds the same
+    accounts again.
     """
     spark = book.spark
     archive = ArchiveTable(store, book.price_archive)
     load_payloads(payloads, archive)
     old_prices = store.read("eod_price").select(*schemas.PRICE_COLUMNS)
     new_prices = prices.resolve_prices(archive.rows(), book.pin_rules)
-    new_price_table = eod._write(store, "eod_price", new_prices, buckets, "ticker",
-                                 ["tradeday", "ticker"])
+    new_price_table = materialize(new_prices)
     old_days = trade_calendar(old_prices).select("tradeday")
     new_days = trade_calendar(new_price_table).select("tradeday")
     same_calendar = (old_days.exceptAll(new_days).isEmpty()
@@ -196,14 +240,10 @@ def refresh_after_restatement(book: Book, store: TableStore, payloads: DataFrame
         "eod_nav": rebuilt.nav,
         "eod_attr": rebuilt.attribution_booked.drop("pnl"),
     }
-    out = {"eod_price": new_price_table}
     for name, frame in fresh.items():
-        path = store.folders(name)[-1]
-        part = frame.withColumn(eod.BUCKET, eod.bucket_of("account", buckets))
-        # Stage first: Spark will not overwrite a folder the plan also reads.
-        staged = store.replace(f"{name}_refresh_stage", part)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(eod.BUCKET).parquet(path))
-        out[name] = spark.read.parquet(path).drop(eod.BUCKET)
+        finish_rewrite(store, name)
+        rewrite_buckets(store, name, frame.withColumn(eod.BUCKET, eod.bucket_of("account", buckets)))
+    out = {name: store.read(name).drop(eod.BUCKET) for name in fresh}
+    out["eod_price"] = eod._write(store, "eod_price", new_price_table, buckets, "ticker", ["tradeday", "ticker"])
     return out
 

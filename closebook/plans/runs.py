@@ -19,6 +19,7 @@ from closebook.operators import ingest, universe
 from closebook.plans import eod, loads
 from closebook.plans.book import Book
 from closebook.plans.queries import RUN_START, WEEKEND_MAX_ATTEMPTS
+from closebook.session import apply_recommended_conf
 from closebook.sources.store import TableStore
 from closebook.sources.tables import InputTables
 from closebook.streaming import ingest as stream_ingest
@@ -179,15 +180,41 @@ def stream_latest_prices(spark: SparkSession, source_dir: str) -> DataFrame:
 def futures_price_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load landed responses of the tracked continuous futures into a futures archive.
 
-    The universe is the distinct contract codes of the roster; responses for
-    them are parsed like equity responses, rejects go to a futures quarantine.
+    Only contracts on the roster are loaded; rejected responses go to a
+    quarantine of their own.  Returns one row per contract, day and response.
     """
-    from pyspark.sql import functions as F
-
     inputs = InputTables(spark, source_dir)
     store = run_store(spark, "futures_price_ingest")
-    codes = (universe.futures_universe(inputs.futures_roster())
-             .select(F.col("code").alias("ticker")).distinct())
-    payloads = ingest.in_universe(inputs.vendor_payloads(), codes)
+    payloads = inputs.read("futures_payloads").withColumnRenamed("code", "ticker")
+    codes = universe.futures_universe(inputs.futures_roster()).select("code").distinct()
     archive = loads.ArchiveTable(store, None, name="futures_archive")
-    return loads.load_payloads(payloads, archive, quarantine="futures_quarantine")
+    loaded = loads.load_payloads(payloads, archive, codes, "futures_quarantine", ingest.parse_futures, ingest.explode_futures)
+    return loaded.withColumnRenamed("ticker", "code")
+
+
+# -- analysts' queries -------------------------------------------------------------
+# Positions above a quarter of their account's NAV.
+LARGE_POSITIONS = """
+SELECT p.tradeday, p.account, p.ticker, p.nav, a.nav AS account_nav
+FROM eod_nav p
+JOIN (SELECT tradeday, account, SUM(nav) AS nav FROM eod_nav GROUP BY tradeday, account) a
+  ON p.tradeday = a.tradeday AND p.account = a.account
+WHERE p.type = 'equity' AND a.nav > 0 AND p.nav > 0.25 * a.nav
+"""
+
+
+def warehouse_query(spark: SparkSession, source_dir: str, text: str = LARGE_POSITIONS) -> DataFrame:
+    """Rows of an SQL text over the warehouse after its end-of-day run.
+
+    The text may read trades, flows, eod_price_archive, eod_price,
+    eod_holdings, eod_pnl, eod_nav and eod_attr.  These names live in a Spark
+    session of their own, so views of the caller keep their meaning.
+    """
+    session = spark.newSession()
+    apply_recommended_conf(session)
+    book = _book(session, source_dir)
+    tables = {"trades": book.trade_log, "flows": book.cash_flows, "eod_price_archive": book.price_archive}
+    tables |= eod.end_of_day_run(book, run_store(session, "warehouse_query"))
+    for name, table in tables.items():
+        table.createOrReplaceTempView(name)
+    return session.sql(text)

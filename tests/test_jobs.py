@@ -84,6 +84,27 @@ def test_upsert_equals_full_rebuild(spark, inputs, scratch_dir):
     assert _rows(merged) == _rows(rebuilt)
 
 
+@pytest.mark.parametrize("stopped_at", ["rewrite_buckets", "finish_rewrite"])
+def test_upsert_completes_after_a_stop(spark, inputs, scratch_dir, monkeypatch, stopped_at):
+    store = TableStore(spark, scratch_dir)
+    archive = loads.ArchiveTable(store, inputs.price_archive())
+    args = archive, inputs.pin_rules(), inputs.vendor_payloads(), store, 4
+    real = getattr(loads, stopped_at)
+
+    def stop(*given):
+        if stopped_at == "rewrite_buckets" or store.exists("eod_price_stage"):
+            raise InterruptedError
+        real(*given)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(loads, stopped_at, stop)
+        with pytest.raises(InterruptedError):
+            loads.upsert_eod_price(*args)
+    merged = loads.upsert_eod_price(*args)
+    full_archive = inputs.price_archive().unionByName(ingest.normalize_payloads(inputs.vendor_payloads()))
+    assert _rows(merged) == _rows(prices.resolve_prices(full_archive, inputs.pin_rules()))
+
+
 def test_refresh_equals_full_rebuild(spark, inputs, scratch_dir):
     store = TableStore(spark, scratch_dir)
     book = Book.from_inputs(inputs)
