@@ -2,18 +2,21 @@
 
 Some queries also have a plain-SQL restatement, ``<query>.sql`` beside the
 operator modules (DuckDB dialect, over views named like the input tables).
-The tests run each statement next to the DataFrame code and compare results.
+It selects from the named steps of ``book_steps.sql``, or has a ``WITH`` of
+its own.  The tests run each statement next to the DataFrame code and compare
+results.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
+STEPS = "book_steps"
+
 
 def sql_statements() -> dict[str, str]:
-    """Query name -> SQL text, for every ``.sql`` file beside the operators."""
-    out = {}
-    for item in sorted(resources.files(__name__).iterdir(), key=lambda p: p.name):
-        if item.name.endswith(".sql"):
-            out[item.name[:-4]] = item.read_text()
-    return out
+    """Query name -> complete SQL text, for every query's ``.sql`` file beside the operators."""
+    texts = {item.name[:-4]: item.read_text() for item in resources.files(__name__).iterdir()
+             if item.name.endswith(".sql")}
+    steps = texts.pop(STEPS)
+    return {name: text if "\nWITH " in text else steps + text for name, text in sorted(texts.items())}

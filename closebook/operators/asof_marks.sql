@@ -1,36 +1,3 @@
 -- Each ticker's mark on every trading day from its first close: the last close
 -- carried forward and adjusted by the splits since.
-WITH prices AS (
-  SELECT l.* FROM (
-    SELECT tradeday, ticker, open, high, low, close, adj, volume, dividend, split
-    FROM (SELECT *, max(modified) OVER (PARTITION BY tradeday, ticker) AS newest
-          FROM price_archive
-          WHERE modified IS NOT NULL AND tradeday IS NOT NULL AND ticker IS NOT NULL) a
-    WHERE modified = newest) l
-  WHERE NOT EXISTS (SELECT 1 FROM pin_rules p
-                    WHERE p.ticker = l.ticker AND l.tradeday <= p.through_day)
-  UNION ALL
-  SELECT a.tradeday, a.ticker, a.open, a.high, a.low, a.close, a.adj, a.volume, a.dividend, a.split
-  FROM price_archive a
-  WHERE EXISTS (SELECT 1 FROM pin_rules p
-                WHERE p.ticker = a.ticker AND a.modified BETWEEN p.modified_from AND p.modified_to)),
-cal AS (
-  SELECT tradeday, CAST(row_number() OVER (ORDER BY tradeday) AS INTEGER) AS seq
-  FROM (SELECT DISTINCT tradeday FROM prices) d),
-days AS (SELECT ticker, tradeday, min(coalesce(split, 1.0)) AS split, max(close) AS close
-         FROM prices GROUP BY ticker, tradeday),
-factors AS (SELECT *, product(split) OVER (PARTITION BY ticker ORDER BY tradeday
-                                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS factor
-            FROM days),
-firsts AS (SELECT ticker, min(tradeday) AS first_day FROM days GROUP BY ticker),
-grid AS (SELECT f.ticker, c.tradeday FROM firsts f JOIN cal c ON c.tradeday >= f.first_day),
-carried AS (
-  SELECT g.ticker, g.tradeday,
-         last_value(x.factor IGNORE NULLS) OVER w AS f_t,
-         last_value(CASE WHEN x.close IS NOT NULL THEN g.tradeday END IGNORE NULLS) OVER w AS priced_day,
-         last_value(x.close IGNORE NULLS) OVER w AS close_u,
-         last_value(CASE WHEN x.close IS NOT NULL THEN x.factor END IGNORE NULLS) OVER w AS f_u
-  FROM grid g LEFT JOIN factors x ON x.ticker = g.ticker AND x.tradeday = g.tradeday
-  WINDOW w AS (PARTITION BY g.ticker ORDER BY g.tradeday ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
-SELECT ticker, tradeday, priced_day, close_u * f_u / f_t AS mark
-FROM carried WHERE priced_day IS NOT NULL
+SELECT ticker, tradeday, priced_day, mark FROM marks WHERE priced_day IS NOT NULL

@@ -1,25 +1,2 @@
 -- Cash flows moved to their booking day and netted per account and day.
-WITH prices AS (
-  SELECT l.* FROM (
-    SELECT tradeday, ticker, open, high, low, close, adj, volume, dividend, split
-    FROM (SELECT *, max(modified) OVER (PARTITION BY tradeday, ticker) AS newest
-          FROM price_archive
-          WHERE modified IS NOT NULL AND tradeday IS NOT NULL AND ticker IS NOT NULL) a
-    WHERE modified = newest) l
-  WHERE NOT EXISTS (SELECT 1 FROM pin_rules p
-                    WHERE p.ticker = l.ticker AND l.tradeday <= p.through_day)
-  UNION ALL
-  SELECT a.tradeday, a.ticker, a.open, a.high, a.low, a.close, a.adj, a.volume, a.dividend, a.split
-  FROM price_archive a
-  WHERE EXISTS (SELECT 1 FROM pin_rules p
-                WHERE p.ticker = a.ticker AND a.modified BETWEEN p.modified_from AND p.modified_to)),
-cal AS (
-  SELECT tradeday, CAST(row_number() OVER (ORDER BY tradeday) AS INTEGER) AS seq
-  FROM (SELECT DISTINCT tradeday FROM prices) d),
-moved AS (
-  SELECT f.account, f.amount,
-         (SELECT min(c.tradeday) FROM cal c WHERE c.tradeday >= f.tradeday) AS booked_day
-  FROM cash_flows f)
-SELECT booked_day AS tradeday, account, coalesce(sum(amount), 0.0) AS amount, count(*) AS n_flows
-FROM moved WHERE booked_day IS NOT NULL
-GROUP BY booked_day, account
+SELECT tradeday, account, amount, n_flows FROM booked_flows

@@ -1,33 +1,4 @@
 -- Valid trades on the first trading day on or after their date.
-WITH prices AS (
-  SELECT l.* FROM (
-    SELECT tradeday, ticker, open, high, low, close, adj, volume, dividend, split
-    FROM (SELECT *, max(modified) OVER (PARTITION BY tradeday, ticker) AS newest
-          FROM price_archive
-          WHERE modified IS NOT NULL AND tradeday IS NOT NULL AND ticker IS NOT NULL) a
-    WHERE modified = newest) l
-  WHERE NOT EXISTS (SELECT 1 FROM pin_rules p
-                    WHERE p.ticker = l.ticker AND l.tradeday <= p.through_day)
-  UNION ALL
-  SELECT a.tradeday, a.ticker, a.open, a.high, a.low, a.close, a.adj, a.volume, a.dividend, a.split
-  FROM price_archive a
-  WHERE EXISTS (SELECT 1 FROM pin_rules p
-                WHERE p.ticker = a.ticker AND a.modified BETWEEN p.modified_from AND p.modified_to)),
-cal AS (
-  SELECT tradeday, CAST(row_number() OVER (ORDER BY tradeday) AS INTEGER) AS seq
-  FROM (SELECT DISTINCT tradeday FROM prices) d),
-valid AS (
-  SELECT *, upper(regexp_replace(action, '^\s+|\s+$', '', 'g')) AS side
-  FROM trade_log
-  WHERE action IS NOT NULL
-    AND upper(regexp_replace(action, '^\s+|\s+$', '', 'g')) IN ('BUY', 'SELL')
-    AND price IS NOT NULL AND quantity IS NOT NULL AND quantity > 0 AND price >= 0),
-booked AS (
-  SELECT v.tradeday,
-         (SELECT min(c.tradeday) FROM cal c WHERE c.tradeday >= v.tradeday) AS booked_day,
-         v.account, v.ticker, v.side, v.price, v.quantity,
-         CASE WHEN v.side = 'BUY' THEN v.quantity ELSE -v.quantity END AS signed_quantity
-  FROM valid v)
 SELECT tradeday, booked_day, account, ticker, side, price, quantity,
        signed_quantity, signed_quantity * price AS signed_cost
 FROM booked WHERE booked_day IS NOT NULL

@@ -1,27 +1,7 @@
 -- Day range, days present, calendar days missing and days without a close per ticker.
-WITH prices AS (
-  SELECT l.* FROM (
-    SELECT tradeday, ticker, open, high, low, close, adj, volume, dividend, split
-    FROM (SELECT *, max(modified) OVER (PARTITION BY tradeday, ticker) AS newest
-          FROM price_archive
-          WHERE modified IS NOT NULL AND tradeday IS NOT NULL AND ticker IS NOT NULL) a
-    WHERE modified = newest) l
-  WHERE NOT EXISTS (SELECT 1 FROM pin_rules p
-                    WHERE p.ticker = l.ticker AND l.tradeday <= p.through_day)
-  UNION ALL
-  SELECT a.tradeday, a.ticker, a.open, a.high, a.low, a.close, a.adj, a.volume, a.dividend, a.split
-  FROM price_archive a
-  WHERE EXISTS (SELECT 1 FROM pin_rules p
-                WHERE p.ticker = a.ticker AND a.modified BETWEEN p.modified_from AND p.modified_to)),
-cal AS (
-  SELECT tradeday, CAST(row_number() OVER (ORDER BY tradeday) AS INTEGER) AS seq
-  FROM (SELECT DISTINCT tradeday FROM prices) d),
-per_day AS (SELECT ticker, tradeday, max(close) AS close FROM prices GROUP BY ticker, tradeday),
-per_ticker AS (
-  SELECT ticker, min(tradeday) AS first_day, max(tradeday) AS last_day, count(*) AS n_days,
-         count(*) FILTER (WHERE close IS NULL) AS n_null_close
-  FROM per_day GROUP BY ticker)
 SELECT t.ticker, t.first_day, t.last_day, t.n_days,
        (SELECT count(*) FROM cal c WHERE c.tradeday BETWEEN t.first_day AND t.last_day) - t.n_days AS n_missing,
        t.n_null_close
-FROM per_ticker t
+FROM (SELECT ticker, min(tradeday) AS first_day, max(tradeday) AS last_day, count(*) AS n_days,
+             count(*) FILTER (WHERE close IS NULL) AS n_null_close
+      FROM days GROUP BY ticker) t

@@ -1,23 +1,2 @@
 -- Cumulative split factor per ticker on each of its resolved price days.
-WITH prices AS (
-  SELECT l.* FROM (
-    SELECT tradeday, ticker, open, high, low, close, adj, volume, dividend, split
-    FROM (SELECT *, max(modified) OVER (PARTITION BY tradeday, ticker) AS newest
-          FROM price_archive
-          WHERE modified IS NOT NULL AND tradeday IS NOT NULL AND ticker IS NOT NULL) a
-    WHERE modified = newest) l
-  WHERE NOT EXISTS (SELECT 1 FROM pin_rules p
-                    WHERE p.ticker = l.ticker AND l.tradeday <= p.through_day)
-  UNION ALL
-  SELECT a.tradeday, a.ticker, a.open, a.high, a.low, a.close, a.adj, a.volume, a.dividend, a.split
-  FROM price_archive a
-  WHERE EXISTS (SELECT 1 FROM pin_rules p
-                WHERE p.ticker = a.ticker AND a.modified BETWEEN p.modified_from AND p.modified_to)),
-cal AS (
-  SELECT tradeday, CAST(row_number() OVER (ORDER BY tradeday) AS INTEGER) AS seq
-  FROM (SELECT DISTINCT tradeday FROM prices) d),
-days AS (SELECT ticker, tradeday, min(coalesce(split, 1.0)) AS split FROM prices GROUP BY ticker, tradeday)
-SELECT ticker, tradeday, split,
-       product(split) OVER (PARTITION BY ticker ORDER BY tradeday
-                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS factor
-FROM days
+SELECT ticker, tradeday, split, factor FROM factors

@@ -30,3 +30,16 @@ def test_query_matches_sql(spark, con, name):
     expected = con.execute(STATEMENTS[name]).df()
     actual = _query(name)(spark, data_dir("sf0.01")).toPandas()
     assert_same_rows(actual, expected, rounded=ROUNDED, residuals=RESIDUALS)
+
+
+def test_nav_as_reported_compares_two_archives(spark):
+    """The SQL of account NAVs over the archive as it was then, beside the same over today's."""
+    directory = data_dir("sf0.001")
+    then, now = duckdb_over(directory), duckdb_over(directory)
+    then.execute(f"""CREATE OR REPLACE VIEW price_archive AS SELECT * FROM read_parquet('{directory}/price_archive.parquet')
+                     WHERE modified <= '{queries.KNOWN_AT:%Y-%m-%d %H:%M:%S}'""")
+    old, new = (con.execute(STATEMENTS["account_nav"]).df() for con in (then, now))
+    expected = old.merge(new, "left", ["tradeday", "account"], suffixes=("_then", "_now"))
+    expected["change"] = expected["nav_now"] - expected["nav_then"]
+    assert 0 < len(old) < len(new) and (expected["change"].abs() > 1).any()
+    assert_same_rows(queries.nav_as_reported(spark, directory).toPandas(), expected, residuals=("change",))
