@@ -33,6 +33,9 @@ QUARANTINE = "payload_quarantine"
 MERGED = "eod_price_merged"
 LOAD_KEYS = T.StructType([T.StructField("ticker", T.StringType()), T.StructField("fetched_at", T.TimestampType()),
                           T.StructField("body_sha", T.StringType())])
+# The same key as archive rows carry it; compacted rows have no digest.
+STORED_KEYS = T.StructType([T.StructField("ticker", T.StringType()), T.StructField("modified", T.TimestampType()),
+                            T.StructField("body_sha", T.StringType())])
 
 
 class ArchiveTable:
@@ -41,34 +44,20 @@ class ArchiveTable:
     def __init__(self, store: TableStore, base: DataFrame | None = None, name: str = ARCHIVE):
         self.store, self.base, self.name = store, base, name
 
-    def _stored(self) -> DataFrame | None:
-        if not self.store.exists(self.name):
-            return None
-        return self.store.read(self.name)
-
-    def rows(self) -> DataFrame:
-        """Current archive rows in archive columns."""
-        stored = self._stored()
-        parts = []
-        if self.base is not None and not self.store.has_snapshot(self.name):
-            parts.append(self.base.select(*schemas.ARCHIVE_COLUMNS))
-        if stored is not None:
-            parts.append(stored.select(*schemas.ARCHIVE_COLUMNS))
-        if not parts:
-            return self.store.spark.createDataFrame([], schemas.PRICE_ARCHIVE)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+    def rows(self, committed: list[str] | None = None) -> DataFrame:
+        """Archive rows in archive columns, now or as of the store's ``committed`` folders."""
+        if committed is None:
+            committed = self.store.committed(self.name)
+        stored = self.store.read(self.name, schemas.PRICE_ARCHIVE, committed)
+        if self.base is None or any(n.startswith("snapshot-") for n in committed):
+            return stored
+        return self.base.select(*schemas.ARCHIVE_COLUMNS).unionByName(stored)
 
     def loaded_keys(self) -> DataFrame:
         """Load keys of the responses already appended by ``load_payloads``."""
         keys = self.store.read(f"{self.name}_loaded", LOAD_KEYS)
-        stored = self._stored()
-        if stored is not None and "body_sha" in stored.columns:
-            keys = keys.unionByName(stored.where(F.col("body_sha").isNotNull()).select(
-                "ticker", F.col("modified").alias("fetched_at"), "body_sha"))
-        return keys.distinct()
+        stored = self.store.read(self.name, STORED_KEYS).where(F.col("body_sha").isNotNull())
+        return keys.union(stored).distinct()
 
     def append(self, rows: DataFrame) -> str:
         return self.store.append(self.name, rows)
@@ -176,11 +165,13 @@ def compact_price_archive(archive: ArchiveTable) -> DataFrame:
     """Replace the archive by its distinct rows in one snapshot commit.
 
     The load keys of its batches are written first, so later loads still skip
-    what was loaded before, also after a stop between the two writes.
+    what was loaded before, also after a stop between the two writes.  A batch
+    that is appended meanwhile stays beside the snapshot.
     """
+    committed = archive.store.committed(archive.name)
     archive.store.replace(f"{archive.name}_loaded", archive.loaded_keys())
-    rows = prices.compact_archive(archive.rows())
-    return archive.store.replace(archive.name, rows)
+    rows = prices.compact_archive(archive.rows(committed))
+    return archive.store.replace(archive.name, rows, held=committed)
 
 
 def changed_tickers(old_prices: DataFrame, new_prices: DataFrame) -> DataFrame:

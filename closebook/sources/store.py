@@ -4,7 +4,9 @@ A table lives in ``<root>/<name>/``.  ``replace`` writes a complete snapshot
 into a new folder ``snapshot-<stamp>``; ``append`` writes a batch folder
 ``append-<stamp>``.  A folder counts only once Spark's job commit has written
 its ``_SUCCESS`` marker, so readers never see a half-written table: they read
-the newest committed snapshot plus every committed batch appended after it.
+the newest committed snapshot plus every committed batch that it does not hold.
+Each snapshot comes with a list of the folders it holds, so a batch that was
+still being appended while the snapshot was made is not lost.
 Older folders are kept for audit and time travel; retention is left to the
 operator.  The store root should sit on shared storage (HDFS, object store),
 typically under the session's ``spark.sql.warehouse.dir``.
@@ -14,7 +16,6 @@ from __future__ import annotations
 
 import time
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -38,7 +39,7 @@ class TableStore:
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         return jpath.getFileSystem(conf), jpath
 
-    def _committed(self, name: str) -> list[str]:
+    def committed(self, name: str) -> list[str]:
         """Committed folder names of a table, oldest first."""
         fs, path = self._fs_and_path(f"{self.root}/{name}")
         if not fs.exists(path):
@@ -53,39 +54,63 @@ class TableStore:
         return sorted(names, key=lambda n: n.split("-", 1)[1])
 
     def exists(self, name: str) -> bool:
-        return bool(self._committed(name))
-
-    def folders(self, name: str) -> list[str]:
-        """Paths a reader of ``name`` must union: last snapshot and later appends."""
-        names = self._committed(name)
-        start = 0
-        for i, folder in enumerate(names):
-            if folder.startswith("snapshot-"):
-                start = i
-        live = names[start:]
+        return bool(self.committed(name))
+
+    def folders(self, name: str, committed: list[str] | None = None) -> list[str]:
+        """Paths that hold ``name``: the last snapshot and the batches it does not hold.
+
+        ``committed`` gives the table as it was when these folders were all.
+        """
+        names = self.committed(name) if committed is None else committed
+        snapshot = [n for n in names if n.startswith("snapshot-")][-1:]
+        held = self._held(name, snapshot[0]) if snapshot else set()
+        live = snapshot + [n for n in names if n.startswith("append-") and n not in held]
         return [f"{self.root}/{name}/{folder}" for folder in live]
 
-    def has_snapshot(self, name: str) -> bool:
-        return any(n.startswith("snapshot-") for n in self._committed(name))
+    def _held(self, name: str, snapshot: str) -> set[str]:
+        """The folders that a snapshot replaces."""
+        fs, path = self._fs_and_path(f"{self.root}/{name}/_held-{snapshot}")
+        stream = fs.open(path)
+        try:
+            return set(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").split())
+        finally:
+            stream.close()
+
+    def _note_held(self, name: str, snapshot: str, folders: list[str]) -> None:
+        fs, path = self._fs_and_path(f"{self.root}/{name}/_held-{snapshot}")
+        stream = fs.create(path)
+        try:
+            stream.write(bytearray("\n".join(folders), "utf-8"))
+        finally:
+            stream.close()
 
     # -- reads and writes ----------------------------------------------------
-    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        """Read the current rows of a table (snapshot plus later appends)."""
-        paths = self.folders(name)
+    def read(self, name: str, schema: T.StructType | None = None,
+             committed: list[str] | None = None) -> DataFrame:
+        """Read the current rows of a table in one scan.
+
+        ``schema`` serves tables whose batches have different columns; missing
+        ones are NULL.
+        """
+        paths = self.folders(name, committed)
         if not paths:
             if schema is None:
                 raise FileNotFoundError(f"table {name} has no committed data under {self.root}")
             return self.spark.createDataFrame([], schema)
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        frames = [reader.parquet(p) for p in paths]
-        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*paths)
 
     def replace(self, name: str, df: DataFrame, sort_by: list[str] | None = None,
-                partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the new complete content of ``name`` and read it back."""
-        folder = f"{self.root}/{name}/snapshot-{_new_stamp()}"
+                partition_by: list[str] | None = None, held: list[str] | None = None) -> DataFrame:
+        """Write ``df`` as the new complete content of ``name`` and read it back.
+
+        ``held`` lists the committed folders whose rows ``df`` holds, where it
+        was computed from the table itself; by default it replaces all that
+        are committed now.
+        """
+        snapshot = f"snapshot-{_new_stamp()}"
+        self._note_held(name, snapshot, self.committed(name) if held is None else held)
+        folder = f"{self.root}/{name}/{snapshot}"
         out = df.orderBy(*sort_by) if sort_by else df
         writer = out.write.mode("errorifexists")
         if partition_by:

@@ -73,6 +73,24 @@ def test_compaction_keeps_every_price_answer(spark, inputs, scratch_dir):
     assert _rows(archive.rows()) == _rows(compacted)
 
 
+def test_a_load_during_a_compaction_is_kept(spark, inputs, scratch_dir, monkeypatch):
+    archive = loads.ArchiveTable(TableStore(spark, scratch_dir), inputs.price_archive())
+    compact = prices.compact_archive
+
+    def load_meanwhile(rows):
+        loads.load_payloads(inputs.vendor_payloads(), archive)
+        return compact(rows)
+
+    monkeypatch.setattr(prices, "compact_archive", load_meanwhile)
+    loads.compact_price_archive(archive)
+    landed = ingest.normalize_payloads(inputs.vendor_payloads())
+    assert landed.count() > 0
+    assert archive.rows().count() == inputs.price_archive().distinct().count() + landed.count()
+    monkeypatch.undo()
+    loads.compact_price_archive(archive)
+    assert loads.load_payloads(inputs.vendor_payloads(), archive).count() == 0
+
+
 def test_upsert_equals_full_rebuild(spark, inputs, scratch_dir):
     store = TableStore(spark, scratch_dir)
     archive = loads.ArchiveTable(store, inputs.price_archive())
