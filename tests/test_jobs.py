@@ -136,6 +136,29 @@ def test_refresh_equals_full_rebuild(spark, inputs, scratch_dir):
     assert _rows(out["eod_holdings"]) == _rows(full.holdings)
 
 
+def test_refresh_completes_after_a_stop(spark, inputs, scratch_dir, monkeypatch):
+    store = TableStore(spark, scratch_dir)
+    book = Book.from_inputs(inputs)
+    eod.end_of_day_run(book, store, buckets=4)
+    real = loads.finish_rewrite
+
+    def stop(store, name):
+        """Stop when the new NAV rows are staged, with holdings and P&L already rewritten."""
+        if name == "eod_nav" and store.exists("eod_nav_stage"):
+            raise InterruptedError
+        real(store, name)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(loads, "finish_rewrite", stop)
+        with pytest.raises(InterruptedError):
+            loads.refresh_after_restatement(book, store, inputs.vendor_payloads(), buckets=4)
+    out = loads.refresh_after_restatement(book, store, inputs.vendor_payloads(), buckets=4)
+    full = Book(spark, trade_log=inputs.trade_log(), cash_flows=inputs.cash_flows(), pin_rules=inputs.pin_rules(),
+                price_archive=inputs.price_archive().unionByName(ingest.normalize_payloads(inputs.vendor_payloads())))
+    for name, frame in {"eod_pnl": full.pnl, "eod_nav": full.nav, "eod_attr": full.attribution_booked.drop("pnl")}.items():
+        assert _rows(out[name].fillna("", "ticker")) == _rows(frame.fillna("", "ticker")), name
+
+
 def test_csv_reports_read_back(spark, inputs, scratch_dir):
     book = Book.from_inputs(inputs)
     out = os.path.join(scratch_dir, "reports")
