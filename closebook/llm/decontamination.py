@@ -1,9 +1,10 @@
 """Removal of documents that hold test items of a benchmark.
 
-Every stretch of an item is represented by its rarest word triple, counted
-over all documents.  A document with such a seed is aligned with the item by
-Smith-Waterman, which also finds edited copies.  The benchmark is taken in
-blocks of bounded size, each held against all documents.
+Every word triple of an item is a seed: an edited copy keeps some of them, and
+nobody knows beforehand which.  Where a document has a seed and enough of the
+item's words around it to reach the wanted score, it is aligned with the item
+by Smith-Waterman.  The benchmark is taken in blocks of bounded size, each held
+against all documents.
 """
 
 from __future__ import annotations
@@ -21,8 +22,6 @@ from closebook.llm.texts import by_bytes, filled
 from closebook.sources.scratch import materialize
 
 WORD = re.compile(r"\w+")
-# Words of a seed, and seeds in a row of which the rarest counts.
-SEED_WORDS, SEED_WINDOW = 3, 4
 # Test items that are held against the documents at a time.
 BLOCK_ITEMS = 5_000
 
@@ -64,17 +63,6 @@ class ItemBlock:
         order = np.argsort(joined, kind="stable")
         return joined[order], owner[order], place[order]
 
-    def keep_rarest(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        """Keep as seeds the rarest triple of each ``SEED_WINDOW`` in a row of an item."""
-        frequency = dict(zip(keys.tolist(), counts.tolist()))
-        kept = set()
-        for item, codes in enumerate(self.items):
-            count = np.array([frequency.get(k, 0) for k in self.keys(codes).tolist()])
-            for at in range(max(1, len(count) - SEED_WINDOW + 1) if len(count) else 0):
-                kept.add((item, at + int(np.argmin(count[at:at + SEED_WINDOW]))))
-        chosen = np.array([pair in kept for pair in zip(self.owner.tolist(), self.place.tolist())], dtype=bool)
-        self.seeds, self.owner, self.place = self.seeds[chosen], self.owner[chosen], self.place[chosen]
-
     def find(self, text: str, least: float) -> list[Match]:
         """The best match of each item whose alignment reaches ``least`` of the full score."""
         words = WORD.findall(text.lower())
@@ -87,15 +75,31 @@ class ItemBlock:
                 starts.setdefault(int(self.owner[seed]), []).append(at - int(self.place[seed]))
         found = []
         for item, places in starts.items():
-            best = max(self._aligned(item, codes, places), key=lambda match: match.score)
-            if best.score >= least:
+            places = self._promising(item, codes, sorted(set(places)), least)
+            best = max(self._aligned(item, codes, places), key=lambda match: match.score, default=None)
+            if best and best.score >= least:
                 found.append(best)
         return found
 
+    def _promising(self, item: int, codes: np.ndarray, places: list[int], least: float) -> list[int]:
+        """The places with enough of the item's words around them for a score of ``least``.
+
+        A score is at most the number of words in common, so no match is lost.
+        """
+        wanted, needed = np.unique(self.items[item], return_counts=True)
+        size = len(self.items[item])
+
+        def common(place: int) -> int:
+            near = codes[max(0, place - size // 2):place + size + size // 2]
+            at = np.minimum(np.searchsorted(wanted, near), len(wanted) - 1)
+            return int(np.minimum(np.bincount(at[wanted[at] == near], minlength=len(wanted)), needed).sum())
+
+        return [place for place in places if common(place) >= least * size]
+
     def _aligned(self, item: int, codes: np.ndarray, places: list[int]) -> Iterator[Match]:
         """Align an item around each place where it may begin; near places share one alignment."""
-        wanted, places = self.items[item], sorted(set(places))
-        size, first = len(wanted), places[0]
+        wanted, first = self.items[item], places[0] if places else 0
+        size = len(wanted)
         for place, following in zip(places, [*places[1:], None]):
             if following is not None and following - place <= size:
                 continue
@@ -123,35 +127,11 @@ def smith_waterman(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
-def item_blocks(docs: DataFrame, benchmark: DataFrame) -> Iterator[ItemBlock]:
-    """The benchmark in blocks, with the seeds that are rarest in ``docs``."""
+def item_blocks(benchmark: DataFrame) -> Iterator[ItemBlock]:
+    """The benchmark in blocks."""
     rows = benchmark.select(F.col("item_id").cast("long"), "text").orderBy("item_id", "text").toLocalIterator()
     for items in batched(rows, BLOCK_ITEMS):
-        block = ItemBlock([(row["item_id"], row["text"]) for row in items])
-        counted = _triple_counts(docs, block).toPandas()
-        block.keep_rarest(counted["key"].to_numpy(), counted["n"].to_numpy())
-        yield block
-
-
-def _triple_counts(docs: DataFrame, block: ItemBlock) -> DataFrame:
-    """How often each triple of the block occurs in all documents: key, n."""
-    shared, keys = docs.sparkSession.sparkContext.broadcast(block), np.unique(block.seeds)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, number = shared.value, np.zeros(len(keys) + 1, dtype=np.int64)
-        for batch in batches:
-            for part in by_bytes(batch):
-                for text in part.column("text").to_pylist():
-                    found = block.keys(block.code(WORD.findall(text.lower())))
-                    found = found[found >= 0]
-                    place = np.searchsorted(keys, found)
-                    known = keys[np.minimum(place, len(keys) - 1)] == found if len(keys) else found < 0
-                    number += np.bincount(place[known], minlength=len(keys) + 1)
-        some = np.flatnonzero(number)
-        yield pa.RecordBatch.from_arrays([pa.array(keys[some]), pa.array(number[some])], ["key", "n"])
-
-    return docs.select(filled("text").alias("text")).mapInArrow(count, "key long, n long").groupBy("key").agg(
-        F.sum("n").alias("n"))
+        yield ItemBlock([(row["item_id"], row["text"]) for row in items])
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> DataFrame:
@@ -159,8 +139,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least: float = 0.5)
 
     ``score`` is the alignment's share of the item's full score, at least
     ``least``; the best place of each item in a document counts.  Case and
-    punctuation do not matter.  Documents without an item have no row.  A
-    NULL or empty text, and an item of fewer than three words, match nothing.
+    punctuation do not matter.  Documents without an item have no row.  A match
+    has three words in a row unchanged, so a NULL or empty text, and an item of
+    fewer than three words, match nothing.
     Rows that repeat a doc_id or an item_id count each; other columns are
     ignored.
     """
@@ -183,7 +164,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least: float = 0.5)
         return texts.mapInArrow(find, "doc_id long, item_id long, score double, start_word long, end_word long, "
                                       "passage string")
 
-    found = [materialize(match(block)) for block in item_blocks(docs, benchmark)] or [match(ItemBlock([]))]
+    found = [materialize(match(block)) for block in item_blocks(benchmark)] or [match(ItemBlock([]))]
     whole = found[0]
     for more in found[1:]:
         whole = whole.union(more)
@@ -208,6 +189,6 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, least: float = 0.5)
         return frame.mapInArrow(keep, frame.schema)
 
     kept = docs
-    for block in item_blocks(docs, benchmark):
+    for block in item_blocks(benchmark):
         kept = clean(kept, block)
     return kept

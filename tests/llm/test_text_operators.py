@@ -185,6 +185,20 @@ def test_benchmark_matches_find_edited_copies(spark, docs, empty):
     assert decontamination.benchmark_matches(empty, benchmark).count() == 0
 
 
+@pytest.mark.parametrize("every", [5, 6])
+@pytest.mark.parametrize("verbatim", [0, 3])
+def test_copies_with_many_changed_words_are_found(spark, every, verbatim):
+    """Made-up items and copies: one word in every few is changed, with and without true copies beside them."""
+    items = [[f"word{i}x{k}" for k in range(n)] for i, n in enumerate((15, 40, 59))]
+    edited = [" ".join("changed" if k % every == every - 1 else w for k, w in enumerate(item)) for item in items]
+    texts = [f"{prose(i)} {text} {prose(i + 9)}" for i, text in enumerate(edited + verbatim * [" ".join(items[1])])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.benchmark_matches(docs, benchmark).collect()}
+    assert found == {(0, 0), (1, 1), (2, 2)} | {(3 + k, 1) for k in range(verbatim)}
+    assert decontamination.without_benchmark(docs, benchmark).count() == 0
+
+
 def test_smith_waterman():
     def score(a, b):
         return decontamination.smith_waterman(np.array(a), np.array(b))
