@@ -4,8 +4,11 @@ The text of a page is gathered into blocks, each with its path of tags from
 the root.  Paths that carry running text stand out by their text length and
 punctuation per block.  Both figures are fused and smoothed over neighbouring
 blocks; the paths above the threshold show which element holds the article.
-All blocks in it belong to the text, so that headings and short paragraphs
-are kept, except parts whose tag or name says that they are something else.
+All blocks of an ``article`` or ``main`` belong to the text, so that headings
+and short paragraphs are kept, except parts whose tag or name says that they
+are something else.  Any other element may also hold menus and notices without
+a telling name, so there the text goes from the first to the last block above
+the threshold, below the headings that these blocks stand under.
 """
 
 from __future__ import annotations
@@ -42,6 +45,7 @@ TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[a-zA-Z/!?][^>]*(?:>|\Z)|[^<]+|<",
     re.DOTALL)
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+HEADING = re.compile(r"h[1-6]")
 PUNCTUATION = re.compile(r"[.,;:!?…。，！？]")
 
 
@@ -139,12 +143,30 @@ def main_text(page: str) -> str:
     fused = np.array([(chars[b.path] / number[b.path]) * (1 + marks[b.path] / number[b.path]) for b in found])
     padded = np.pad(fused, 1, mode="edge")
     smooth = (padded[:-2] + 2 * padded[1:-1] + padded[2:]) / 4
+    least = smooth.mean() / 2
     content = defaultdict(int)
     for b, ratio in zip(found, smooth):
-        if ratio >= smooth.mean() / 2:
+        if ratio >= least:
             content[b.path[:-1]] += len(b.text)
     inside = _container(content)
-    return "\n\n".join(b.text for b in found if b.path[:len(inside)] == inside)
+    held = [k for k, b in enumerate(found) if b.path[:len(inside)] == inside]
+    if not inside or inside[-1].split(".")[0] not in ARTICLE:
+        # A long neighbour lifts a menu, too; only running text has punctuation.
+        running = [k for k in held if smooth[k] >= least and (fused[k] >= least or marks[found[k].path])]
+        above = _headings_above(found, [k for k in held if k < running[0]])
+        held = [k for k in held if k in above or running[0] <= k <= running[-1]]
+    return "\n\n".join(found[k].text for k in held)
+
+
+def _headings_above(found: list[Block], before: list[int]) -> set[int]:
+    """Those of the blocks ``before`` a text that are its heading, the heading over that one, and so on."""
+    above, rank = set(), "h7"
+    for k in reversed(before):
+        heading = next(filter(HEADING.fullmatch, found[k].path), rank)
+        if heading < rank:
+            above.add(k)
+            rank = heading
+    return above
 
 
 def _container(content: dict[tuple[str, ...], int]) -> tuple[str, ...]:

@@ -231,6 +231,18 @@ which is long enough too.<script>var t = "</p>";</script><p>Short.</div>
 <form>Sign up</form><footer>&copy; us</footer></body></html>"""
 
 
+def test_main_text_leaves_out_unnamed_menus_without_an_article():
+    long = "A long sentence, with a few marks, that tells what happened on that day; and why it did."
+    menu, links = "<div>Home News Contact</div>", "<ul><li>Home<li>News<li>Contact</ul>"
+    for other in (menu, links):
+        assert main_text.main_text(f"<body>{other}<p>{long}</p></body>") == long
+        assert main_text.main_text(f"<body>{other}<p>{long}</p><p>Short.</p>{other}</body>") == f"{long}\n\nShort."
+        page = f"<h1>Site</h1>{other}<h1>Title</h1><div>By me</div><h2>Part</h2><p>{long}</p><h2>Next</h2><p>{long}</p>{other}"
+        assert main_text.main_text(page).split("\n\n") == ["Title", "Part", long, "Next", long]
+    assert main_text.main_text(f"<main>{menu}<p>{long}</p></main>") == f"Home News Contact\n\n{long}"
+    assert main_text.main_text("<div>Home</div>") == "Home"
+
+
 def test_main_text(spark):
     expected = "A headline\n\nFirst & longest paragraph, with marks; and words.\n\nSecond one, which is long enough too.\n\nShort."
     assert main_text.main_text(PAGE) == expected
