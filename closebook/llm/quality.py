@@ -29,6 +29,8 @@ NEIGHBOURS = 25
 # Documents that are compared with all labelled vectors at a time.
 BLOCK = 512
 REMEMBERED = 1_000_000
+# Characters of a word whose shape is one term; longer words, as in texts without spaces, have several.
+PIECE = 40
 
 RUNS = re.compile(r"[A-ZÀ-ÖØ-Þ]+|[a-zß-öø-ÿ]+|\d+|\s+|(.)\1*", re.DOTALL)
 
@@ -43,12 +45,12 @@ def shape(word: str) -> str:
     def sign(run: re.Match) -> str:
         first = run[0][0]
         return "9" if first.isdigit() else first if not first.isalpha() else "X" if first.isupper() else "x"
-    return RUNS.sub(sign, word[:40])
+    return RUNS.sub(sign, word)
 
 
 def word_terms(word: str) -> tuple[int, int]:
-    """A word's shape, and the word itself if it is short."""
-    return term(f"shape {shape(word)}"), term(f"word {word.lower()}" if len(word) <= 3 else f"length {len(word) // 4}")
+    """The shape of a word's first piece, and the word itself if it is short or else its length."""
+    return term(f"shape {shape(word[:PIECE])}"), term(f"word {word.lower()}" if len(word) <= 3 else f"length {len(word) // 4}")
 
 
 def weights(text: str, known: dict[str, tuple[int, int]]) -> np.ndarray:
@@ -68,6 +70,10 @@ def weights(text: str, known: dict[str, tuple[int, int]]) -> np.ndarray:
     if len(known) > REMEMBERED:
         known.clear()
     n = len(words)
+    for word in [w for w in counts if len(w) > PIECE]:
+        for at in range(PIECE, len(word), PIECE):
+            found[term(f"shape {shape(word[at:at + PIECE])}")] += counts[word]
+            n += counts[word]
     found[term("repeated")] += sum(map(str.__eq__, words, words[1:]))
     # Long texts repeat common words, so the most frequent word tells more than the distinct ones.
     found[term(f"top {min(9, int(10 * counts.most_common(1)[0][1] / n))}")] += n / 2

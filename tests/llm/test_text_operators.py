@@ -168,6 +168,15 @@ def test_classifiers_learn_from_labels(spark, docs, empty):
     assert toxicity.toxicity_scores(empty, toxicity.train_toxicity(empty, toxic)).count() == 0
 
 
+def test_quality_terms_cover_texts_without_spaces():
+    """The made-up texts are equal in length and in their first 40 characters."""
+    start = "中" * 40
+    prose, codes = start + "文字。" * 40, start + "A1#" * 40
+    assert not np.array_equal(quality.weights(prose, {}), quality.weights(codes, {}))
+    assert quality.weights(codes, {})[quality.term(f"shape {quality.shape(codes[40:80])}")] > 0
+    assert quality.weights(codes + "!", {})[quality.term("shape !")] > 0
+
+
 def test_benchmark_matches_find_edited_copies(spark, docs, empty):
     item = "why does the quick brown fox jump over the lazy dog near the old stone bridge at dawn".split()
     edited = [w for k, w in enumerate(item) if k != 9]
