@@ -36,13 +36,13 @@ def by_bytes(batch: pa.RecordBatch, text: str = "text", limit: int = BATCH_BYTES
         yield batch.slice(start)
 
 
-def keep_only(docs: DataFrame, ids: DataFrame, *, dropped: bool = False) -> DataFrame:
-    """Rows of ``docs`` whose doc_id is (with ``dropped``: is not) in the one-column ``ids``.
+def keep_only(docs: DataFrame, ids: DataFrame, *, key: str = "doc_id", dropped: bool = False) -> DataFrame:
+    """Rows of ``docs`` whose ``key`` is (with ``dropped``: is not) in the one-column ``ids``.
 
     The ids are the hashed side, so the texts are neither sorted nor held.
     """
     other = ids.toDF("__id")
     how = "left_anti" if dropped else "left_semi"
-    return docs.join(other.hint("shuffle_hash"), docs["doc_id"] == other["__id"], how).select(
+    return docs.join(other.hint("shuffle_hash"), docs[key] == other["__id"], how).select(
         *[docs[c] for c in docs.columns])
 

@@ -16,6 +16,7 @@ from closebook.llm.texts import keep_only
 from closebook.sources.scratch import materialize
 
 LEAST_QUALITY = 0.3
+ROW = "__row"
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,15 +26,27 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return scored.filter(F.col("quality_score") >= LEAST_QUALITY).select(*docs.columns)
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a stored number for each row, as a doc_id may be missing or repeated."""
+    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()))
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    return keep_only(docs, exact_dedup.exact_duplicates(docs).filter("kept").select("doc_id"))
+    """Keep one row of each group of equal texts, the one with the largest doc_id."""
+    rows = with_row_key(docs)
+    # A NULL is the smallest value in a struct, so it stays only if the whole group has no doc_id.
+    found = exact_dedup.exact_duplicates(rows.select(F.struct("doc_id", ROW).alias("doc_id"), "text"))
+    return keep_only(rows, found.filter("kept").select(f"doc_id.{ROW}"), key=ROW).drop(ROW)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, the one with the smallest doc_id."""
-    found = simhash.near_duplicates(docs, shingle=3, max_bits=2)
-    return keep_only(docs, found.filter("doc_id = component_id").select("doc_id"))
+    """Keep one row of each group of near-duplicates, the one with the smallest doc_id."""
+    rows = with_row_key(docs)
+    found = simhash.near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"), shingle=3, max_bits=2)
+    groups = found.select(F.col("doc_id").alias(ROW), "component_id").join(rows.select(ROW, "doc_id"), ROW)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))
+    return keep_only(rows, groups.groupBy("component_id").agg(first.alias("first")).select(f"first.{ROW}"),
+                     key=ROW).drop(ROW)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

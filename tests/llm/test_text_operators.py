@@ -9,11 +9,13 @@ import hashlib
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from closebook.llm import (decontamination, exact_dedup, main_text, packing, quality, simhash, token_counts,
                            token_files, toxicity, url_rules)
 from closebook.llm.word_ids import WordEncoder
@@ -168,6 +170,18 @@ def test_classifiers_learn_from_labels(spark, docs, empty):
     assert toxicity.toxicity_scores(empty, toxicity.train_toxicity(empty, toxic)).count() == 0
 
 
+def test_dedup_stages_keep_one_row_of_each_text(spark):
+    """Also of rows without a doc_id, and of rows that repeat one."""
+    a, b, c, d = (prose(seed, 200) for seed in (11, 12, 13, 14))
+    rows = [(None, a), (1, b), (1, b), (None, b), (None, c), (None, c), (2, d), (3, d), (3, d), (3, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    exact = corpus_pipeline.drop_exact_copies(spark, docs, "")
+    assert Counter(map(tuple, exact.collect())) == Counter([(None, a), (1, b), (None, c), (3, d), (3, "")])
+    near = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert Counter(map(tuple, near.collect())) == Counter([(None, a), (1, b), (None, c), (2, d), (3, "")])
+    assert exact.columns == near.columns == docs.columns
+
+
 def test_quality_terms_cover_texts_without_spaces():
     """The made-up texts are equal in length and in their first 40 characters."""
     start = "中" * 40
