@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from closebook.llm import (decontamination, exact_dedup, main_text, packing, quality, simhash, token_counts,
+from closebook.llm import (alignment, decontamination, exact_dedup, main_text, packing, quality, simhash, token_counts,
                            token_files, toxicity, url_rules)
 from closebook.sources.scratch import new_folder
 
@@ -97,3 +97,9 @@ def judge_urls(spark: SparkSession, source: str) -> DataFrame:
 def extract_articles(spark: SparkSession, source: str) -> DataFrame:
     """Main text of each page."""
     return main_text.extract_main_text(table(spark, source, "pages"))
+
+
+def align_token_ids(spark: SparkSession, source: str) -> DataFrame:
+    """How the ids of two tokenizers correspond in each document, and how usual these links are."""
+    return alignment.align_tokenizers(table(spark, source, "documents"), tokenizer("byte_bpe_50k.json"),
+                                      tokenizer("piece_bpe_32k.model")).documents

@@ -28,11 +28,11 @@ SEGMENT_CHARS = 500_000
 REMEMBERED = 1_000_000
 
 
-def segments(text: str, size: int = SEGMENT_CHARS) -> Iterator[str]:
+def segments(text: str, size: int = SEGMENT_CHARS, boundary: re.Pattern = BOUNDARY) -> Iterator[str]:
     """Cut a long text into parts of at least ``size`` characters where words begin."""
     start = 0
     while len(text) - start > size:
-        cut = BOUNDARY.search(text, start + size)
+        cut = boundary.search(text, start + size)
         if not cut:
             break
         yield text[start:cut.start()]
@@ -43,6 +43,8 @@ def segments(text: str, size: int = SEGMENT_CHARS) -> Iterator[str]:
 class WordEncoder:
     """Encodes whole texts exactly as ``Tokenizer.encode(add_special_tokens=False)`` does."""
 
+    boundary = BOUNDARY
+
     def __init__(self, path: str, remembered: int = REMEMBERED):
         self.tokenizer = Tokenizer.from_file(path)
         self.remembered = remembered
@@ -62,18 +64,20 @@ class WordEncoder:
         found: list[list[bytes]] = [[] for _ in texts]
         for row, text in enumerate(texts):
             if len(text) > SEGMENT_CHARS:
-                found[row] = [b"".join(self._look_up([self._pieces(part)])[0]) for part in segments(text)]
+                found[row] = [b"".join(self._look_up([self._pieces(part)])[0]) for part in segments(text, boundary=self.boundary)]
         short = [row for row, text in enumerate(texts) if len(text) <= SEGMENT_CHARS]
         for row, ids in zip(short, self._look_up([self._pieces(texts[row]) for row in short])):
             found[row] = ids
         return [b"".join(ids) for ids in found]
 
+    def _encode(self, pieces: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
     def _look_up(self, pieces: list[list[str]]) -> list[list[bytes]]:
         known = self.known
         new = list({p for text in pieces for p in text if p not in known})
         if new:
-            encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            fresh = {p: np.array(e.ids, dtype="<u4").tobytes() for p, e in zip(new, encoded)}
+            fresh = {p: np.array(ids, dtype="<u4").tobytes() for p, ids in zip(new, self._encode(new))}
             if len(known) + len(fresh) <= self.remembered:
                 known.update(fresh)
             else:
