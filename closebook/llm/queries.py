@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from closebook.llm import (alignment, decontamination, exact_dedup, main_text, packing, quality, simhash, token_counts,
+from closebook.llm import (alignment, decontamination, exact_dedup, main_text, packing, personal_data, quality, simhash, token_counts,
                            token_files, toxicity, url_rules)
 from closebook.sources.scratch import new_folder
 
@@ -103,3 +103,11 @@ def align_token_ids(spark: SparkSession, source: str) -> DataFrame:
     """How the ids of two tokenizers correspond in each document, and how usual these links are."""
     return alignment.align_tokenizers(table(spark, source, "documents"), tokenizer("byte_bpe_50k.json"),
                                       tokenizer("piece_bpe_32k.model")).documents
+
+
+def find_personal_data(spark: SparkSession, source: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers of each document, and where they stand."""
+    found = personal_data.personal_data(table(spark, source, "documents"))
+    counts = [personal_data.number_of("certain", kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(personal_data.written("certain"), 256).alias("base_sha256"),
+                        personal_data.written("spans").alias("spans"))
