@@ -43,8 +43,9 @@ PATTERNS = [
     # A run of digits with single separators, of 12 to 19 digits.
     Pattern("card", r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){11,18}+(?![ -]?[0-9])", True),
     Pattern("phone", r"\+[0-9][ ().0-9-]+[0-9]", True),
-    Pattern("email", rf"(?<!{LOCAL}){LOCAL}++ ?(?:[(\[]at[)\]]|(?<= )at(?= )) ?[A-Za-z0-9-]++"
-                     r"(?: ?(?:[(\[]dot[)\]]|(?<= )dot(?= )|\.) ?[A-Za-z0-9-]++)++", False),
+    # "jo (at) example.com" and "jo at example dot com", but not "looked at it. Then".
+    Pattern("email", rf"(?<!{LOCAL}){LOCAL}++(?: ?[(\[]at[)\]] ?[A-Za-z0-9-]++(?: ?[(\[]dot[)\]] ?[A-Za-z0-9-]++|\.[A-Za-z0-9-]++)++"
+                     r"| at [A-Za-z0-9-]++(?: dot [A-Za-z0-9-]++)++)", False),
     Pattern("ip", r"(?<![0-9A-Fa-f:])(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}(?![0-9A-Fa-f:])", False),
     Pattern("phone", r"(?<![0-9A-Za-z+])(?<![0-9][ ().-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
                      r"(?![0-9A-Za-z]|[ .-][0-9])", False),
@@ -79,7 +80,7 @@ LABELERS = [
     Labeler("usual", 0.95, 0.3),
     Labeler("valid", 0.99, 0.3),
     Labeler("known", 0.9, 0.5),
-    Labeler("context", 0.9, 0.1),
+    Labeler("context", 0.95, 0.05),
     Labeler("alone", 0.95, 0.6),
 ]
 # Finds that these assumptions weigh as much as.
