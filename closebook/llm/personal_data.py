@@ -151,17 +151,18 @@ def estimate_truth(counts: Mapping[tuple[int, ...], int], rounds: int = 50) -> d
     """Probability that finds with certain votes are true, by expectation-maximisation.
 
     ``counts`` tells how often each combination of votes occurs.  Labelers are
-    taken to err independently of each other.
+    taken to err independently of each other, and finds to be true as often as
+    not: an estimated share of true ones would let a large majority win over
+    what the labelers say.
     """
     rates = [(labeler.on_true, labeler.on_false) for labeler in LABELERS]
-    odds, truth = 0.0, {}
+    truth = {}
     for _ in range(rounds):
         for votes in counts:
             given = [(right, wrong) if vote else (1 - right, 1 - wrong) for vote, (right, wrong) in zip(votes, rates) if vote >= 0]
-            total = odds + sum(math.log(right / wrong) for right, wrong in given)
+            total = sum(math.log(right / wrong) for right, wrong in given)
             truth[votes] = 1 / (1 + math.exp(-max(-30.0, min(30.0, total))))
         true, false = ([(votes, n * abs(side - truth[votes])) for votes, n in counts.items()] for side in (0, 1))
-        odds = math.log((1 + sum(n for _, n in true)) / (1 + sum(n for _, n in false)))
         rates = [(_rate(true, k, labeler.on_true), _rate(false, k, labeler.on_false)) for k, labeler in enumerate(LABELERS)]
     return truth
 
@@ -200,7 +201,7 @@ def accepted_spans(spans: DataFrame) -> DataFrame:
     span = ["row", "kind", "start", "end"]
     return (spans.filter("not certain").select(*span, F.explode(features()).alias("feature"))
             .join(F.broadcast(weights), "feature").groupBy(*span).agg(F.sum("weight").alias("weight"))
-            .filter(F.col("weight") + math.log(true / false) > 0).select(*span))
+            .filter("weight > 0").select(*span))
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
