@@ -49,11 +49,17 @@ def series(top: Column) -> Column:
 
 
 def distinct_days(parsed_series: Column) -> Column:
-    """(key, value) entries of a series, the last one of each repeated date key."""
-    entries = F.map_entries(parsed_series)
-    order = F.array_sort(F.transform(entries, lambda e, i: F.struct(e["key"].alias("key"), i.alias("at"))))
-    last = F.filter(order, lambda o, i: F.coalesce(F.get(order, i + 1)["key"] != o["key"], F.lit(True)))
-    return F.transform(last, lambda o: F.get(entries, o["at"]))
+    """(key, value) entries of a series, the last one of each repeated date key.
+
+    Only the keys are sorted, with their places.  ``parsed_series`` should be a
+    stored column: its values are then looked up by place, and the work stays
+    in proportion to the days.
+    """
+    order = F.array_sort(F.transform(F.map_keys(parsed_series), lambda key, at: F.struct(key.alias("key"), at.alias("at"))))
+    last = F.zip_with(order, F.slice(order, F.lit(2), F.greatest(F.size(order), F.lit(0))), lambda this, following: F.when(
+        following.isNull() | (following["key"] != this["key"]), this))
+    return F.transform(F.filter(last, lambda day: day.isNotNull()), lambda day: F.struct(
+        day["key"].alias("key"), F.get(F.map_values(parsed_series), day["at"]).alias("value")))
 
 
 def is_iso_date(key: Column) -> Column:
@@ -65,13 +71,22 @@ def is_number(value: Column) -> Column:
 
 
 def rejection_reason(top: Column, parsed_series: Column) -> Column:
-    """First failing reason of a response, NULL when it is accepted."""
-    bad_date = F.exists(F.map_keys(parsed_series), lambda k: ~is_iso_date(k))
+    """First failing reason of a response, NULL when it is accepted.
+
+    The series is NULL as a whole if the value of one date is not an object;
+    its dates are then read without their values.
+    """
+    def has_bad_date(days: Column) -> Column:
+        return F.exists(F.map_keys(days), lambda k: ~is_iso_date(k))
+
+    plain = F.from_json(top[SERIES_KEY], "map<string,string>")
     bad_number = F.exists(
         F.map_values(parsed_series),
         lambda fields: F.coalesce(F.exists(F.map_values(fields), lambda v: ~is_number(v)),
                                   F.lit(True)))
     return (F.when(top.isNull(), F.lit("invalid_json"))
-            .when(parsed_series.isNull() | (F.size(parsed_series) == 0), F.lit("missing_series"))
-            .when(bad_date, F.lit("bad_date"))
+            .when(parsed_series.isNull(), F.when(F.coalesce(F.size(plain), F.lit(0)) <= 0, F.lit("missing_series"))
+                  .when(has_bad_date(plain), F.lit("bad_date")).otherwise(F.lit("bad_number")))
+            .when(F.size(parsed_series) == 0, F.lit("missing_series"))
+            .when(has_bad_date(parsed_series), F.lit("bad_date"))
             .when(bad_number, F.lit("bad_number")))

@@ -25,7 +25,7 @@ def _parsed_once(payloads: DataFrame, series: Callable[[Column], Column],
     opened = payloads.select("*", F.explode(F.array(pj.top_level(F.col("body")))).alias("_top"))
     parsed = opened.select("*", F.explode(F.array(series(F.col("_top")))).alias("series"))
     return parsed.select(*payloads.columns, "series", reason(F.col("_top"), F.col("series")).alias("reason"),
-                         F.sha2(F.coalesce(F.col("body"), F.lit("")), 256).alias("body_sha"))
+                         body_digest().alias("body_sha"))
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
@@ -40,12 +40,20 @@ def reject_payloads(payloads: DataFrame) -> DataFrame:
             .select("payload_id", "ticker", "fetched_at", "reason"))
 
 
-def _first_landing(parsed: DataFrame) -> DataFrame:
-    """Keep one response per (ticker, fetched_at, body): the lowest payload_id."""
-    keep = (parsed.groupBy("ticker", "fetched_at", "body_sha")
+def body_digest() -> Column:
+    return F.sha2(F.coalesce(F.col("body"), F.lit("")), 256)
+
+
+def first_landing(payloads: DataFrame) -> DataFrame:
+    """Keep one response per (ticker, fetched_at, body): the lowest payload_id.
+
+    Takes raw or parsed responses; for raw ones the digest is computed here.
+    """
+    digest = F.col("body_sha") if "body_sha" in payloads.columns else body_digest()
+    keep = (payloads.groupBy("ticker", "fetched_at", digest.alias("body_sha"))
             .agg(F.min("payload_id").alias("payload_id"))
             .select("payload_id"))
-    return parsed.join(keep, "payload_id", "left_semi")
+    return payloads.join(keep, "payload_id", "left_semi")
 
 
 def explode_series(parsed: DataFrame, keep_load_key: bool = False) -> DataFrame:
@@ -81,9 +89,8 @@ def explode_futures(parsed: DataFrame, keep_load_key: bool = False) -> DataFrame
 
 
 def accepted_payloads(payloads: DataFrame) -> DataFrame:
-    """Parsed responses that pass every check, one per distinct landing."""
-    parsed = parse_payloads(payloads).where(F.col("reason").isNull())
-    return _first_landing(parsed)
+    """Parsed responses that pass every check, one per distinct landing; each is parsed once."""
+    return parse_payloads(first_landing(payloads)).where(F.col("reason").isNull())
 
 
 def normalize_payloads(payloads: DataFrame, keep_load_key: bool = False) -> DataFrame:

@@ -73,7 +73,8 @@ def load_payloads(payloads: DataFrame, archive: ArchiveTable, universe: DataFram
     rows appended by this run.
     """
     store = archive.store
-    parsed = parse(payloads)
+    # Each body is parsed once, for the rejects and for the archive.
+    parsed = materialize(parse(payloads).drop("body"))
     rejected = parsed.where(F.col("reason").isNotNull()).select(
         "payload_id", "ticker", "fetched_at", "reason")
     if store.exists(quarantine):
@@ -81,7 +82,7 @@ def load_payloads(payloads: DataFrame, archive: ArchiveTable, universe: DataFram
                                  "left_anti")
     store.append(quarantine, rejected)
 
-    accepted = ingest._first_landing(parsed.where(F.col("reason").isNull()))
+    accepted = ingest.first_landing(parsed.where(F.col("reason").isNull()))
     if universe is not None:
         accepted = ingest.in_universe(accepted, universe)
     fresh = accepted.join(archive.loaded_keys(), ["ticker", "fetched_at", "body_sha"], "left_anti")

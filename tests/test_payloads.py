@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import time
 
 from closebook import schemas
 from closebook.operators import ingest, universe
@@ -108,6 +109,29 @@ def test_round_trip_of_archive_rows(spark):
     assert sorted(back.collect()) == sorted(archive.collect())
 
 
+def test_dates_are_judged_before_values_that_are_no_objects(spark):
+    series = {'{"2024-02-30": 5}': "bad_date", '{"2024-02-28": 5}': "bad_number", "5": "missing_series",
+              '{"2024-02-28": null}': "bad_number", "{}": "missing_series", '[{"2024-02-28": {}}]': "missing_series"}
+    rows = [(i, "AAA", T0, f'{{"Time Series (Daily)": {text}}}') for i, text in enumerate(series)]
+    found = ingest.reject_payloads(spark.createDataFrame(rows, schemas.VENDOR_PAYLOADS)).orderBy("payload_id").collect()
+    assert [row.reason for row in found] == list(series.values())
+
+
+def test_long_histories_take_time_in_proportion(spark):
+    """Eight times the days take at most ten times as long; a repeated date counts once, as last given."""
+    def seconds(days):
+        keys = [str(dt.date(1990, 1, 1) + dt.timedelta(k)) for k in range(days)]
+        text = ", ".join(f'"{key}": {{"4. close": "{k}"}}' for k, key in enumerate([*keys, keys[3]]))
+        payloads = spark.createDataFrame([(1, "AAA", T0, f'{{"Time Series (Daily)": {{{text}}}}}')], schemas.VENDOR_PAYLOADS)
+        start = time.monotonic()
+        rows = ingest.normalize_payloads(payloads).select("tradeday", "close").collect()
+        assert len(rows) == days and dict(rows)[dt.date(1990, 1, 4)] == days
+        return time.monotonic() - start
+
+    seconds(1000)
+    assert seconds(8000) < 10 * seconds(1000)
+
+
 def test_pending_tickers(spark):
     payloads = _payloads(spark)
     wanted = spark.createDataFrame([(t,) for t in ["AAA", "DDD", "HHH", "ZZZ", "EEE"]],
