@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebook.functions.columns import exact_sum, safe_ratio
+from closebook.functions.columns import exact_sum, safe_ratio, zero_if_null
 
 
 def account_nav(nav: DataFrame) -> DataFrame:
@@ -85,6 +85,45 @@ def contribution_totals(attr: DataFrame) -> DataFrame:
                  F.max("tradeday").alias("last_day")))
 
 
+def linked_contributions(returns: DataFrame, attr: DataFrame) -> DataFrame:
+    """Each ticker's contribution to its account's compounded return of a month.
+
+    A day's contribution grows with the returns of the days before it, so it
+    counts times the product of 1 + ret over the month so far.  Over all
+    tickers the results add up to the month's return.  Days without a return
+    contribute nothing.  Also has the month's summed P&L.
+    """
+    month = F.trunc("tradeday", "month")
+    so_far = Window.partitionBy("account", month).orderBy("tradeday").rowsBetween(Window.unboundedPreceding, -1)
+    growth = returns.select("tradeday", "account", F.coalesce(
+        F.product(F.coalesce(F.col("ret") + 1.0, F.lit(1.0))).over(so_far), F.lit(1.0)).alias("growth"))
+    return attr.join(growth, ["tradeday", "account"], "left").groupBy("account", month.alias("month"), "ticker").agg(
+        zero_if_null(exact_sum(F.col("attr") * F.col("growth"))).alias("contribution"), exact_sum("pnl").alias("pnl"))
+
+
+def margin_calls(nav: DataFrame, last_day: dt.date | None, long_share: float = 0.25, short_share: float = 0.3) -> DataFrame:
+    """Unbroken runs of days on which an account's equity is below its maintenance margin.
+
+    The margin is a share of the long and of the short market value.  ``nav``
+    holds the equity and cash rows of each day.  One row per account and run:
+    its first and last day, number of days, worst and last shortfall, and
+    whether it lasts until ``last_day``.
+    """
+    equity = F.when(F.col("type") == "equity", F.col("nav"))
+    long, short = (zero_if_null(exact_sum(F.when(side, equity))) for side in (equity > 0, equity < 0))
+    days = nav.groupBy("account", "tradeday").agg(
+        (long * long_share - short * short_share - exact_sum("nav")).alias("shortfall"))
+    by_day = Window.partitionBy("account").orderBy("tradeday")
+    called = days.withColumn("day", F.row_number().over(by_day)).where(F.col("shortfall") >= 0.01)
+    # Days in a row are as far from the first as there are called days between.
+    runs = called.withColumn("run", F.col("day") - F.row_number().over(by_day))
+    return runs.groupBy("account", "run").agg(
+        F.min("tradeday").alias("first_day"), F.max("tradeday").alias("last_day"), F.count("*").alias("n_days"),
+        F.max("shortfall").alias("worst_shortfall"), F.max_by("shortfall", "tradeday").alias("last_shortfall")).select(
+        "account", "first_day", "last_day", "n_days", "worst_shortfall", "last_shortfall",
+        (F.col("last_day") == F.lit(last_day)).alias("is_open"))
+
+
 def time_weighted_return(returns: DataFrame) -> DataFrame:
     """Compounded daily returns per account: product(1 + ret) - 1 over non-NULL rets."""
     r = F.col("ret")

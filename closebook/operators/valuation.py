@@ -42,6 +42,23 @@ def eod_pnl(ledger: DataFrame) -> DataFrame:
     return pnl_rows(ledger).select("tradeday", "account", "ticker", "pnl")
 
 
+def pnl_explained(ledger: DataFrame) -> DataFrame:
+    """Daily P&L split into price moves, trading and dividends.
+
+    ``carried`` is what the shares of the day before gained by the day's mark,
+    and 0 while the ticker has none; ``traded`` is what the day's trades gained
+    or lost against the mark.
+    """
+    rows = pnl_rows(ledger)
+    held = is_open(F.col("prev_quantity"))
+    before = F.when(held, F.col("prev_market_value")).otherwise(0.0)
+    moved = F.when(held, F.col("prev_quantity") * F.col("split") * F.col("mark")).otherwise(0.0) - before
+    carried = F.when(F.col("mark").isNotNull(), moved).otherwise(0.0)
+    worth = F.when(is_open(F.col("quantity")), F.col("market_value")).otherwise(0.0)
+    return rows.select("tradeday", "account", "ticker", carried.alias("carried"),
+                       (worth - before - F.col("cost") - carried).alias("traded"), F.col("dividend_cash").alias("dividends"), "pnl")
+
+
 def cash_balance(ledger: DataFrame, net: DataFrame, booked: DataFrame, calendar: DataFrame,
                  bounds: CalendarBounds) -> DataFrame:
     """Running cash of every account from flows, trade settlements and dividends.

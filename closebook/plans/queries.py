@@ -13,8 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.operators import (audit, benchmarks, calendar, flows, ingest, ledger, performance, prices, risk,
-                                 statements, tax_lots as lots, trades, universe, valuation)
+from closebook.operators import (audit, benchmarks, calendar, flows, ingest, ledger, performance, price_history,
+                                 prices, risk, statements, tax_lots as lots, trades, universe, valuation,
+                                 wash_sales as washes)
 from closebook.plans.book import Book
 from closebook.sources.tables import InputTables
 
@@ -118,6 +119,16 @@ def price_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit.price_coverage(b.prices, b.calendar)
 
 
+def price_validity_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each price with the time span in which it was believed."""
+    return price_history.price_validity_intervals(_inputs(spark, source_dir).price_archive())
+
+
+def adjusted_close_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Closes adjusted for splits and dividends, and how far the vendor's departs."""
+    return price_history.adjusted_closes(dates_only(spark, source_dir).prices)
+
+
 def suspect_price_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     return book(spark, source_dir).suspect_price_flags()
 
@@ -253,6 +264,23 @@ def contribution_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return performance.contribution_totals(book(spark, source_dir).attribution_booked)
 
 
+def linked_contributions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each ticker's contribution to its account's compounded monthly return."""
+    b = book(spark, source_dir)
+    return performance.linked_contributions(b.returns, b.attribution_booked)
+
+
+def margin_calls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each funded account was below its maintenance margin, and by how much."""
+    b = book(spark, source_dir)
+    return performance.margin_calls(b.nav, b.bounds.last_day)
+
+
+def pnl_explained(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily P&L as price moves, trading against the day's mark, and dividends."""
+    return valuation.pnl_explained(single_use(spark, source_dir).ledger)
+
+
 def time_weighted_return(spark: SparkSession, source_dir: str) -> DataFrame:
     return performance.time_weighted_return(book(spark, source_dir).returns)
 
@@ -292,6 +320,11 @@ def tax_lots(spark: SparkSession, source_dir: str) -> DataFrame:
     return lots.tax_lots(b.booked_trades, ledger.ticker_marks(b.ticker_days, b.calendar, b.bounds))
 
 
+def wash_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Losses that may not be deducted, as the account bought the ticker again within 30 days."""
+    return washes.wash_sales(tax_lots(spark, source_dir))
+
+
 def historical_value_at_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     """One-day value at risk of every account's present positions."""
     b = book(spark, source_dir)
@@ -299,6 +332,13 @@ def historical_value_at_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     return risk.historical_value_at_risk(held, ledger.ticker_histories(b.ticker_marks), b.bounds.n_days)
 
 
+def ewma_volatility(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Present risk of every account, recent moves counting most, by position."""
+    b = book(spark, source_dir)
+    held = valuation.holdings_on(b.ledger_on(b.bounds.n_days))
+    return risk.ewma_volatility(held, ledger.ticker_histories(b.ticker_marks), b.bounds.n_days)
+
+
 def benchmark_relative_return(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily returns of funded accounts less those of each benchmark."""
     return book(spark, source_dir).benchmark_returns
