@@ -20,6 +20,7 @@ def training_texts(docs: DataFrame, labels: DataFrame, label: str, most: int) ->
     shuffling their texts.
     """
     chosen = (labels.filter(F.col(label).isin(0, 1) & ~held_out()).orderBy(F.xxhash64("doc_id"), "doc_id")
-              .limit(most).select(F.col("doc_id").alias("__id"), F.col(label).cast("int").alias("label")))
-    return docs.join(F.broadcast(chosen), docs["doc_id"] == F.col("__id")).select(
-        docs["doc_id"], filled(docs["text"]).alias("text"), "label")
+              .limit(most).select(F.col("doc_id").alias("__id"), F.col(label).cast("int").alias("__label")))
+    texts = docs.select("doc_id", "text")
+    return texts.join(F.broadcast(chosen), texts["doc_id"] == chosen["__id"]).select(
+        "doc_id", filled("text").alias("text"), chosen["__label"].alias("label"))

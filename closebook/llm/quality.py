@@ -105,8 +105,8 @@ class QualityModel:
         near = vectors @ self.vectors.T
         k = min(NEIGHBOURS, len(self.labels))
         top = np.argpartition(-near, k - 1, axis=1)[:, :k]
-        similarity = np.clip(np.take_along_axis(near, top, axis=1), 1e-6, 1) ** 8
-        return (similarity * self.labels[top]).sum(axis=1) / similarity.sum(axis=1)
+        similarity = np.clip(np.take_along_axis(near, top, axis=1).astype(np.float64), 1e-6, 1) ** 8
+        return np.clip((similarity * self.labels[top]).sum(axis=1) / similarity.sum(axis=1), 0, 1)
 
     def scores(self, texts: list[str]) -> np.ndarray:
         """Probability of label 1 for each text, block by block."""
@@ -157,24 +157,24 @@ def latent_axes(matrix: np.ndarray, rounds: int = 6) -> np.ndarray:
     return axes.astype(np.float32)
 
 
-def quality_scores(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``docs`` with quality_score (0 to 1, higher is better) of each whole text.
+def quality_scores(docs: DataFrame, model: QualityModel, column: str = "quality_score") -> DataFrame:
+    """``docs`` with the quality (0 to 1, higher is better) of each whole text in ``column``.
 
-    All columns and rows stay; a column of that name is replaced.  A NULL text
-    counts as empty.
+    All other columns and rows stay; a column of that name is replaced.  A NULL
+    text counts as empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    others = [c for c in docs.columns if c != "quality_score"]
+    others = [c for c in docs.columns if c != column]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in by_bytes(batch):
                 found = shared.value.scores([t or "" for t in part.column("text").to_pylist()])
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.float64())],
-                                                 [*part.schema.names, "quality_score"])
+                                                 [*part.schema.names, column])
 
     kept = docs.select(*[docs[c] for c in others])
-    return kept.mapInArrow(score, StructType([*kept.schema, StructField("quality_score", DoubleType())]))
+    return kept.mapInArrow(score, StructType([*kept.schema, StructField(column, DoubleType())]))
 
 
 def quality_verdicts(docs: DataFrame, model: QualityModel, least: float = 0.3) -> DataFrame:

@@ -5,9 +5,9 @@ distance of two such vectors never exceeds the number of differing bits, so
 fingerprints within two bits lie at most two grid steps apart.  Each
 fingerprint is entered in its own grid cell and the cells one step away; two
 that are within two steps meet in one of them.  Whoever meets nobody has no
-near-duplicate.  The rest are verified exactly: within a shared cell,
-fingerprints are within two bits of each other if and only if they share a
-word that is at most one bit from both.  Cells and words are hubs, so a group
+near-duplicate.  The rest are verified exactly: two fingerprints are within
+two bits of each other if and only if they share a word that is at most one
+bit from both.  Cells and words are hubs, so a group
 of n copies costs n rows and no pairs.
 """
 
@@ -69,10 +69,9 @@ def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
 
 
 def popcounts(fp: np.ndarray) -> np.ndarray:
-    """Bit counts of the 16 segments of four bits, each in its own four bits."""
-    low, pairs = np.uint64(0x3333333333333333), np.uint64(0x5555555555555555)
-    fp = (fp & pairs) + ((fp >> np.uint64(1)) & pairs)
-    return (fp & low) + ((fp >> np.uint64(2)) & low)
+    """Bit counts of the 32 segments of two bits, each in its own two bits."""
+    pairs = np.uint64(0x5555555555555555)
+    return (fp & pairs) + ((fp >> np.uint64(1)) & pairs)
 
 
 def one_bit_words(fp: np.ndarray) -> np.ndarray:

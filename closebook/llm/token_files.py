@@ -102,24 +102,25 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, encoder = TaskContext.get(), word_encoder(tokenizer)
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = file_store(folder)
         name = f"{task.partitionId():07d}-{task.taskAttemptId()}.tok"
         end, entries, total = np.array([end_id], dtype="<u4").tobytes(), [], 0
         waiting: list[tuple[int | None, bytes]] = []
+        held = 0  # tokens that wait for their frame
         out = None
         for batch in batches:
             for part in by_bytes(batch):
                 for doc_id, ids in zip(part.column("doc_id").to_pylist(),
                                        encoder.encode_all(part.column("text").to_pylist())):
                     waiting.append((doc_id, ids + end))
-                    if sum_tokens(waiting) >= FRAME_TOKENS:
+                    held += len(ids) // 4 + 1
+                    if held >= FRAME_TOKENS:
                         out = out or _create(store, base, name)
-                        total += sum_tokens(waiting)
                         _write_frame(out, waiting, entries)
-                        waiting = []
+                        total, held, waiting = total + held, 0, []
         if waiting:
             out = out or _create(store, base, name)
-            total += sum_tokens(waiting)
+            total += held
             _write_frame(out, waiting, entries)
         if out:
             out.write(seek_table(entries))
@@ -135,8 +136,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     return files.select("path", F.coalesce(before, F.lit(0)).alias("start"), "n_tokens")
 
 
-def sum_tokens(documents: list[tuple[int | None, bytes]]) -> int:
-    return sum(len(ids) for _, ids in documents) // 4
+def file_store(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder or file, and its path there; s3a is Hadoop's name for s3."""
+    return fs.FileSystem.from_uri("s3://" + uri.removeprefix("s3a://") if uri.startswith("s3a://") else uri)
 
 
 def _create(store: fs.FileSystem, base: str, name: str) -> pa.NativeFile:
@@ -159,7 +161,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, at in zip(batch.column("path").to_pylist(), batch.column("start").to_pylist()):
-                store, name = fs.FileSystem.from_uri(path)
+                store, name = file_store(path)
                 with store.open_input_file(name) as file:
                     for frame in read_seek_table(file):
                         documents = read_frame(file, frame)
@@ -180,7 +182,7 @@ def find_document(path: str, doc_id: int) -> bytes | None:
 
     Documents are in ascending order, so a binary search reads few frames.
     """
-    store, name = fs.FileSystem.from_uri(path)
+    store, name = file_store(path)
     with store.open_input_file(name) as file:
         frames = read_seek_table(file)
         low, high = 0, len(frames)

@@ -8,11 +8,14 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
+import time
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -170,6 +173,47 @@ def test_classifiers_learn_from_labels(spark, docs, empty):
     assert toxicity.toxicity_scores(empty, toxicity.train_toxicity(empty, toxic)).count() == 0
 
 
+def test_quality_votes_match_a_plain_count():
+    """Equal vectors must not push a score above 1."""
+    made = np.random.default_rng(1)
+    vectors = quality.unit(np.concatenate([made.standard_normal((60, 8)), np.ones((40, 8))]))
+    labels = np.array([k % 3 > 0 for k in range(60)] + [True] * 40, dtype=float)
+    model = quality.QualityModel(np.ones(1), np.ones((1, 1)), vectors, labels)
+    for vector, score in zip(vectors, model.vote(vectors)):
+        near = sorted(((float(np.dot(v, vector)), label) for v, label in zip(vectors, labels)), reverse=True)[:quality.NEIGHBOURS]
+        weights = [min(1.0, max(1e-6, s)) ** 8 for s, _ in near]
+        assert score == pytest.approx(sum(w * label for w, (_, label) in zip(weights, near)) / sum(weights), abs=1e-4)
+        assert 0 <= score <= 1
+
+
+def test_fingerprints_match_a_plain_version():
+    for text in [t or "" for t in TEXTS]:
+        words = re.findall(r"[^\x20\x09-\x0D]+", "".join(c.lower() if c.isascii() else c for c in text))
+        shingles = [" ".join(words[k:k + 3]) for k in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        bits = [2 * sum(h >> k & 1 for h in hashes) > len(hashes) for k in range(64)]
+        assert simhash.fingerprint(text, 3) == sum(bit << k for k, bit in enumerate(bits))
+
+
+def test_whole_pipeline_on_odd_rows(spark, docs, tmp_path):
+    """Columns of any name go through unchanged, and each text is packed once."""
+    rows = docs.selectExpr("*", "'mine' as label", "7.5 as quality_score", "0 as row", "'q' as quality", "'t' as toxic")
+    labels = spark.createDataFrame([(i, i % 2, i % 3) for i in range(20)], "doc_id long, quality int, label int")
+    item = " ".join(f"item{k}" for k in range(20))
+    leak = spark.createDataFrame([(500, f"{prose(2)} {item}", 0, "", "mine", 7.5, 0, "q", "t")],
+                                 rows.schema.simpleString()[7:-1].replace(":", " ").replace("decimal(2,1)", "double"))
+    rows.withColumn("quality_score", F.col("quality_score").cast("double")).union(leak).write.parquet(f"{tmp_path}/documents.parquet")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, item), (2, None)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        before, kept = kept, stage(spark, kept, str(tmp_path)).cache()
+        assert kept.columns == before.columns and kept.exceptAll(before).count() == 0, name
+    assert kept.count() > 3 and kept.where("doc_id = 500").count() == 0
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert packed.select("doc_id").distinct().count() == kept.count()
+
+
 def test_dedup_stages_keep_one_row_of_each_text(spark):
     """Also of rows without a doc_id, and of rows that repeat one."""
     a, b, c, d = (prose(seed, 200) for seed in (11, 12, 13, 14))
@@ -243,6 +287,7 @@ def test_url_verdicts(spark):
     assert len(rows) == len(urls) + 1
     for row in rows:
         assert (row.rule, row.verdict) == urls[[*urls, None][row.page_id]]
+    assert url_rules.url_verdicts(pages.limit(0), rules).count() == 0
     assert url_rules.url_verdicts(pages, rules.limit(0)).filter("verdict = 'allow'").count() == len(rows)
 
 
@@ -266,6 +311,20 @@ def test_main_text_leaves_out_unnamed_menus_without_an_article():
     assert main_text.main_text("<div>Home</div>") == "Home"
 
 
+def test_main_text_keeps_untidy_articles():
+    """Stray quotes, ambiguous names and deep nesting lose no text."""
+    assert main_text.main_text("<article><p title=it's>First.</p><p>Second isn't here.</p></article>") == "First.\n\nSecond isn't here."
+    assert main_text.main_text('<main><p title="a > b" x=\'1>2\'>One.</p><p title="open>Two.</p></main>') == "One.\n\nTwo."
+    told = "The share rose, to the joy of many, by ten percent in a day."
+    page = f'<article><p>{told}</p><div class="share-price"><p>{told}</p></div><div class="share">Post</div></article>'
+    assert main_text.main_text(page) == f"{told}\n\n{told}"
+    start = time.monotonic()
+    deep = "".join(f"<div>Level {k}, and on." for k in range(20_000))
+    assert main_text.main_text(deep).count("Level") == 20_000
+    assert main_text.main_text("<div>" * 20_000 + told) == told
+    assert time.monotonic() - start < 10
+
+
 def test_main_text(spark):
     expected = "A headline\n\nFirst & longest paragraph, with marks; and words.\n\nSecond one, which is long enough too.\n\nShort."
     assert main_text.main_text(PAGE) == expected
@@ -275,3 +334,4 @@ def test_main_text(spark):
     rows = {r.page_id: r for r in main_text.extract_main_text(pages).collect()}
     assert rows[1].n_chars == len(expected)
     assert [rows[i].text for i in (2, 3, 4)] == ["", "", ""]
+    assert main_text.extract_main_text(pages.limit(0)).count() == 0
