@@ -29,7 +29,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebook.functions.columns import CLOSED_POSITION, fail_when, snap_dust
+from closebook.functions.columns import CLOSED_POSITION, fail_when, is_open, snap_dust
 from closebook.operators.calendar import CalendarBounds
 
 _RUNNING = (Window.unboundedPreceding, Window.currentRow)
@@ -153,6 +153,27 @@ def position_runs(net: DataFrame, histories: DataFrame, calendar: DataFrame, bou
     return runs.select("*", *[F.lag(c, 1, 0.0).over(w).alias(f"prev_{c}") for c in ("units", "traded", "total_cost")])
 
 
+def _shares(factor: Column, units: Column, traded: Column) -> Column:
+    """Shares held from split-adjusted units."""
+    f = F.coalesce(factor, F.lit(1.0))
+    return snap_dust(f * units, f * traded) + 0.0
+
+
+def held_tickers(net: DataFrame, marks: DataFrame, calendar: DataFrame, bounds: CalendarBounds) -> DataFrame:
+    """Tickers that some account held at the end of some day, without making ledger rows.
+
+    A run between trades is mostly open on its first day, where the search ends.
+    """
+    histories = ticker_histories(marks)
+    runs = position_runs(net, histories, calendar, bounds).join(histories, "ticker", "left")
+
+    def open_on(seq: Column) -> Column:
+        factor = F.when(seq >= F.col("first_seq"), F.get("days", seq - F.col("first_seq"))["factor"])
+        return is_open(_shares(factor, F.col("units"), F.col("traded")))
+
+    return runs.where(F.exists(F.sequence("seq", "last_seq"), open_on)).select("ticker").distinct()
+
+
 def position_ledger(net: DataFrame, marks: DataFrame, calendar: DataFrame, bounds: CalendarBounds,
                     wanted: Callable[[Column], Column] | None = None) -> DataFrame:
     """Daily shares, market value, trade cost and dividend cash per position.
@@ -179,10 +200,6 @@ def position_ledger(net: DataFrame, marks: DataFrame, calendar: DataFrame, bound
             "prev_total_cost"]
     rows = runs.select(*kept, F.explode(days).alias("_day")).select(*kept, "_day.*")
 
-    def shares(factor: Column, units: Column, traded: Column) -> Column:
-        f = F.coalesce(factor, F.lit(1.0))
-        return snap_dust(f * units, f * traded) + 0.0
-
     def worth(quantity: Column, mark: Column, cost: Column) -> Column:
         return F.when(mark.isNotNull(), quantity * mark).otherwise(cost) + 0.0
 
@@ -190,8 +207,8 @@ def position_ledger(net: DataFrame, marks: DataFrame, calendar: DataFrame, bound
         return F.when(F.col("booked"), F.col(f"prev_{name}")).otherwise(F.col(name))
 
     valued = rows.select(
-        "*", shares(F.col("info.factor"), F.col("units"), F.col("traded")).alias("quantity"),
-        shares(F.col("info.prev_factor"), before("units"), before("traded")).alias("prev_quantity"),
+        "*", _shares(F.col("info.factor"), F.col("units"), F.col("traded")).alias("quantity"),
+        _shares(F.col("info.prev_factor"), before("units"), before("traded")).alias("prev_quantity"),
         F.coalesce("info.split", F.lit(1.0)).alias("split"), F.coalesce("info.dividend", F.lit(0.0)).alias("dividend"))
     return valued.join(F.broadcast(calendar), "seq").select(
         "account", "ticker", "tradeday", "seq", "quantity",

@@ -98,8 +98,9 @@ def pin_prices(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def relevant_prices(spark: SparkSession, source_dir: str) -> DataFrame:
-    b = single_use(spark, source_dir)
-    return prices.relevant_prices(b.prices, b.holdings, b.benchmark_frame)
+    b = book(spark, source_dir)
+    held = ledger.held_tickers(b.net_trades, b.ticker_marks, b.calendar, b.bounds)
+    return prices.relevant_prices(b.prices, held, b.benchmark_frame)
 
 
 def price_restatements(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from closebook.plans import eod, loads
 from closebook.plans.book import Book
 from closebook.plans.queries import RUN_START, WEEKEND_MAX_ATTEMPTS
 from closebook.session import apply_recommended_conf
+from closebook.sources.scratch import releasing
 from closebook.sources.store import TableStore
 from closebook.sources.tables import InputTables
 from closebook.streaming import ingest as stream_ingest
@@ -41,6 +42,7 @@ def _book(spark: SparkSession, source_dir: str, shared_ledger: bool = True) -> B
 
 
 # -- price loads -----------------------------------------------------------------
+@releasing
 def ingest_daily_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily load: accepted responses of traded and benchmark tickers join the archive."""
     inputs = InputTables(spark, source_dir)
@@ -53,6 +55,7 @@ def ingest_daily_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     return rows
 
 
+@releasing
 def ingest_weekend_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weekend load: accepted responses of index constituents join the archive."""
     inputs = InputTables(spark, source_dir)
@@ -66,6 +69,7 @@ def ingest_weekend_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     return rows
 
 
+@releasing
 def upsert_eod_price(spark: SparkSession, source_dir: str) -> DataFrame:
     """Resolve the archive, then merge the landed responses into eod_price in place."""
     inputs = InputTables(spark, source_dir)
@@ -75,6 +79,7 @@ def upsert_eod_price(spark: SparkSession, source_dir: str) -> DataFrame:
                                   LAYOUT_BUCKETS)
 
 
+@releasing
 def compact_price_archive(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the archive by its distinct rows."""
     inputs = InputTables(spark, source_dir)
@@ -82,35 +87,42 @@ def compact_price_archive(spark: SparkSession, source_dir: str) -> DataFrame:
     return loads.compact_price_archive(loads.ArchiveTable(store, inputs.price_archive()))
 
 
+@releasing
 def validate_trades(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the trades that cannot be valued where operators can review them."""
     return eod.write_rejected_trades(_book(spark, source_dir), run_store(spark, "validate_trades"))
 
 
 # -- end of day ------------------------------------------------------------------
+@releasing
 def build_eod_price(spark: SparkSession, source_dir: str) -> DataFrame:
     return eod.build_eod_price(_book(spark, source_dir), run_store(spark, "build_eod_price"))
 
 
+@releasing
 def build_eod_holdings(spark: SparkSession, source_dir: str) -> DataFrame:
     return eod.build_eod_holdings(_book(spark, source_dir, shared_ledger=False),
                                   run_store(spark, "build_eod_holdings"))
 
 
+@releasing
 def build_eod_pnl(spark: SparkSession, source_dir: str) -> DataFrame:
     return eod.build_eod_pnl(_book(spark, source_dir, shared_ledger=False),
                              run_store(spark, "build_eod_pnl"))
 
 
+@releasing
 def build_eod_nav(spark: SparkSession, source_dir: str) -> DataFrame:
     return eod.build_eod_nav(_book(spark, source_dir), run_store(spark, "build_eod_nav"))
 
 
+@releasing
 def build_eod_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
     return eod.build_eod_attribution(_book(spark, source_dir),
                                      run_store(spark, "build_eod_attribution"))
 
 
+@releasing
 def end_of_day_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole run; returns the attribution table."""
     tables = eod.end_of_day_run(_book(spark, source_dir), run_store(spark, "end_of_day_run"))
@@ -125,6 +137,7 @@ def export_csv_reports(spark: SparkSession, source_dir: str) -> DataFrame:
                               book.benchmark_frame, f"{store.root}/reports")
 
 
+@releasing
 def refresh_after_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the day on the stored archive, then refresh it with the landed responses."""
     book = _book(spark, source_dir)
@@ -177,6 +190,7 @@ def stream_latest_prices(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # -- futures ---------------------------------------------------------------------
+@releasing
 def futures_price_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load landed responses of the tracked continuous futures into a futures archive.
 
@@ -203,18 +217,30 @@ WHERE p.type = 'equity' AND a.nav > 0 AND p.nav > 0.25 * a.nav
 """
 
 
-def warehouse_query(spark: SparkSession, source_dir: str, text: str = LARGE_POSITIONS) -> DataFrame:
-    """Rows of an SQL text over the warehouse after its end-of-day run.
+@releasing
+def open_warehouse(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> SparkSession:
+    """A session in which SQL can read the stored tables by name.
 
-    The text may read trades, flows, eod_price_archive, eod_price,
-    eod_holdings, eod_pnl, eod_nav and eod_attr.  These names live in a Spark
-    session of their own, so views of the caller keep their meaning.
+    The names are trades, flows, eod_price_archive, eod_price, eod_holdings,
+    eod_pnl, eod_nav and eod_attr; they leave the caller's views alone.
+    ``store`` holds the tables of an end-of-day run; without one, the day is
+    run first.  However many texts the session then gets, nothing is valued again.
     """
     session = spark.newSession()
     apply_recommended_conf(session)
     book = _book(session, source_dir)
     tables = {"trades": book.trade_log, "flows": book.cash_flows, "eod_price_archive": book.price_archive}
-    tables |= eod.end_of_day_run(book, run_store(session, "warehouse_query"))
+    if store is None:
+        tables |= eod.end_of_day_run(book, run_store(session, "warehouse"))
+    else:
+        tables |= {name: session.read.parquet(*store.folders(name)).drop(eod.BUCKET)
+                   for name in ("eod_price", *eod.ACCOUNT_TABLES)}
     for name, table in tables.items():
         table.createOrReplaceTempView(name)
-    return session.sql(text)
+    return session
+
+
+def warehouse_query(spark: SparkSession, source_dir: str, text: str = LARGE_POSITIONS,
+                    store: TableStore | None = None) -> DataFrame:
+    """Rows of an SQL text over the warehouse's stored tables."""
+    return open_warehouse(spark, source_dir, store).sql(text)

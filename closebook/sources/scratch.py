@@ -3,7 +3,8 @@
 Spark recomputes lost shuffle files from their lineage; a table written to
 shared storage cuts that lineage, so a lost executor costs a re-read only.
 The folder is the session's checkpoint folder.  Every folder made here is
-removed by ``release`` or, at the latest, when the Python process ends.
+removed by ``release`` or, at the latest, when the Python process ends, also
+after the session has been stopped.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 import atexit
 import tempfile
 import uuid
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,7 +40,7 @@ def shared_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession) -> str:
     """Path of a new folder in shared storage, to be removed with the process."""
     if not _made:
-        atexit.register(_release_all)
+        atexit.register(release)
     path = f"{shared_root(spark)}/closebook-{uuid.uuid4().hex}"
     _made[path] = spark
     return path
@@ -62,13 +65,29 @@ def mark() -> set[str]:
 def release(since: set[str] = frozenset()) -> None:
     """Remove the folders made here after ``since``; nothing may read them any more."""
     for path in [p for p in _made if p not in since]:
-        spark = _made.pop(path)
-        target = spark._jvm.org.apache.hadoop.fs.Path(path)
-        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+        remove(_made.pop(path), path)
 
 
-def _release_all() -> None:
-    live = SparkSession.getActiveSession()
-    if live is None or live.sparkContext._jsc is None:
-        return
-    release()
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this process made.
+
+    Only the JVM's file systems are used, so it also works after the session
+    has been stopped.
+    """
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def releasing(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """A job that removes its intermediate tables at its end.
+
+    Only for jobs whose result is read from tables that they wrote for good.
+    """
+    @wraps(job)
+    def run(*args, **kwargs) -> DataFrame:
+        before = mark()
+        result = job(*args, **kwargs)
+        release(before)
+        return result
+
+    return run

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from closebook import schemas
 from closebook.operators import prices
+from closebook.sources.scratch import remove
 
 BUCKET = "layout_bucket"
 BATCH = "batch_id"
@@ -61,6 +62,7 @@ class LatestPriceMerge:
         (spark.read.parquet(stage).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET)
          .parquet(self.table_path))
+        remove(spark, stage)
 
 
 def start_latest_prices(archive: DataFrame, table_path: str, stage_path: str, checkpoint: str,
