@@ -21,7 +21,9 @@ from pyspark.sql import DataFrame, functions as F
 from closebook.llm.texts import by_bytes, filled
 from closebook.sources.scratch import materialize
 
-WORD = re.compile(r"\w+")
+# Scripts that leave no space between words (Thai, kana, Han): each letter counts as a word.
+UNSPACED = "\u0e00-\u0e7f\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
+WORD = re.compile(f"[{UNSPACED}]|[^\\W{UNSPACED}]+")
 # Test items that are held against the documents at a time.
 BLOCK_ITEMS = 5_000
 
@@ -44,6 +46,11 @@ class ItemBlock:
         self.codes = {word: k for k, word in enumerate(sorted({w for item in words for w in item}), 1)}
         self.items = [self.code(item) for item in words]
         self.seeds, self.owner, self.place = self._triples()
+        # Items of two words have no triple; they are found as a whole.
+        self.pairs: dict[int, list[int]] = {}
+        for item, codes in enumerate(self.items):
+            if len(codes) == 2:
+                self.pairs.setdefault(int(self.pair_keys(codes)[0]), []).append(item)
 
     def code(self, words: list[str]) -> np.ndarray:
         """Codes of some words; 0 for those in no item."""
@@ -55,6 +62,11 @@ class ItemBlock:
         base = len(self.codes) + 1
         return np.where((a > 0) & (b > 0) & (c > 0), (a * base + b) * base + c, -1) if len(codes) > 2 else codes[:0]
 
+    def pair_keys(self, codes: np.ndarray) -> np.ndarray:
+        """A number for each two words in a row; -1 if one of them is in no item."""
+        a, b = codes[:-1], codes[1:]
+        return np.where((a > 0) & (b > 0), a * (len(self.codes) + 1) + b, -1)
+
     def _triples(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         keys = [self.keys(item) for item in self.items]
         owner = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
@@ -74,6 +86,12 @@ class ItemBlock:
             for seed in range(low[at], high[at]):
                 starts.setdefault(int(self.owner[seed]), []).append(at - int(self.place[seed]))
         found = []
+        if self.pairs:
+            pairs = self.pair_keys(codes)
+            keys, first = np.unique(pairs[np.isin(pairs, list(self.pairs))], return_index=True)
+            places = np.flatnonzero(np.isin(pairs, list(self.pairs)))[first]
+            found = [Match(self.ids[item], 1.0, at, at + 2) for key, at in zip(keys.tolist(), places.tolist())
+                     for item in self.pairs[key]]
         for item, places in starts.items():
             places = self._promising(item, codes, sorted(set(places)), least)
             best = max(self._aligned(item, codes, places), key=lambda match: match.score, default=None)
@@ -140,8 +158,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least: float = 0.5)
     ``score`` is the alignment's share of the item's full score, at least
     ``least``; the best place of each item in a document counts.  Case and
     punctuation do not matter.  Documents without an item have no row.  A match
-    has three words in a row unchanged, so a NULL or empty text, and an item of
-    fewer than three words, match nothing.
+    has three words in a row unchanged; an item of two words must be there as it
+    is.  A single word proves nothing, so an item of one, like a NULL or empty
+    text, matches nothing.  In scripts without spaces each letter is a word.
     Rows that repeat a doc_id or an item_id count each; other columns are
     ignored.
     """

@@ -266,6 +266,16 @@ def test_copies_with_many_changed_words_are_found(spark, every, verbatim):
     assert decontamination.without_benchmark(docs, benchmark).count() == 0
 
 
+def test_short_items_and_texts_without_spaces(spark):
+    """Made-up items: a Chinese one, one of two words and one of a single word."""
+    items = {1: "为什么天空是蓝色的而不是绿色的", 2: "Quick brown", 3: "fox"}
+    texts = {1: "他问为什么天空是蓝色的，而不是绿色的？没有人知道", 2: "天空 是 绿色", 3: "the quick, brown fox. Quick brown", 4: "quick fox brown"}
+    docs, benchmark = (spark.createDataFrame(list(rows.items()), f"{key} long, text string")
+                       for key, rows in (("doc_id", texts), ("item_id", items)))
+    found = decontamination.benchmark_matches(docs, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.score, r.start_word) for r in found) == [(1, 1, 1.0, 2), (3, 2, 1.0, 1)]
+
+
 def test_smith_waterman():
     def score(a, b):
         return decontamination.smith_waterman(np.array(a), np.array(b))
