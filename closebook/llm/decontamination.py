@@ -1,22 +1,25 @@
 """Removal of documents that hold test items of a benchmark.
 
-Every word triple of an item is a seed: an edited copy keeps some of them, and
-nobody knows beforehand which.  Where a document has a seed and enough of the
-item's words around it to reach the wanted score, it is aligned with the item
-by Smith-Waterman.  The benchmark is taken in blocks of bounded size, each held
-against all documents.
+Word triples that a document shares with a test item are seeds.  An item's most
+common triples are left out, as many as a copy that reaches the wanted score can
+spare; the rarer ones join passages of the documents to the items, and a
+Smith-Waterman alignment scores each pair.
+
+Documents are read twice whatever the benchmark's size: once to count the items'
+triples, once to cut out the passages around rare ones.  Both times a bitmap of
+fixed size tells which triples an item may have, and the joins settle it.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import batched, repeat
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window, functions as F, types as T
+from xxhash import xxh3_64_intdigest
 
 from closebook.llm.texts import by_bytes, filled
 from closebook.sources.scratch import materialize
@@ -24,108 +27,126 @@ from closebook.sources.scratch import materialize
 # Scripts that leave no space between words (Thai, kana, Han): each letter counts as a word.
 UNSPACED = "\u0e00-\u0e7f\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
 WORD = re.compile(f"[{UNSPACED}]|[^\\W{UNSPACED}]+")
-# Test items that are held against the documents at a time.
-BLOCK_ITEMS = 5_000
-
-
-class Match(NamedTuple):
-    """An item found at words ``start`` to ``end`` of a text, with its share of the full score."""
-
-    item_id: int
-    score: float
-    start: int
-    end: int
-
-
-class ItemBlock:
-    """A block of test items: their words as codes and their seeds."""
-
-    def __init__(self, items: list[tuple[int, str]]):
-        self.ids = [item_id for item_id, _ in items]
-        words = [WORD.findall((text or "").lower()) for _, text in items]
-        self.codes = {word: k for k, word in enumerate(sorted({w for item in words for w in item}), 1)}
-        self.items = [self.code(item) for item in words]
-        self.seeds, self.owner, self.place = self._triples()
-        # Items of two words have no triple; they are found as a whole.
-        self.pairs: dict[int, list[int]] = {}
-        for item, codes in enumerate(self.items):
-            if len(codes) == 2:
-                self.pairs.setdefault(int(self.pair_keys(codes)[0]), []).append(item)
-
-    def code(self, words: list[str]) -> np.ndarray:
-        """Codes of some words; 0 for those in no item."""
-        return np.fromiter(map(self.codes.get, words, repeat(0)), dtype=np.int64, count=len(words))
-
-    def keys(self, codes: np.ndarray) -> np.ndarray:
-        """A number for each triple of words in a row; -1 if one of them is in no item."""
-        a, b, c = codes[:-2], codes[1:-1], codes[2:]
-        base = len(self.codes) + 1
-        return np.where((a > 0) & (b > 0) & (c > 0), (a * base + b) * base + c, -1) if len(codes) > 2 else codes[:0]
-
-    def pair_keys(self, codes: np.ndarray) -> np.ndarray:
-        """A number for each two words in a row; -1 if one of them is in no item."""
-        a, b = codes[:-1], codes[1:]
-        return np.where((a > 0) & (b > 0), a * (len(self.codes) + 1) + b, -1)
-
-    def _triples(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        keys = [self.keys(item) for item in self.items]
-        owner = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
-        place = np.concatenate([np.arange(len(k)) for k in keys] or [owner]).astype(np.int64)
-        joined = np.concatenate(keys or [owner]).astype(np.int64)
-        order = np.argsort(joined, kind="stable")
-        return joined[order], owner[order], place[order]
-
-    def find(self, text: str, least: float) -> list[Match]:
-        """The best match of each item whose alignment reaches ``least`` of the full score."""
-        words = WORD.findall(text.lower())
-        codes = self.code(words)
-        keys = self.keys(codes)
-        low, high = np.searchsorted(self.seeds, keys, "left"), np.searchsorted(self.seeds, keys, "right")
-        starts: dict[int, list[int]] = {}
-        for at in np.flatnonzero(high > low).tolist():
-            for seed in range(low[at], high[at]):
-                starts.setdefault(int(self.owner[seed]), []).append(at - int(self.place[seed]))
-        found = []
-        if self.pairs:
-            pairs = self.pair_keys(codes)
-            keys, first = np.unique(pairs[np.isin(pairs, list(self.pairs))], return_index=True)
-            places = np.flatnonzero(np.isin(pairs, list(self.pairs)))[first]
-            found = [Match(self.ids[item], 1.0, at, at + 2) for key, at in zip(keys.tolist(), places.tolist())
-                     for item in self.pairs[key]]
-        for item, places in starts.items():
-            places = self._promising(item, codes, sorted(set(places)), least)
-            best = max(self._aligned(item, codes, places), key=lambda match: match.score, default=None)
-            if best and best.score >= least:
-                found.append(best)
-        return found
-
-    def _promising(self, item: int, codes: np.ndarray, places: list[int], least: float) -> list[int]:
-        """The places with enough of the item's words around them for a score of ``least``.
-
-        A score is at most the number of words in common, so no match is lost.
-        """
-        wanted, needed = np.unique(self.items[item], return_counts=True)
-        size = len(self.items[item])
-
-        def common(place: int) -> int:
-            near = codes[max(0, place - size // 2):place + size + size // 2]
-            at = np.minimum(np.searchsorted(wanted, near), len(wanted) - 1)
-            return int(np.minimum(np.bincount(at[wanted[at] == near], minlength=len(wanted)), needed).sum())
-
-        return [place for place in places if common(place) >= least * size]
-
-    def _aligned(self, item: int, codes: np.ndarray, places: list[int]) -> Iterator[Match]:
-        """Align an item around each place where it may begin; near places share one alignment."""
-        wanted, first = self.items[item], places[0] if places else 0
-        size = len(wanted)
-        for place, following in zip(places, [*places[1:], None]):
-            if following is not None and following - place <= size:
-                continue
-            low, high = max(0, first - size // 2), min(len(codes), place + size + size // 2)
-            score, end = smith_waterman(wanted, codes[low:high])
-            _, back = smith_waterman(wanted[::-1], codes[low:low + end][::-1])
-            yield Match(self.ids[item], score / size, low + end - back, low + end)
-            first = following
+# Words whose codes a task remembers.
+REMEMBERED = 200_000
+# The bitmap of phrases has 2 ** BITMAP bits (8 MB), in blocks of 2 ** BLOCK bits as Spark aggregates them.
+BITMAP, BLOCK = 26, 15
+# An odd 64-bit number; phrases are numbered by multiplying and adding the codes of their words.
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
+
+class WordCodes(dict):
+    """A 64-bit code for each word."""
+
+    def __missing__(self, word: str) -> int:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        code = self[word] = xxh3_64_intdigest(word)
+        return code
+
+    def of(self, words: list[str]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), dtype=np.uint64, count=len(words))
+
+
+def words_of(text: str | None) -> list[str]:
+    """The lower-cased words of a text."""
+    return WORD.findall((text or "").lower())
+
+
+def phrases(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of every two and of every three words in a row."""
+    pairs = codes[:-1] * FACTOR + codes[1:]
+    return pairs, pairs[:-1] * FACTOR + codes[2:]
+
+
+def spare_triples(size: int, least: float) -> int:
+    """How many triples of an item can be left out without losing a copy.
+
+    A changed or missing word takes 2 from the score and breaks at most three
+    triples; a word cut off at an end takes 1 and breaks one.  What a copy that
+    reaches ``least`` then keeps, less one, can be spared.
+    """
+    lost = int(size * (1 - least))
+    return max(0, size - 2 - (3 * (lost // 2) + lost % 2) - 1)
+
+
+def benchmark_items(benchmark: DataFrame, least: float) -> DataFrame:
+    """Items of two words or more: item (a number for each row), item_id, words, size, spare and phrases."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = WordCodes()
+        for batch in batches:
+            for row in batch.to_pylist():
+                words = words_of(row["text"])
+                if len(words) > 1:
+                    pairs, triples = phrases(codes.of(words))
+                    yield pa.RecordBatch.from_arrays([pa.array([value], kind) for value, kind in (
+                        (row["item"], pa.int64()), (row["item_id"], pa.int64()), (" ".join(words), pa.string()),
+                        (len(words), pa.int32()), (spare_triples(len(words), least), pa.int32()),
+                        ((triples if len(words) > 2 else pairs).view(np.int64), pa.list_(pa.int64())))],
+                        ["item", "item_id", "words", "size", "spare", "phrases"])
+
+    return benchmark.select(F.monotonically_increasing_id().alias("item"), F.col("item_id").cast("long"), "text").mapInArrow(
+        read, "item long, item_id long, words string, size int, spare int, phrases array<long>")
+
+
+def phrase_bitmap(keys: DataFrame) -> Broadcast:
+    """A bitmap that has a bit set for the first bits of each ``phrase``."""
+    place = F.shiftrightunsigned("phrase", 64 - BITMAP)
+    blocks = keys.groupBy(F.shiftright(place, BLOCK).alias("block")).agg(
+        F.bitmap_construct_agg(place.bitwiseAND(2 ** BLOCK - 1)).alias("bits"))
+    bits = np.zeros((2 ** (BITMAP - BLOCK), 2 ** BLOCK // 8), dtype=np.uint8)
+    for row in blocks.collect():
+        bits[row["block"]] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return keys.sparkSession.sparkContext.broadcast(bits.reshape(-1))
+
+
+def marked(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Places of the keys that the bitmap may hold."""
+    place = (keys >> np.uint64(64 - BITMAP)).astype(np.int64)
+    return np.flatnonzero(bits[place >> 3] >> (place & 7).astype(np.uint8) & 1)
+
+
+def phrase_counts(texts: DataFrame, bitmap: Broadcast) -> DataFrame:
+    """How often each phrase that the bitmap may hold occurs in all texts: phrase, n."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = WordCodes()
+        for batch in batches:
+            for part in by_bytes(batch):
+                found = [keys[marked(bitmap.value, keys)] for text in part.column("text").to_pylist()
+                         for keys in phrases(codes.of(words_of(text)))]
+                keys, n = np.unique(np.concatenate(found), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["phrase", "n"])
+
+    return texts.select("text").mapInArrow(count, "phrase long, n long").groupBy("phrase").agg(F.sum("n").alias("n"))
+
+
+def seed_passages(texts: DataFrame, bitmap: Broadcast, reach: int) -> DataFrame:
+    """Passages with seeds, and ``reach`` words on both sides: document, doc, first, words, at and phrase.
+
+    ``first`` is the place of the passage's first word in its text, ``at`` the
+    places of its seeds there.
+    """
+    schema = texts.select("document", "doc").schema.add("first", "long").add("words", T.ArrayType(T.StringType())).add(
+        "at", T.ArrayType(T.LongType())).add("phrase", T.ArrayType(T.LongType()))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = WordCodes()
+        for batch in batches:
+            for row, text in enumerate(batch.column("text")):
+                words = words_of(text.as_py())
+                keys = phrases(codes.of(words))
+                places = [marked(bitmap.value, k) for k in keys]
+                at, phrase = np.concatenate(places), np.concatenate([k[p] for k, p in zip(keys, places)]).view(np.int64)
+                for block in np.unique(at // (2 * reach)).tolist():
+                    here = at // (2 * reach) == block
+                    first = max(0, (2 * block - 1) * reach)
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("document").slice(row, 1), batch.column("doc").slice(row, 1), pa.array([first]),
+                         pa.array([words[first:(2 * block + 3) * reach]], pa.list_(pa.string())),
+                         pa.array([at[here]], pa.list_(pa.int64())), pa.array([phrase[here]], pa.list_(pa.int64()))],
+                        schema.names)
+
+    return texts.mapInArrow(cut, schema).withColumn("passage", F.monotonically_increasing_id())
 
 
 def smith_waterman(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
@@ -145,11 +166,71 @@ def smith_waterman(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
-def item_blocks(benchmark: DataFrame) -> Iterator[ItemBlock]:
-    """The benchmark in blocks."""
-    rows = benchmark.select(F.col("item_id").cast("long"), "text").orderBy("item_id", "text").toLocalIterator()
-    for items in batched(rows, BLOCK_ITEMS):
-        yield ItemBlock([(row["item_id"], row["text"]) for row in items])
+def words_in_common(item: np.ndarray, text: np.ndarray) -> int:
+    """How many words of the item the text has, repeats included; no alignment scores more."""
+    wanted, needed = np.unique(item, return_counts=True)
+    at = np.minimum(np.searchsorted(wanted, text), len(wanted) - 1)
+    return int(np.minimum(np.bincount(at[wanted[at] == text], minlength=len(wanted)), needed).sum())
+
+
+def aligned(pairs: DataFrame, least: float) -> DataFrame:
+    """The pairs of an item and the words near it whose alignment reaches ``least`` of the full score.
+
+    Adds score, start_word, end_word and passage to document, doc, item and item_id.
+    """
+    kept = ["document", "doc", "item", "item_id"]
+    schema = pairs.select(*kept).schema.add("score", "double").add("start_word", "long").add("end_word", "long").add(
+        "passage", "string")
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = WordCodes()
+        for batch in batches:
+            rows, found = [], []
+            columns = (batch.column(name) for name in ("words", "near", "near_from"))
+            for row, (words, near, start) in enumerate(zip(*columns)):
+                near, start = near.as_py().split(" "), start.as_py()
+                item, text = codes.of(words.as_py().split(" ")), codes.of(near)
+                if words_in_common(item, text) < least * len(item):
+                    continue
+                score, end = smith_waterman(item, text)
+                if score >= least * len(item):
+                    _, back = smith_waterman(item[::-1], text[:end][::-1])
+                    rows.append(row)
+                    found.append((score / len(item), start + end - back, start + end, " ".join(near[end - back:end])))
+            if found:
+                chosen = batch.select(kept).take(pa.array(rows))
+                yield pa.RecordBatch.from_arrays([*chosen.columns, *map(pa.array, zip(*found))], schema.names)
+
+    return pairs.mapInArrow(align, schema)
+
+
+def find_items(texts: DataFrame, benchmark: DataFrame, least: float) -> DataFrame:
+    """Items found in texts (doc, text): doc, item_id, score, start_word, end_word, passage."""
+    texts = texts.withColumn("document", F.monotonically_increasing_id())
+    items = materialize(benchmark_items(benchmark, least))
+    places = items.select("item", "spare", F.posexplode("phrases").alias("place", "phrase"))
+    counts = phrase_counts(texts, phrase_bitmap(places))
+    common_first = Window.partitionBy("item").orderBy(F.desc("n"), "phrase", "place")
+    seeds = materialize(places.join(counts, "phrase").withColumn("rank", F.row_number().over(common_first))
+                        .where("rank > spare").select("phrase", "item", "place"))
+
+    # An item's first word lies at most half its length away from where a seed puts it.
+    longest = items.agg(F.max("size")).first()[0] or 2
+    passages = materialize(seed_passages(texts, phrase_bitmap(seeds), longest + longest // 2))
+    hits = passages.select("passage", "first", F.explode(F.arrays_zip("at", "phrase")).alias("hit")).select(
+        "passage", (F.col("hit.at") - F.col("first")).alias("at"), "hit.phrase")
+    places = hits.join(seeds, "phrase").select("passage", "item", (F.col("at") - F.col("place")).alias("start")).distinct()
+    half = F.floor(F.col("size") / 2)
+    low = F.greatest(F.lit(0), F.col("start") - half)
+    near = F.slice(F.col("near"), (low + 1).cast("int"), (F.col("start") + F.col("size") + half - low).cast("int"))
+    pairs = places.join(items.drop("phrases", "spare"), "item").join(
+        passages.select("passage", "document", "doc", "first", F.col("words").alias("near")), "passage").select(
+        "document", "doc", "item", "item_id", "words", F.array_join(near, " ").alias("near"),
+        (F.col("first") + low).alias("near_from"))
+    # The best place of an item in a document; of equal ones, the first.
+    best = F.max_by(F.struct("doc", "item_id", "score", "start_word", "end_word", "passage"),
+                    F.struct("score", -F.col("start_word"), -F.col("end_word")))
+    return aligned(pairs, least).groupBy("document", "item").agg(best.alias("best")).select("best.*")
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> DataFrame:
@@ -157,57 +238,27 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least: float = 0.5)
 
     ``score`` is the alignment's share of the item's full score, at least
     ``least``; the best place of each item in a document counts.  Case and
-    punctuation do not matter.  Documents without an item have no row.  A match
-    has three words in a row unchanged; an item of two words must be there as it
-    is.  A single word proves nothing, so an item of one, like a NULL or empty
-    text, matches nothing.  In scripts without spaces each letter is a word.
-    Rows that repeat a doc_id or an item_id count each; other columns are
-    ignored.
+    punctuation do not matter.  Documents without an item have no row.
+
+    Every copy that reaches ``least`` with words changed, missing or cut off is
+    found, if three words in a row are unchanged; one with many words put in
+    between also needs one of the item's rarer triples.  An item of two words
+    must be there as it is.  A single word proves nothing, so an item of one,
+    like a NULL or empty text, matches nothing.  In scripts without spaces each
+    letter is a word.  Rows that repeat a doc_id or an item_id count each; other
+    columns are ignored.
     """
-    def match(block: ItemBlock) -> DataFrame:
-        shared = docs.sparkSession.sparkContext.broadcast(block)
-
-        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for part in by_bytes(batch):
-                    rows = []
-                    for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                        if found := shared.value.find(text, least):
-                            words = WORD.findall(text.lower())
-                            rows += [{"doc_id": doc_id, "item_id": m.item_id, "score": m.score, "start_word": m.start,
-                                      "end_word": m.end, "passage": " ".join(words[m.start:m.end])} for m in found]
-                    if rows:
-                        yield pa.RecordBatch.from_pylist(rows, MATCHES)
-
-        texts = docs.select(F.col("doc_id").cast("long"), filled("text").alias("text"))
-        return texts.mapInArrow(find, "doc_id long, item_id long, score double, start_word long, end_word long, "
-                                      "passage string")
-
-    found = [materialize(match(block)) for block in item_blocks(benchmark)] or [match(ItemBlock([]))]
-    whole = found[0]
-    for more in found[1:]:
-        whole = whole.union(more)
-    return whole
-
-
-MATCHES = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("score", pa.float64()),
-                     ("start_word", pa.int64()), ("end_word", pa.int64()), ("passage", pa.string())])
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc"), filled("text").alias("text"))
+    return find_items(texts, benchmark, least).withColumnRenamed("doc", "doc_id")
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` that hold no test item; all columns stay, and no text is shuffled."""
-    def clean(frame: DataFrame, block: ItemBlock) -> DataFrame:
-        shared = docs.sparkSession.sparkContext.broadcast(block)
-
-        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for part in by_bytes(batch):
-                    yield part.filter(pa.array([not shared.value.find(text or "", least)
-                                                for text in part.column("text").to_pylist()], pa.bool_()))
-
-        return frame.mapInArrow(keep, frame.schema)
-
-    kept = docs
-    for block in item_blocks(benchmark):
-        kept = clean(kept, block)
-    return kept
+    """The rows of ``docs`` that hold no test item; all columns stay.
+
+    Equal texts hold the same items, so rows are told by a digest of their text.
+    Spark broadcasts the digests found if they are few.
+    """
+    digest = F.md5(filled(docs["text"]))
+    found = find_items(docs.select(digest.alias("doc"), filled("text").alias("text")), benchmark, least)
+    found = materialize(found.select("doc").distinct())
+    return docs.join(found, digest == found["doc"], "left_anti")
