@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,8 @@ from closebook.sources.scratch import materialize
 
 # Scripts that leave no space between words (Thai, kana, Han): each letter counts as a word.
 UNSPACED = "\u0e00-\u0e7f\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
-WORD = re.compile(f"[{UNSPACED}]|[^\\W{UNSPACED}]+")
+LETTER = re.compile(f"[{UNSPACED}]")
+WORD, SPACED_WORD = re.compile(f"[{UNSPACED}]|[^\\W{UNSPACED}]+"), re.compile(r"\w+")
 # Words whose codes a task remembers.
 REMEMBERED = 200_000
 # The bitmap of phrases has 2 ** BITMAP bits (8 MB), in blocks of 2 ** BLOCK bits as Spark aggregates them.
@@ -50,7 +52,8 @@ class WordCodes(dict):
 
 def words_of(text: str | None) -> list[str]:
     """The lower-cased words of a text."""
-    return WORD.findall((text or "").lower())
+    text = (text or "").lower()
+    return (WORD if LETTER.search(text) else SPACED_WORD).findall(text)
 
 
 def phrases(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -59,6 +62,18 @@ def phrases(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return pairs, pairs[:-1] * FACTOR + codes[2:]
 
 
+def marked_phrases(bits: np.ndarray, codes: WordCodes, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+    """Places, over the words of all texts laid end to end, and keys of the phrases that the bitmap may hold."""
+    ends = np.cumsum([len(words) for words in texts])
+    text_end = np.repeat(ends, np.diff(ends, prepend=0))
+    found = []
+    for length, keys in enumerate(phrases(codes.of(list(chain.from_iterable(texts)))), 2):
+        at = marked(bits, keys)
+        at = at[at + length <= text_end[at]]
+        found.append((at, keys[at]))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
 def spare_triples(size: int, least: float) -> int:
     """How many triples of an item can be left out without losing a copy.
 
@@ -112,9 +127,8 @@ def phrase_counts(texts: DataFrame, bitmap: Broadcast) -> DataFrame:
         codes = WordCodes()
         for batch in batches:
             for part in by_bytes(batch):
-                found = [keys[marked(bitmap.value, keys)] for text in part.column("text").to_pylist()
-                         for keys in phrases(codes.of(words_of(text)))]
-                keys, n = np.unique(np.concatenate(found), return_counts=True)
+                texts = list(map(words_of, part.column("text").to_pylist()))
+                keys, n = np.unique(marked_phrases(bitmap.value, codes, texts)[1], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["phrase", "n"])
 
     return texts.select("text").mapInArrow(count, "phrase long, n long").groupBy("phrase").agg(F.sum("n").alias("n"))
@@ -132,19 +146,22 @@ def seed_passages(texts: DataFrame, bitmap: Broadcast, reach: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordCodes()
         for batch in batches:
-            for row, text in enumerate(batch.column("text")):
-                words = words_of(text.as_py())
-                keys = phrases(codes.of(words))
-                places = [marked(bitmap.value, k) for k in keys]
-                at, phrase = np.concatenate(places), np.concatenate([k[p] for k, p in zip(keys, places)]).view(np.int64)
-                for block in np.unique(at // (2 * reach)).tolist():
-                    here = at // (2 * reach) == block
-                    first = max(0, (2 * block - 1) * reach)
+            for part in by_bytes(batch):
+                texts = list(map(words_of, part.column("text").to_pylist()))
+                at, phrase = marked_phrases(bitmap.value, codes, texts)
+                ends = np.cumsum([len(words) for words in texts])
+                row = np.searchsorted(ends, at, side="right")
+                at = at - (ends - np.diff(ends, prepend=0))[row]
+                block = at // (2 * reach)
+                order = np.lexsort((block, row))
+                cuts = np.flatnonzero(np.diff(row[order]) | np.diff(block[order])) + 1
+                for here in np.split(order, cuts) if len(order) else []:
+                    text, first = int(row[here[0]]), max(0, (2 * int(block[here[0]]) - 1) * reach)
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column("document").slice(row, 1), batch.column("doc").slice(row, 1), pa.array([first]),
-                         pa.array([words[first:(2 * block + 3) * reach]], pa.list_(pa.string())),
-                         pa.array([at[here]], pa.list_(pa.int64())), pa.array([phrase[here]], pa.list_(pa.int64()))],
-                        schema.names)
+                        [part.column("document").slice(text, 1), part.column("doc").slice(text, 1), pa.array([first]),
+                         pa.array([texts[text][first:(2 * int(block[here[0]]) + 3) * reach]], pa.list_(pa.string())),
+                         pa.array([at[here]], pa.list_(pa.int64())),
+                         pa.array([phrase[here].view(np.int64)], pa.list_(pa.int64()))], schema.names)
 
     return texts.mapInArrow(cut, schema).withColumn("passage", F.monotonically_increasing_id())
 

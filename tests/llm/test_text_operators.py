@@ -276,6 +276,33 @@ def test_short_items_and_texts_without_spaces(spark):
     assert sorted((r.doc_id, r.item_id, r.score, r.start_word) for r in found) == [(1, 1, 1.0, 2), (3, 2, 1.0, 1)]
 
 
+def test_copies_keep_more_triples_than_an_item_can_spare():
+    """Changed, missing and cut-off words, as many as the wanted score allows, leave one seed whole."""
+    rng, spared = np.random.default_rng(5), 0
+    for _ in range(3000):
+        size = int(rng.integers(3, 70))
+        item, low = np.arange(1, size + 1), int(rng.integers(0, 4))
+        copy, edited = item[low:].copy(), rng.random(size - low) < rng.random() / 3
+        copy[edited] = 0
+        copy = copy[~edited | (rng.random(size - low) < 0.5)]
+        spare = decontamination.spare_triples(size, 0.5)
+        if spare and decontamination.smith_waterman(item, copy)[0] >= size / 2:
+            whole = sum(a > 0 and b == a + 1 and c == b + 1 for a, b, c in zip(copy, copy[1:], copy[2:]))
+            assert whole > spare
+            spared += 1
+    assert spared > 500
+
+
+def test_a_phrase_common_to_many_items_joins_none_by_itself(spark):
+    """Made-up items that all begin alike, and texts that repeat only that beginning."""
+    items = [(i, "which of the following is " + " ".join(f"w{i}x{k}" for k in range(19))) for i in range(50)]
+    texts = [(i, "which of the following is " * 20) for i in range(30)] + [(99, f"so {items[7][1]} then")]
+    docs, benchmark = (spark.createDataFrame(rows, f"{key} long, text string")
+                       for key, rows in (("doc_id", texts), ("item_id", items)))
+    found = decontamination.benchmark_matches(docs, benchmark).collect()
+    assert [(r.doc_id, r.item_id, r.score, r.start_word) for r in found] == [(99, 7, 1.0, 1)]
+
+
 def test_smith_waterman():
     def score(a, b):
         return decontamination.smith_waterman(np.array(a), np.array(b))
