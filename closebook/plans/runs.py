@@ -2,16 +2,13 @@
 
 Each function takes ``(spark, source_dir)``: it reads the input tables under
 ``source_dir``, runs the job against a fresh table store and returns the
-job's result.  The store is a new folder under the session's
-``spark.sql.warehouse.dir`` (shared storage on a cluster), so every call is
-a complete, independent run that leaves its tables for inspection.
+job's result.  The store is a new database in the session's catalog, with its files
+under ``spark.sql.warehouse.dir`` (shared storage on a cluster), so every call
+is a complete, independent run that leaves its tables for inspection.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook import schemas
@@ -31,10 +28,8 @@ LAYOUT_BUCKETS = 16
 
 
 def run_store(spark: SparkSession, label: str) -> TableStore:
-    """A fresh table store for one run, under the session's warehouse folder."""
-    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    stamp = f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
-    return TableStore(spark, f"{root}/closebook-runs/{label}-{stamp}")
+    """A table store in a new database, for one run."""
+    return TableStore(spark, f"closebook_{label}_{loads.new_id()}")
 
 
 def _book(spark: SparkSession, source_dir: str, shared_ledger: bool = True) -> Book:
@@ -233,7 +228,7 @@ def open_warehouse(spark: SparkSession, source_dir: str, store: TableStore | Non
     if store is None:
         tables |= eod.end_of_day_run(book, run_store(session, "warehouse"))
     else:
-        tables |= {name: session.read.parquet(*store.folders(name)).drop(eod.BUCKET)
+        tables |= {name: session.table(store.full_name(name)).drop(eod.BUCKET)
                    for name in ("eod_price", *eod.ACCOUNT_TABLES)}
     for name, table in tables.items():
         table.createOrReplaceTempView(name)

@@ -1,128 +1,67 @@
-"""The engine's own tables: versioned Parquet snapshots plus append batches.
-
-A table lives in ``<root>/<name>/``.  ``replace`` writes a complete snapshot
-into a new folder ``snapshot-<stamp>``; ``append`` writes a batch folder
-``append-<stamp>``.  A folder counts only once Spark's job commit has written
-its ``_SUCCESS`` marker, so readers never see a half-written table: they read
-the newest committed snapshot plus every committed batch that it does not hold.
-Each snapshot comes with a list of the folders it holds, so a batch that was
-still being appended while the snapshot was made is not lost.
-Older folders are kept for audit and time travel; retention is left to the
-operator.  The store root should sit on shared storage (HDFS, object store),
-typically under the session's ``spark.sql.warehouse.dir``.
+"""The engine's own tables, kept in one database of Spark's catalog, and report sinks.
+
+They are ordinary Parquet tables: any Spark session on the same metastore reads
+them by name.  On a cluster the warehouse folder lies on shared storage.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
-
 
-def _new_stamp() -> str:
-    return f"{time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:8]}"
+from closebook.session import apply_recommended_conf
 
 
 class TableStore:
-    """Versioned tables under one root folder."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    # -- file-system helpers -------------------------------------------------
-    def _fs_and_path(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(path)
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        return jpath.getFileSystem(conf), jpath
-
-    def committed(self, name: str) -> list[str]:
-        """Committed folder names of a table, oldest first."""
-        fs, path = self._fs_and_path(f"{self.root}/{name}")
-        if not fs.exists(path):
-            return []
-        names = []
-        for status in fs.listStatus(path):
-            if not status.isDirectory():
-                continue
-            child = status.getPath()
-            if fs.exists(child.suffix("/_SUCCESS")):
-                names.append(child.getName())
-        return sorted(names, key=lambda n: n.split("-", 1)[1])
+    """The tables of one database, which is created if it is missing."""
 
-    def exists(self, name: str) -> bool:
-        return bool(self.committed(name))
+    def __init__(self, spark: SparkSession, database: str):
+        self.spark, self.database = spark, database
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
 
-    def folders(self, name: str, committed: list[str] | None = None) -> list[str]:
-        """Paths that hold ``name``: the last snapshot and the batches it does not hold.
+    @property
+    def root(self) -> str:
+        """The database's folder, for reports and streams that are no tables."""
+        return self.spark.catalog.getDatabase(self.database).locationUri.rstrip("/")
 
-        ``committed`` gives the table as it was when these folders were all.
-        """
-        names = self.committed(name) if committed is None else committed
-        snapshot = [n for n in names if n.startswith("snapshot-")][-1:]
-        held = self._held(name, snapshot[0]) if snapshot else set()
-        live = snapshot + [n for n in names if n.startswith("append-") and n not in held]
-        return [f"{self.root}/{name}/{folder}" for folder in live]
-
-    def _held(self, name: str, snapshot: str) -> set[str]:
-        """The folders that a snapshot replaces."""
-        fs, path = self._fs_and_path(f"{self.root}/{name}/_held-{snapshot}")
-        stream = fs.open(path)
-        try:
-            return set(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").split())
-        finally:
-            stream.close()
-
-    def _note_held(self, name: str, snapshot: str, folders: list[str]) -> None:
-        fs, path = self._fs_and_path(f"{self.root}/{name}/_held-{snapshot}")
-        stream = fs.create(path)
-        try:
-            stream.write(bytearray("\n".join(folders), "utf-8"))
-        finally:
-            stream.close()
-
-    # -- reads and writes ----------------------------------------------------
-    def read(self, name: str, schema: T.StructType | None = None,
-             committed: list[str] | None = None) -> DataFrame:
-        """Read the current rows of a table in one scan.
-
-        ``schema`` serves tables whose batches have different columns; missing
-        ones are NULL.
-        """
-        paths = self.folders(name, committed)
-        if not paths:
-            if schema is None:
-                raise FileNotFoundError(f"table {name} has no committed data under {self.root}")
-            return self.spark.createDataFrame([], schema)
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(*paths)
+    def full_name(self, name: str) -> str:
+        return f"{self.database}.{name}"
+
+    def exists(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self.full_name(name))
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.table(self.full_name(name))
 
     def replace(self, name: str, df: DataFrame, sort_by: list[str] | None = None,
-                partition_by: list[str] | None = None, held: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the new complete content of ``name`` and read it back.
+                partition_by: list[str] | None = None) -> DataFrame:
+        """Make ``df`` the whole content of a table and read it back.
 
-        ``held`` lists the committed folders whose rows ``df`` holds, where it
-        was computed from the table itself; by default it replaces all that
-        are committed now.
+        The rows are written under another name first, so readers have the old
+        table until the new one is complete, and ``df`` may read the old one.
         """
-        snapshot = f"snapshot-{_new_stamp()}"
-        self._note_held(name, snapshot, self.committed(name) if held is None else held)
-        folder = f"{self.root}/{name}/{snapshot}"
+        following = self.full_name(f"{name}_next")
         out = df.orderBy(*sort_by) if sort_by else df
-        writer = out.write.mode("errorifexists")
+        out.write.format("parquet").mode("overwrite").saveAsTable(following, partitionBy=partition_by)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name(name)}")
+        self.spark.sql(f"ALTER TABLE {following} RENAME TO {self.full_name(name)}")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(folder)
-        return self.spark.read.parquet(folder)
-
-    def append(self, name: str, df: DataFrame) -> str:
-        """Append ``df`` to ``name`` as one committed batch; returns the batch path."""
-        folder = f"{self.root}/{name}/append-{_new_stamp()}"
-        df.write.mode("errorifexists").parquet(folder)
-        return folder
+            # Not every catalog moves the partitions' locations with the table's name.
+            self.spark.sql(f"MSCK REPAIR TABLE {self.full_name(name)} SYNC PARTITIONS")
+        return self.read(name)
+
+    def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
+        """Add rows to a table, which is created if it is missing."""
+        df.write.format("parquet").mode("append").saveAsTable(self.full_name(name), partitionBy=partition_by)
+
+    def replace_partitions(self, name: str, df: DataFrame) -> None:
+        """Replace the partitions that ``df`` has rows for; ``df`` may read the table itself."""
+        # Without dynamic overwrite, Spark would empty the whole table.
+        apply_recommended_conf(self.spark)
+        df.select(*self.read(name).columns).write.insertInto(self.full_name(name), overwrite=True)
+
+    def drop_partition(self, name: str, column: str, value: int) -> None:
+        """Remove the rows of one partition."""
+        self.spark.sql(f"ALTER TABLE {self.full_name(name)} DROP IF EXISTS PARTITION ({column} = {value})")
 
 
 def csv_sink(df: DataFrame, path: str) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import sys
 import tempfile
+import uuid
 from pathlib import Path
 
 import pytest
@@ -12,6 +13,7 @@ import pytest
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
 from closebook.session import RECOMMENDED_CONF
+from closebook.sources.store import TableStore
 
 
 def data_dir(scale: str) -> str:
@@ -40,3 +42,9 @@ def spark():
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="closebook-run-")
+
+
+@pytest.fixture()
+def store(spark):
+    """An empty store of tables."""
+    return TableStore(spark, f"test_{uuid.uuid4().hex}")

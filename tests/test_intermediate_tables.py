@@ -36,10 +36,10 @@ def test_sql_runs_over_stored_tables(spark):
     """A second text on the same store writes nothing."""
     book, store = queries.book(spark, data_dir("sf0.001")), runs.run_store(spark, "stored")
     runs.eod.end_of_day_run(book, store)
-    written = {name: store.committed(name) for name in ("eod_price", "eod_nav", "position_ledger")}
+    written = {name: store.read(name).inputFiles() for name in ("eod_price", "eod_nav", "position_ledger")}
     texts = ("SELECT count(*) AS n FROM eod_nav", "SELECT count(*) AS n FROM trades JOIN eod_price USING (ticker)")
     assert all(runs.warehouse_query(spark, data_dir("sf0.001"), text, store).first().n > 0 for text in texts)
-    assert written == {name: store.committed(name) for name in written}
+    assert written == {name: store.read(name).inputFiles() for name in written}
 
 
 def test_held_tickers_are_those_with_holdings(spark):

@@ -3,11 +3,13 @@ incremental jobs end equal to a full rebuild."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from closebook import schemas
 from closebook.operators import ingest, prices, universe
 from closebook.plans import eod, loads
 from closebook.plans.book import Book
@@ -25,8 +27,7 @@ def inputs(spark):
     return InputTables(spark, data_dir("sf0.001"))
 
 
-def test_end_of_day_run_writes_five_tables_and_reruns_the_same(spark, inputs, scratch_dir):
-    store = TableStore(spark, scratch_dir)
+def test_end_of_day_run_writes_five_tables_and_reruns_the_same(spark, inputs, store):
     first = eod.end_of_day_run(Book.from_inputs(inputs), store)
     assert set(first) >= {"eod_price", "eod_holdings", "eod_pnl", "eod_nav", "eod_attr"}
     snapshot = {name: _rows(store.read(name)) for name in first}
@@ -39,8 +40,7 @@ def test_end_of_day_run_writes_five_tables_and_reruns_the_same(spark, inputs, sc
     assert stored == sorted(stored, key=lambda r: (r.tradeday, r.ticker))
 
 
-def test_rejected_trades_are_kept_for_review(spark, inputs, scratch_dir):
-    store = TableStore(spark, scratch_dir)
+def test_rejected_trades_are_kept_for_review(spark, inputs, store):
     eod.build_eod_holdings(Book.from_inputs(inputs), store)
     kept = store.read("rejected_trades")
     assert kept.count() == inputs.trade_log().where(
@@ -49,8 +49,7 @@ def test_rejected_trades_are_kept_for_review(spark, inputs, scratch_dir):
         | (F.col("price") < 0)).count()
 
 
-def test_load_is_exactly_once(spark, inputs, scratch_dir):
-    store = TableStore(spark, scratch_dir)
+def test_load_is_exactly_once(spark, inputs, store):
     archive = loads.ArchiveTable(store, inputs.price_archive())
     wanted = universe.traded_universe(inputs.trade_log())
     first = loads.load_payloads(inputs.vendor_payloads(), archive, wanted)
@@ -63,8 +62,7 @@ def test_load_is_exactly_once(spark, inputs, scratch_dir):
     assert archive.rows().count() == inputs.price_archive().count() + first.count()
 
 
-def test_compaction_keeps_every_price_answer(spark, inputs, scratch_dir):
-    store = TableStore(spark, scratch_dir)
+def test_compaction_keeps_every_price_answer(spark, inputs, store):
     archive = loads.ArchiveTable(store, inputs.price_archive())
     raw = inputs.price_archive()
     compacted = loads.compact_price_archive(archive)
@@ -73,8 +71,8 @@ def test_compaction_keeps_every_price_answer(spark, inputs, scratch_dir):
     assert _rows(archive.rows()) == _rows(compacted)
 
 
-def test_a_load_during_a_compaction_is_kept(spark, inputs, scratch_dir, monkeypatch):
-    archive = loads.ArchiveTable(TableStore(spark, scratch_dir), inputs.price_archive())
+def test_a_load_during_a_compaction_is_kept(spark, inputs, store, monkeypatch):
+    archive = loads.ArchiveTable(store, inputs.price_archive())
     compact = prices.compact_archive
 
     def load_meanwhile(rows):
@@ -91,8 +89,7 @@ def test_a_load_during_a_compaction_is_kept(spark, inputs, scratch_dir, monkeypa
     assert loads.load_payloads(inputs.vendor_payloads(), archive).count() == 0
 
 
-def test_upsert_equals_full_rebuild(spark, inputs, scratch_dir):
-    store = TableStore(spark, scratch_dir)
+def test_upsert_equals_full_rebuild(spark, inputs, store):
     archive = loads.ArchiveTable(store, inputs.price_archive())
     merged = loads.upsert_eod_price(archive, inputs.pin_rules(), inputs.vendor_payloads(),
                                     store, buckets=4)
@@ -102,20 +99,19 @@ def test_upsert_equals_full_rebuild(spark, inputs, scratch_dir):
     assert _rows(merged) == _rows(rebuilt)
 
 
-@pytest.mark.parametrize("stopped_at", ["rewrite_buckets", "finish_rewrite"])
-def test_upsert_completes_after_a_stop(spark, inputs, scratch_dir, monkeypatch, stopped_at):
-    store = TableStore(spark, scratch_dir)
+@pytest.mark.parametrize("lost", [None, 2])
+def test_upsert_completes_after_a_stop(spark, inputs, store, monkeypatch, lost):
+    """A stop before the new rows are written, or while a partition is being replaced."""
     archive = loads.ArchiveTable(store, inputs.price_archive())
     args = archive, inputs.pin_rules(), inputs.vendor_payloads(), store, 4
-    real = getattr(loads, stopped_at)
 
-    def stop(*given):
-        if stopped_at == "rewrite_buckets" or store.exists("eod_price_stage"):
-            raise InterruptedError
-        real(*given)
+    def stop(store, name, rows):
+        if lost is not None:
+            store.drop_partition(name, eod.BUCKET, lost)
+        raise InterruptedError
 
     with monkeypatch.context() as patched:
-        patched.setattr(loads, stopped_at, stop)
+        patched.setattr(TableStore, "replace_partitions", stop)
         with pytest.raises(InterruptedError):
             loads.upsert_eod_price(*args)
     merged = loads.upsert_eod_price(*args)
@@ -123,8 +119,7 @@ def test_upsert_completes_after_a_stop(spark, inputs, scratch_dir, monkeypatch,
     assert _rows(merged) == _rows(prices.resolve_prices(full_archive, inputs.pin_rules()))
 
 
-def test_refresh_equals_full_rebuild(spark, inputs, scratch_dir):
-    store = TableStore(spark, scratch_dir)
+def test_refresh_equals_full_rebuild(spark, inputs, store):
     book = Book.from_inputs(inputs)
     eod.end_of_day_run(book, store, buckets=4)
     out = loads.refresh_after_restatement(book, store, inputs.vendor_payloads(), buckets=4)
@@ -136,20 +131,20 @@ def test_refresh_equals_full_rebuild(spark, inputs, scratch_dir):
     assert _rows(out["eod_holdings"]) == _rows(full.holdings)
 
 
-def test_refresh_completes_after_a_stop(spark, inputs, scratch_dir, monkeypatch):
-    store = TableStore(spark, scratch_dir)
+def test_refresh_completes_after_a_stop(spark, inputs, store, monkeypatch):
     book = Book.from_inputs(inputs)
     eod.end_of_day_run(book, store, buckets=4)
-    real = loads.finish_rewrite
+    real = TableStore.replace_partitions
 
-    def stop(store, name):
-        """Stop when the new NAV rows are staged, with holdings and P&L already rewritten."""
-        if name == "eod_nav" and store.exists("eod_nav_stage"):
+    def stop(store, name, rows):
+        """Stop while the NAV rows are replaced, with holdings and P&L already rewritten."""
+        if name == "eod_nav":
+            store.drop_partition(name, eod.BUCKET, 1)
             raise InterruptedError
-        real(store, name)
+        real(store, name, rows)
 
     with monkeypatch.context() as patched:
-        patched.setattr(loads, "finish_rewrite", stop)
+        patched.setattr(TableStore, "replace_partitions", stop)
         with pytest.raises(InterruptedError):
             loads.refresh_after_restatement(book, store, inputs.vendor_payloads(), buckets=4)
     out = loads.refresh_after_restatement(book, store, inputs.vendor_payloads(), buckets=4)
@@ -159,6 +154,34 @@ def test_refresh_completes_after_a_stop(spark, inputs, scratch_dir, monkeypatch)
         assert _rows(out[name].fillna("", "ticker")) == _rows(frame.fillna("", "ticker")), name
 
 
+def test_refresh_changes_affected_accounts_only(spark, store):
+    """Two accounts share a partition; only the holder of the restated ticker is valued again.
+
+    All rows are made up for the test.
+    """
+    day, later = dt.date(2024, 1, 2), dt.date(2024, 1, 3)
+    archive = spark.createDataFrame(
+        [(d, t, 10.0, 10.0, 10.0, 10.0, 10.0, 1.0, 0.0, 1.0, dt.datetime(2024, 1, 4))
+         for d in (day, later) for t in ("AAA", "BBB")],
+        schemas.PRICE_ARCHIVE)
+    trades = spark.createDataFrame([(day, a, t, "BUY", 10.0, 1.0) for a, t in (("one", "AAA"), ("two", "BBB"))],
+                                   schemas.TRADE_LOG)
+    flows = spark.createDataFrame([(day, "one", 100.0), (day, "two", 100.0)], schemas.CASH_FLOWS)
+    book = Book(spark, trade_log=trades, cash_flows=flows, price_archive=archive,
+                pin_rules=spark.createDataFrame([], schemas.PIN_RULES))
+    eod.end_of_day_run(book, store, buckets=1)
+    # A mark on the stored row of the account that must be left alone.
+    store.replace_partitions("eod_holdings", store.read("eod_holdings").withColumn(
+        "quantity", F.when(F.col("account") == "two", 7.0).otherwise(F.col("quantity"))))
+    body = '{"Time Series (Daily)": {"2024-01-03": {"4. close": "12", "8. split coefficient": "1"}}}'
+    payloads = spark.createDataFrame([(1, "AAA", dt.datetime(2024, 1, 5), body)],
+                                     "payload_id long, ticker string, fetched_at timestamp, body string")
+    out = loads.refresh_after_restatement(book, store, payloads, buckets=1)
+    assert {(r.account, r.quantity) for r in out["eod_holdings"].collect()} == {("one", 1.0), ("two", 7.0)}
+    assert {(r.account, r.pnl) for r in out["eod_pnl"].where(F.col("tradeday") == later).collect()} == {
+        ("one", 2.0), ("two", 0.0)}
+
+
 def test_csv_reports_read_back(spark, inputs, scratch_dir):
     book = Book.from_inputs(inputs)
     out = os.path.join(scratch_dir, "reports")

@@ -14,7 +14,7 @@ from closebook.functions.columns import exact_sum, snap_dust
 from closebook.operators import ledger, performance
 from closebook.plans import loads
 from closebook.sources.scratch import materialize, mark, release
-from closebook.sources.store import TableStore, csv_sink
+from closebook.sources.store import csv_sink
 from pyspark.sql import functions as F
 
 
@@ -80,12 +80,12 @@ def test_csv_reports_keep_blanks(spark, scratch_dir):
     assert back.first()["ticker"] == "ABCDE "
 
 
-def test_a_load_after_compaction_appends_nothing_twice(spark, scratch_dir):
+def test_a_load_after_compaction_appends_nothing_twice(spark, store):
     # A response made up for the test.
     body = '{"Time Series (Daily)": {"2024-01-02": {"4. close": "1"}}}'
     payloads = spark.createDataFrame([(1, "AAA", dt.datetime(2024, 1, 3), body)],
                                      "payload_id long, ticker string, fetched_at timestamp, body string")
-    archive = loads.ArchiveTable(TableStore(spark, scratch_dir))
+    archive = loads.ArchiveTable(store)
     assert loads.load_payloads(payloads, archive).count() == 1
     loads.compact_price_archive(archive)
     assert loads.load_payloads(payloads, archive).count() == 0
