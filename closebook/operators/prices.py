@@ -8,7 +8,7 @@ corrections then replace a ticker's early history with one chosen vintage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook import schemas
@@ -41,34 +41,37 @@ def latest_prices(archive: DataFrame) -> DataFrame:
     return latest_rows(archive).select(*schemas.PRICE_COLUMNS)
 
 
-def pin_prices(latest: DataFrame, archive: DataFrame, pins: DataFrame) -> DataFrame:
-    """Replace each pinned ticker's history through ``through_day`` by its pinned vintage.
-
-    ``pins`` holds one rule per ticker (ticker, through_day, modified_from,
-    modified_to); both load-time bounds are inclusive.  Rows of the pinned
-    window are added whatever their tradeday and as often as stored; a window
-    holding no vintage leaves the ticker without history through the day.
-    The rule table is a short configuration list; Spark broadcasts it when its
-    measured size is under the broadcast threshold and sort-merges otherwise.
-    """
-    rules = pins.select(
-        F.col("ticker").alias("_pin_ticker"), "through_day", "modified_from", "modified_to")
-    kept = latest.join(
-        rules,
-        (latest["ticker"] == rules["_pin_ticker"]) & (latest["tradeday"] <= rules["through_day"]),
-        "left_anti")
-    added = archive.join(
-        rules,
-        (archive["ticker"] == rules["_pin_ticker"])
-        & (archive["modified"] >= rules["modified_from"])
-        & (archive["modified"] <= rules["modified_to"]),
-        "left_semi").select(*schemas.PRICE_COLUMNS)
-    return kept.select(*schemas.PRICE_COLUMNS).unionByName(added)
-
-
 def resolve_prices(archive: DataFrame, pins: DataFrame) -> DataFrame:
-    """The current price history: newest vintages, then pinned corrections."""
-    return pin_prices(latest_prices(archive), archive, pins)
+    """The current price history: newest vintages, then pinned corrections.
+
+    Each pinned ticker's history through ``through_day`` is replaced by its
+    pinned vintage.  ``pins`` holds one rule per ticker (ticker, through_day,
+    modified_from, modified_to); both load-time bounds are inclusive.  Rows of
+    the pinned window are added whatever their tradeday and as often as stored;
+    a window holding no vintage leaves the ticker without history through the
+    day.
+
+    The archive is read once: its rows are told apart by the role they can
+    have, and every role keeps its top rank, so that superseded vintages are
+    mostly dropped before the shuffle.  The rule table is a short configuration
+    list; Spark broadcasts it when it is under the broadcast threshold.
+    """
+    rules = pins.groupBy(F.col("ticker").alias("_pin_ticker")).agg(
+        F.collect_list(F.struct("through_day", "modified_from", "modified_to")).alias("_rules"))
+
+    def ruled(test) -> Column:
+        return F.coalesce(F.exists("_rules", test), F.lit(False))
+
+    pinned = ruled(lambda r: F.col("modified").between(r["modified_from"], r["modified_to"]))
+    replaced = ruled(lambda r: F.col("tradeday") <= r["through_day"])
+    keyed = F.col("tradeday").isNotNull() & F.col("ticker").isNotNull() & F.col("modified").isNotNull()
+    # Pinned rows have no load time to compete with, so all of them tie.
+    roles = F.array(F.when(keyed & ~replaced, F.struct(F.lit("latest").alias("name"), F.col("modified").alias("since"))),
+                    F.when(pinned, F.struct(F.lit("pinned").alias("name"), F.lit(None).cast("timestamp").alias("since"))))
+    rows = (archive.join(rules, archive["ticker"] == rules["_pin_ticker"], "left")
+            .select(*schemas.PRICE_COLUMNS, F.explode(F.array_compact(roles)).alias("_role")))
+    best = Window.partitionBy("tradeday", "ticker", "_role.name").orderBy(F.col("_role.since").desc())
+    return rows.withColumn("_rank", F.rank().over(best)).where("_rank = 1").select(*schemas.PRICE_COLUMNS)
 
 
 def relevant_prices(prices: DataFrame, held_tickers: DataFrame, benchmarks: DataFrame) -> DataFrame:

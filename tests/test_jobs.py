@@ -40,6 +40,23 @@ def test_end_of_day_run_writes_five_tables_and_reruns_the_same(spark, inputs, st
     assert stored == sorted(stored, key=lambda r: (r.tradeday, r.ticker))
 
 
+def test_end_of_day_run_reads_every_input_once(spark, inputs, store):
+    names = ("trade_log", "cash_flows", "price_archive")
+    read = {name: spark.sparkContext.accumulator(0) for name in names}
+
+    def counted(name):
+        def count(batches):
+            for batch in batches:
+                read[name].add(batch.num_rows)
+                yield batch
+
+        table = inputs.read(name)
+        return table.mapInArrow(count, table.schema)
+
+    eod.end_of_day_run(Book(spark, pin_rules=inputs.pin_rules(), **{name: counted(name) for name in names}), store)
+    assert {name: total.value for name, total in read.items()} == {name: inputs.read(name).count() for name in names}
+
+
 def test_rejected_trades_are_kept_for_review(spark, inputs, store):
     eod.build_eod_holdings(Book.from_inputs(inputs), store)
     kept = store.read("rejected_trades")

@@ -51,6 +51,14 @@ def test_latest_prices_limits_before_the_shuffle(spark):
     assert plan.count("WindowGroupLimit") >= 2
 
 
+def test_resolving_prices_reads_the_archive_once(spark):
+    inputs = InputTables(spark, data_dir("sf0.001"))
+    plan = _plan(prices.resolve_prices(inputs.price_archive(), inputs.pin_rules()))
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert sum("price_archive" in line for line in scans) == 1 and len(scans) == 2
+    assert plan.count("WindowGroupLimit") >= 2 and "BroadcastHashJoin" in plan
+
+
 def test_payload_parsing_uses_no_python(spark):
     payloads = InputTables(spark, data_dir("sf0.001")).vendor_payloads()
     plan = _plan(ingest.normalize_payloads(payloads))
