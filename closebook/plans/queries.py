@@ -31,13 +31,8 @@ FACTSHEET_BENCHMARK = "SPY"
 WEEKEND_MAX_ATTEMPTS = 2
 
 
-def book(spark: SparkSession, source_dir: str, shared_ledger: bool = True) -> Book:
-    return Book.from_inputs(InputTables(spark, source_dir), shared_ledger=shared_ledger)
-
-
-def single_use(spark: SparkSession, source_dir: str) -> Book:
-    """A book for a query that reads the position ledger once."""
-    return book(spark, source_dir, shared_ledger=False)
+def book(spark: SparkSession, source_dir: str) -> Book:
+    return Book.from_inputs(InputTables(spark, source_dir))
 
 
 def dates_only(spark: SparkSession, source_dir: str) -> Book:
@@ -99,8 +94,7 @@ def pin_prices(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def relevant_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     b = book(spark, source_dir)
-    held = ledger.held_tickers(b.net_trades, b.ticker_marks, b.calendar, b.bounds)
-    return prices.relevant_prices(b.prices, held, b.benchmark_frame)
+    return prices.relevant_prices(b.prices, b.held_tickers, b.benchmark_frame)
 
 
 def price_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -183,16 +177,16 @@ def position_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def position_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
-    return single_use(spark, source_dir).ledger.select(
+    return book(spark, source_dir).ledger.select(
         "account", "ticker", "tradeday", "quantity", "market_value", "cost", "dividend_cash")
 
 
 def holdings(spark: SparkSession, source_dir: str) -> DataFrame:
-    return single_use(spark, source_dir).holdings
+    return book(spark, source_dir).holdings
 
 
 def pnl(spark: SparkSession, source_dir: str) -> DataFrame:
-    return single_use(spark, source_dir).pnl
+    return book(spark, source_dir).pnl
 
 
 def cash_balance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -204,30 +198,30 @@ def nav(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dividend_income(spark: SparkSession, source_dir: str) -> DataFrame:
-    return valuation.dividend_income(single_use(spark, source_dir).ledger)
+    return valuation.dividend_income(book(spark, source_dir).ledger)
 
 
 def holdings_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
-    b = single_use(spark, source_dir)
+    b = book(spark, source_dir)
     seq = b.calendar.where(F.col("tradeday") <= F.lit(HOLDINGS_DATE)).count()
     return valuation.holdings_on(b.ledger_on(seq))
 
 
 def stale_marks(spark: SparkSession, source_dir: str) -> DataFrame:
-    b = single_use(spark, source_dir)
+    b = book(spark, source_dir)
     return valuation.stale_marks(b.ledger, b.calendar)
 
 
 def unpriced_positions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return valuation.unpriced_positions(single_use(spark, source_dir).ledger)
+    return valuation.unpriced_positions(book(spark, source_dir).ledger)
 
 
 def book_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
-    return valuation.book_exposure(single_use(spark, source_dir).ledger)
+    return valuation.book_exposure(book(spark, source_dir).ledger)
 
 
 def daily_pnl_by_account(spark: SparkSession, source_dir: str) -> DataFrame:
-    return valuation.daily_pnl_by_account(single_use(spark, source_dir).pnl)
+    return valuation.daily_pnl_by_account(book(spark, source_dir).pnl)
 
 
 # -- account level ----------------------------------------------------------------
@@ -267,8 +261,7 @@ def contribution_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def linked_contributions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each ticker's contribution to its account's compounded monthly return."""
-    b = book(spark, source_dir)
-    return performance.linked_contributions(b.returns, b.attribution_booked)
+    return performance.linked_contributions(book(spark, source_dir).attribution_grown)
 
 
 def margin_calls(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -279,7 +272,7 @@ def margin_calls(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def pnl_explained(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily P&L as price moves, trading against the day's mark, and dividends."""
-    return valuation.pnl_explained(single_use(spark, source_dir).ledger)
+    return valuation.pnl_explained(book(spark, source_dir).ledger)
 
 
 def time_weighted_return(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -330,14 +323,14 @@ def historical_value_at_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     """One-day value at risk of every account's present positions."""
     b = book(spark, source_dir)
     held = valuation.holdings_on(b.ledger_on(b.bounds.n_days))
-    return risk.historical_value_at_risk(held, ledger.ticker_histories(b.ticker_marks), b.bounds.n_days)
+    return risk.historical_value_at_risk(held, b.ticker_histories, b.bounds.n_days)
 
 
 def ewma_volatility(spark: SparkSession, source_dir: str) -> DataFrame:
     """Present risk of every account, recent moves counting most, by position."""
     b = book(spark, source_dir)
     held = valuation.holdings_on(b.ledger_on(b.bounds.n_days))
-    return risk.ewma_volatility(held, ledger.ticker_histories(b.ticker_marks), b.bounds.n_days)
+    return risk.ewma_volatility(held, b.ticker_histories, b.bounds.n_days)
 
 
 def benchmark_relative_return(spark: SparkSession, source_dir: str) -> DataFrame:
