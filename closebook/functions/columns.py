@@ -44,23 +44,30 @@ def round_half_even(x: Column, places: int = 6) -> Column:
 def exact_sum(c: Column | str) -> Column:
     """Sum of doubles that does not depend on the order rows arrive in.
 
-    Each value below 1e18 is cut into four whole numbers of 30 bits (the last
-    counts units of 2**-60), and each of them is added as a long.  Whole numbers
-    add exactly, so reruns and different partitionings give bit-identical
-    totals, at a small part of what decimals cost.  Larger values, infinities
-    and NaN are added as doubles.  NULLs are skipped; all-NULL gives NULL.
+    Each value below 1e18 is cut into whole numbers, and each of them is added
+    as a long: multiples of 2**30, units, and the fraction, as millionths where
+    the value has at most 6 decimal places (so amounts of money keep their
+    decimal total) and else in two steps of 30 bits.  Whole numbers add exactly,
+    so reruns and different partitionings give bit-identical totals, at a small
+    part of what decimals cost.  Larger values, infinities and NaN are added as
+    doubles.  NULLs are skipped; all-NULL gives NULL.
     """
     col = F.col(c) if isinstance(c, str) else c
-    unit = float(2 ** 30)
-    rest = F.when(F.abs(col) < 1e18, col) / unit
-    sums = []
-    for _ in range(4):
-        whole = rest.cast("long")
-        sums.append(F.sum(whole))
-        rest = (rest - whole) * unit
-    high, ones, low, least = (part.cast("double") for part in sums)
+    unit, million = float(2 ** 30), 1e6
+    value = F.when(F.abs(col) < 1e18, col)
+    high = (value / unit).cast("long")
+    below = value - high * unit
+    ones = below.cast("long")
+    fraction = (below - ones) * unit
+    low = fraction.cast("long")
+    least = ((fraction - low) * unit).cast("long")
+    millionths = F.when(F.abs(col) < 1e9, F.rint(col * million))
+    short = millionths / million == col
+    high, ones, millionths, low, least = (F.sum(part).cast("double") for part in (
+        high, ones, F.when(short, (millionths - ones * million).cast("long")).otherwise(0),
+        F.when(short, 0).otherwise(low), F.when(short, 0).otherwise(least)))
     # The small parts first, so that a small total keeps its digits.
-    small = (high * unit + ones) + (low / unit + least / unit ** 2)
+    small = high * unit + ((ones * million + millionths) / million + (low / unit + least / unit ** 2))
     large = F.sum(F.when(F.abs(col) >= 1e18, col))
     return F.coalesce(small + large, small, large)
 

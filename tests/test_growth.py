@@ -69,3 +69,8 @@ def test_one_day_is_read_from_the_runs_that_reach_it(book):
     rows = book.ledger_on(3).collect()
     assert {(r.account, r.quantity) for r in rows} == {("one", 5.0), ("two", 1.0)}
     assert {r.ticker for r in ledger.held_tickers(book.runs, book.ticker_histories).collect()} == {"AAA"}
+
+
+def test_amounts_of_money_keep_their_decimal_total(spark):
+    values = spark.createDataFrame([(0.1,), (0.2,), (-0.3,), (326.8275,), (1000.01,), (-1000.01,)], "x double")
+    assert values.agg(exact_sum("x")).first()[0] == 326.8275
