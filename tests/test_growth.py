@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from closebook.functions.columns import exact_sum
-from closebook.operators import ledger, performance
+from closebook.operators import performance
 from closebook.plans.book import Book
 
 JANUARY = [dt.date(2024, 1, day) for day in (2, 3, 4, 5, 8, 9)]
@@ -68,7 +68,7 @@ def test_exact_sums_use_no_decimals(spark):
 def test_one_day_is_read_from_the_runs_that_reach_it(book):
     rows = book.ledger_on(3).collect()
     assert {(r.account, r.quantity) for r in rows} == {("one", 5.0), ("two", 1.0)}
-    assert {r.ticker for r in ledger.held_tickers(book.runs, book.ticker_histories).collect()} == {"AAA"}
+    assert {r.ticker for r in book.held_tickers.collect()} == {"AAA"}
 
 
 def test_amounts_of_money_keep_their_decimal_total(spark):
