@@ -26,7 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from closebook.functions.columns import CLOSED_POSITION, fail_when, is_open, snap_dust
@@ -244,3 +244,13 @@ def position_ledger(runs: DataFrame, histories: DataFrame, calendar: DataFrame,
 def holdings(ledger: DataFrame) -> DataFrame:
     """Ledger rows of open positions (|quantity| >= 1e-6)."""
     return ledger.where(F.abs(F.col("quantity")) >= F.lit(CLOSED_POSITION))
+
+
+def by_account_day(rows: DataFrame) -> GroupedData:
+    """Daily position rows grouped by account and trading day, each group in one task.
+
+    The ledger's rows come by ticker, so an account's rows of one day lie in
+    many tasks.  Summing there first would merge few of them and hold a large
+    buffer for each, so the rows are brought together before they are summed.
+    """
+    return rows.repartition("account", "tradeday").groupBy("account", "tradeday")

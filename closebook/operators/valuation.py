@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from closebook.functions.columns import exact_sum, is_open, round_half_even
 from closebook.operators.calendar import CalendarBounds
-from closebook.operators.ledger import _expand, holdings
+from closebook.operators.ledger import _expand, by_account_day, holdings
 
 
 def eod_holdings(ledger: DataFrame) -> DataFrame:
@@ -60,13 +60,11 @@ def pnl_explained(ledger: DataFrame) -> DataFrame:
 
 
 def account_days(ledger: DataFrame) -> DataFrame:
-    """Market value, dividends and trade cost of each account's positions on each day.
-
-    One pass over the ledger, whose rows are summed where they are made.
-    """
+    """Market value, dividends and trade cost of each account's positions on each day, in one pass over the ledger."""
     worth = F.when(is_open(F.col("quantity")), F.col("market_value"))
-    return ledger.groupBy("account", "tradeday").agg(
-        exact_sum(worth).alias("equity"), exact_sum("dividend_cash").alias("dividends"), exact_sum("cost").alias("cost"))
+    rows = ledger.select("account", "tradeday", worth.alias("equity"), "dividend_cash", "cost")
+    return by_account_day(rows).agg(
+        exact_sum("equity").alias("equity"), exact_sum("dividend_cash").alias("dividends"), exact_sum("cost").alias("cost"))
 
 
 def cash_balance(totals: DataFrame, net: DataFrame, booked: DataFrame, calendar: DataFrame,

@@ -37,6 +37,14 @@ def test_position_windows_are_partitioned(book):
     assert "SinglePartition" not in plan.split("Window")[0]
 
 
+def test_account_days_are_summed_after_the_shuffle(book):
+    """Sums before it would hold a buffer for nearly every ledger row."""
+    plan = _plan(book.account_days).splitlines()
+    sums = [at for at, line in enumerate(plan) if "HashAggregate(keys=[account" in line]
+    shuffle = next(at for at, line in enumerate(plan) if "Exchange hashpartitioning(account" in line)
+    assert len([at for at in sums if at < shuffle]) == 2
+
+
 def test_filters_and_columns_reach_the_scan(spark):
     payloads = InputTables(spark, data_dir("sf0.001")).vendor_payloads()
     recent = payloads.where(payloads.fetched_at >= dt.datetime(2024, 6, 24)).select("ticker")
