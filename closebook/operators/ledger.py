@@ -19,7 +19,8 @@ net signed cost c booked that day:
 
 Scale: the ledger grows as positions x days.  Windows and shuffles run over
 the net trades and over tickers x days only; the ledger's own rows are
-generated last, from the runs between a position's trades.
+generated last, from the runs between a position's trades, and shuffled only
+to be summed by account and day.
 """
 
 from __future__ import annotations

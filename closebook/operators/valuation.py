@@ -167,5 +167,6 @@ def book_exposure(ledger: DataFrame) -> DataFrame:
 
 def daily_pnl_by_account(pnl: DataFrame) -> DataFrame:
     """Account-level daily P&L: sum of rounded ticker P&L and the number of rows."""
-    return (pnl.groupBy("tradeday", "account")
-            .agg(exact_sum("pnl").alias("pnl"), F.count(F.lit(1)).alias("n_tickers")))
+    return (by_account_day(pnl.select("tradeday", "account", "pnl"))
+            .agg(exact_sum("pnl").alias("pnl"), F.count(F.lit(1)).alias("n_tickers"))
+            .select("tradeday", "account", "pnl", "n_tickers"))

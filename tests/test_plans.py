@@ -7,7 +7,7 @@ import datetime as dt
 
 import pytest
 
-from closebook.operators import ingest, prices
+from closebook.operators import ingest, performance, prices, valuation
 from closebook.plans.book import Book
 from closebook.sources.tables import InputTables
 from conftest import data_dir
@@ -37,12 +37,23 @@ def test_position_windows_are_partitioned(book):
     assert "SinglePartition" not in plan.split("Window")[0]
 
 
-def test_account_days_are_summed_after_the_shuffle(book):
+@pytest.mark.parametrize("report", ["account_days", "daily_pnl"])
+def test_daily_rows_are_summed_after_the_shuffle(spark, report):
     """Sums before it would hold a buffer for nearly every ledger row."""
-    plan = _plan(book.account_days).splitlines()
-    sums = [at for at, line in enumerate(plan) if "HashAggregate(keys=[account" in line]
-    shuffle = next(at for at, line in enumerate(plan) if "Exchange hashpartitioning(account" in line)
-    assert len([at for at in sums if at < shuffle]) == 2
+    def frame(columns):
+        return spark.createDataFrame([], f"tradeday date, account string, {columns}")
+
+    returns = frame("nav double, prev_nav double, flow double, ret double")
+    plan = _plan({
+        "account_days": lambda: valuation.account_days(frame("quantity double, market_value double, dividend_cash double, cost double")),
+        "daily_pnl": lambda: valuation.daily_pnl_by_account(frame("pnl double")),
+        "nav_reconciliation": lambda: performance.nav_reconciliation(returns, frame("pnl double")),
+        "attribution_reconciliation": lambda: performance.attribution_reconciliation(returns, frame("attr double")),
+        "margin_calls": lambda: performance.margin_calls(frame("type string, nav double"), dt.date(2024, 1, 2)),
+    }[report]()).splitlines()
+    steps = [line for line in plan if "Project" not in line]
+    daily = [at for at, line in enumerate(steps) if "partial_" in line and "account#" in line and "tradeday#" in line.split("functions=")[0]]
+    assert daily and all("Exchange hashpartitioning(account#" in steps[at + 1] for at in daily)
 
 
 def test_filters_and_columns_reach_the_scan(spark):
