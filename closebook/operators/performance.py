@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.functions.columns import exact_sum, safe_ratio, zero_if_null
+from closebook.operators.ledger import by_account_day
 
 
 def account_nav(nav: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def attribution(pnl: DataFrame) -> DataFrame:
 
 def nav_reconciliation(returns: DataFrame, pnl: DataFrame) -> DataFrame:
     """NAV change against flows plus P&L per account and day; ``diff`` shows breaks."""
-    per_day = pnl.groupBy("tradeday", "account").agg(exact_sum("pnl").alias("pnl"))
+    per_day = by_account_day(pnl.select("tradeday", "account", "pnl")).agg(exact_sum("pnl").alias("pnl"))
     rows = returns.join(per_day, ["tradeday", "account"], "left")
     p = F.coalesce(F.col("pnl"), F.lit(0.0))
     expected = F.col("prev_nav") + F.col("flow") + p
