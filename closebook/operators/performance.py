@@ -120,7 +120,7 @@ def margin_calls(nav: DataFrame, last_day: dt.date | None, long_share: float = 0
     """
     equity = F.when(F.col("type") == "equity", F.col("nav"))
     long, short = (zero_if_null(exact_sum(F.when(side, equity))) for side in (equity > 0, equity < 0))
-    days = nav.groupBy("account", "tradeday").agg(
+    days = by_account_day(nav.select("account", "tradeday", "type", "nav")).agg(
         (long * long_share - short * short_share - exact_sum("nav")).alias("shortfall"))
     by_day = Window.partitionBy("account").orderBy("tradeday")
     called = days.withColumn("day", F.row_number().over(by_day)).where(F.col("shortfall") >= 0.01)
