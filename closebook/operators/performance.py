@@ -75,7 +75,7 @@ def nav_reconciliation(returns: DataFrame, pnl: DataFrame) -> DataFrame:
 
 def attribution_reconciliation(returns: DataFrame, attr: DataFrame) -> DataFrame:
     """Daily return against the sum of ticker contributions."""
-    per_day = attr.groupBy("tradeday", "account").agg(exact_sum("attr").alias("attr_sum"))
+    per_day = by_account_day(attr.select("tradeday", "account", "attr")).agg(exact_sum("attr").alias("attr_sum"))
     rows = returns.where(F.col("ret").isNotNull()).join(per_day, ["tradeday", "account"], "left")
     attr_sum = F.coalesce(F.col("attr_sum"), F.lit(0.0))
     return rows.select("tradeday", "account", "ret", attr_sum.alias("attr_sum"),

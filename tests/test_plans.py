@@ -37,7 +37,7 @@ def test_position_windows_are_partitioned(book):
     assert "SinglePartition" not in plan.split("Window")[0]
 
 
-@pytest.mark.parametrize("report", ["account_days", "daily_pnl", "nav_reconciliation", "margin_calls"])
+@pytest.mark.parametrize("report", ["account_days", "daily_pnl", "nav_reconciliation", "attribution_reconciliation", "margin_calls"])
 def test_daily_rows_are_summed_after_the_shuffle(spark, report):
     """Sums before it would hold a buffer for nearly every ledger row."""
     def frame(columns):
