@@ -134,16 +134,16 @@ def ticker_histories(marks: DataFrame) -> DataFrame:
                                         F.array_sort(F.collect_list(day)).alias("days"))
 
 
-def position_runs(net: DataFrame, histories: DataFrame, calendar: DataFrame, bounds: CalendarBounds) -> DataFrame:
+def position_runs(net: DataFrame, marks: DataFrame, calendar: DataFrame, bounds: CalendarBounds) -> DataFrame:
     """One row per net trade: the balances that hold until the position's next trade.
 
     Between two trades the split-adjusted units U = sum(q / F) and the running
     cost are constant, so windows run over the net trades only.  The row spans
-    the trading days ``seq`` to ``last_seq`` and carries the ticker's history.
+    the trading days ``seq`` to ``last_seq``.  Trades meet the factor of their
+    ticker's day, so a ticker that every account trades is spread over many tasks.
     """
-    booked = net.join(F.broadcast(calendar), "tradeday").join(histories, "ticker", "left")
-    day = F.get("days", F.col("seq") - F.col("first_seq"))
-    units = F.col("net_quantity") / F.coalesce(F.when(F.col("seq") >= F.col("first_seq"), day["factor"]), F.lit(1.0))
+    booked = net.join(F.broadcast(calendar), "tradeday").join(marks.select("ticker", "seq", "factor"), ["ticker", "seq"], "left")
+    units = F.col("net_quantity") / F.coalesce("factor", F.lit(1.0))
     traded = booked.select("account", "ticker", "seq", "net_quantity", "net_cost", "n_trades", units.alias("_u"))
     w = Window.partitionBy("account", "ticker").orderBy("seq")
     running = w.rowsBetween(*_RUNNING)
@@ -159,14 +159,17 @@ def on_days_of(runs: DataFrame, account_days: DataFrame, calendar: DataFrame) ->
 
     ``account_days`` has one row per account and trading day, without gaps from
     the account's first day to the last: tradeday, account and any values.
-    The array ``account_values`` holds those of the run's days only, so daily
+    ``account_values`` holds one array per value, of the run's days only, so daily
     rows made from a run find their account's values without a join of their own.
     """
     values = [c for c in account_days.columns if c not in ("tradeday", "account")]
     listed = account_days.join(F.broadcast(calendar), "tradeday").groupBy("account").agg(
         F.min("seq").alias("_from"), F.array_sort(F.collect_list(F.struct("seq", *values))).alias("_all"))
-    own = F.slice("_all", F.col("seq") - F.col("_from") + 1, F.col("last_seq") - F.col("seq") + 1)
-    return runs.join(listed, "account").select(*runs.columns, own.alias("account_values"))
+    # Arrays of plain numbers take a quarter of the space of arrays of rows.
+    plain = listed.select("account", "_from", *[F.col("_all")[name].alias(f"_all_{name}") for name in values])
+    own = [F.slice(f"_all_{name}", F.col("seq") - F.col("_from") + 1, F.col("last_seq") - F.col("seq") + 1).alias(name)
+           for name in values]
+    return runs.join(plain, "account").select(*runs.columns, F.struct(*own).alias("account_values"))
 
 
 def _shares(factor: Column, units: Column, traded: Column) -> Column:
@@ -181,7 +184,7 @@ def held_tickers(net: DataFrame, marks: DataFrame, calendar: DataFrame, bounds:
     A run between trades is mostly open on its first day, where the search ends.
     """
     histories = ticker_histories(marks)
-    runs = position_runs(net, histories, calendar, bounds)
+    runs = position_runs(net, marks, calendar, bounds)
 
     def open_on(seq: Column) -> Column:
         factor = F.when(seq >= F.col("first_seq"), F.get("days", seq - F.col("first_seq"))["factor"])
@@ -212,12 +215,12 @@ def position_ledger(runs: DataFrame, histories: DataFrame, calendar: DataFrame,
             "prev_total_cost"]
     own = []
     if "account_values" in runs.columns:
-        own = [f.name for f in runs.schema["account_values"].dataType.elementType if f.name != "seq"]
+        own = runs.schema["account_values"].dataType.names
     at = F.col("_seq")
     info = F.when(at >= F.col("first_seq"), F.get("days", at - F.col("first_seq")))
     rows = runs.join(histories, "ticker", "left").select("*", F.explode(F.sequence("seq", "last_seq")).alias("_seq")).select(
         *kept, at.alias("seq"), (at == F.col("seq")).alias("booked"), info.alias("info"),
-        *[F.get("account_values", at - F.col("seq"))[name].alias(name) for name in own])
+        *[F.get(F.col("account_values")[name], at - F.col("seq")).alias(name) for name in own])
     if wanted is not None:
         rows = rows.where(wanted(F.col("seq"), F.col("booked"), F.col("info")))
 

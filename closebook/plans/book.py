@@ -145,7 +145,7 @@ class Book:
 
     @cached_property
     def runs(self) -> DataFrame:
-        return self._shared(ledger.position_runs(self.net_trades, self.ticker_histories, self.calendar, self.bounds))
+        return self._shared(ledger.position_runs(self.net_trades, self.ticker_marks, self.calendar, self.bounds))
 
     @cached_property
     def held_tickers(self) -> DataFrame:

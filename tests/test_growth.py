@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from closebook.functions.columns import exact_sum
-from closebook.operators import performance
+from closebook.operators import ledger, performance
 from closebook.plans.book import Book
 
 JANUARY = [dt.date(2024, 1, day) for day in (2, 3, 4, 5, 8, 9)]
@@ -51,6 +51,13 @@ def test_attribution_finds_the_days_of_its_account(book):
         assert row.attr == pytest.approx(row.pnl / nav[day])
 
 
+def test_runs_carry_plain_numbers_of_their_account(book):
+    days = performance.invested(book.previous_nav, book.booked_flows)
+    runs = ledger.on_days_of(book.runs, days, book.calendar)
+    assert runs.schema["account_values"].dataType.simpleString() == "struct<invested:array<double>>"
+    assert {len(r.account_values.invested) - (r.last_seq - r.seq) for r in runs.collect()} == {1}
+
+
 def test_linked_contributions_add_up_to_the_return(book):
     linked = performance.linked_contributions(book.attribution_grown).collect()
     total = performance.time_weighted_return(book.returns).first()
