@@ -148,9 +148,11 @@ def return_percentiles(returns: DataFrame, accuracy: int = 10000) -> DataFrame:
 
     ``percentile_approx`` keeps a bounded sketch per account, so even an
     account with a very long history never gathers its returns in one place;
-    its rank error is at most n / accuracy.
+    its rank error is at most n / accuracy.  Returns come by day, so an
+    account's are brought together first: else nearly each would start a
+    sketch of its own, to be sent and merged.
     """
-    rets = returns.where(F.col("ret").isNotNull())
+    rets = returns.where(F.col("ret").isNotNull()).select("account", "ret").repartition("account")
     q = F.percentile_approx("ret", [0.05, 0.5, 0.95], accuracy)
     return (rets.groupBy("account")
             .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
