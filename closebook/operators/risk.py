@@ -27,8 +27,9 @@ def past_moves(held: DataFrame, histories: DataFrame, n_days: int) -> DataFrame:
 def scenario_results(moved: DataFrame) -> DataFrame:
     """What each account's present positions would have gained on each past day (``scenario``).
 
-    Positions are summed where they are first, so an account of any size sends
-    one row per day and partition.
+    ``moved`` has all positions of an account in one task, where they are
+    summed: sums made before, by ticker, would be held for nearly every
+    position and day.
     """
     scenarios = moved.select("account", "market_value", F.posexplode("moves").alias("scenario", "move"))
     return scenarios.groupBy("account", "scenario").agg(F.sum(F.col("market_value") * F.col("move")).alias("result"))
@@ -51,7 +52,7 @@ def historical_value_at_risk(held: DataFrame, histories: DataFrame, n_days: int)
         return held.select("account", F.lit(0).cast("long").alias("n"), nothing.alias("var_95"),
                            nothing.alias("var_99"), nothing.alias("shortfall_95")).distinct()
 
-    results = scenario_results(past_moves(held, histories, n_days))
+    results = scenario_results(past_moves(held.select("account", "ticker", "market_value"), histories, n_days).repartition("account"))
     # One result per trading day, however many positions the account has.
     ordered = results.groupBy("account").agg(F.array_sort(F.collect_list("result")).alias("results"))
     k, j = -(-n // 20), -(-n // 100)
@@ -73,7 +74,7 @@ def ewma_volatility(held: DataFrame, histories: DataFrame, n_days: int, decay: f
     if n < 1:
         nothing = F.lit(None).cast("double")
         return held.select(*columns, nothing.alias("contribution"), nothing.alias("volatility"))
-    moved = past_moves(held.select(*columns), histories, n_days)
+    moved = past_moves(held.select(*columns), histories, n_days).repartition("account")
     # One number per trading day, however many positions the account has.
     accounts = scenario_results(moved).groupBy("account").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("scenario", "result"))), lambda day: day["result"]).alias("results"))

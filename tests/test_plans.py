@@ -7,7 +7,7 @@ import datetime as dt
 
 import pytest
 
-from closebook.operators import ingest, performance, prices, valuation
+from closebook.operators import ingest, performance, prices, risk, valuation
 from closebook.plans.book import Book
 from closebook.sources.tables import InputTables
 from conftest import data_dir
@@ -56,6 +56,27 @@ def test_daily_rows_are_summed_after_the_shuffle(spark, report):
     assert daily and all("Exchange hashpartitioning(account#" in steps[at + 1] for at in daily)
 
 
+def test_return_sketches_are_made_after_the_shuffle(spark):
+    """Sketches before it would hold few returns each."""
+    returns = spark.createDataFrame([], "account string, tradeday date, ret double")
+    assert "Exchange" not in _plan(performance.return_percentiles(returns)).split("partial_percentile_approx")[0]
+
+
+def test_scenarios_are_summed_where_the_account_is(book):
+    """Sums by ticker would be held for nearly every position and day."""
+    held = valuation.holdings_on(book.ledger_on(book.bounds.n_days))
+    plan = _plan(risk.historical_value_at_risk(held, book.ticker_histories, book.bounds.n_days))
+    above = plan.split("Generate posexplode(")[0]
+    assert above != plan and "Exchange" not in above
+
+
+def test_busy_tickers_are_spread_over_tasks(book):
+    """Net trades meet their ticker's day, not its whole history, and windows see one position."""
+    above = _plan(book.runs).split("SortMergeJoin")[0].split("BroadcastHashJoin [ticker")[0]
+    assert "Window" in above and "Exchange hashpartitioning(account" in above
+    assert "collect_list(struct(seq" not in _plan(book.runs)
+
+
 def test_filters_and_columns_reach_the_scan(spark):
     payloads = InputTables(spark, data_dir("sf0.001")).vendor_payloads()
     recent = payloads.where(payloads.fetched_at >= dt.datetime(2024, 6, 24)).select("ticker")
