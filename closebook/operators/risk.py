@@ -86,5 +86,6 @@ def ewma_volatility(held: DataFrame, histories: DataFrame, n_days: int, decay: f
 
     volatility = accounts.select("account", "results", F.sqrt(weighted(F.transform("results", lambda x: x * x))).alias("volatility"))
     together = F.col("market_value") * weighted(F.zip_with("moves", "results", lambda move, result: move * result))
-    return moved.join(volatility, "account").select(
+    # Hashing the accounts, one row each, spares sorting the positions with their moves.
+    return moved.join(volatility.hint("shuffle_hash"), "account").select(
         *columns, F.when(F.col("volatility") == 0, 0.0).otherwise(F.try_divide(together, "volatility")).alias("contribution"), "volatility")
