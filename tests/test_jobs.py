@@ -136,6 +136,16 @@ def test_upsert_completes_after_a_stop(spark, inputs, store, monkeypatch, lost):
     assert _rows(merged) == _rows(prices.resolve_prices(full_archive, inputs.pin_rules()))
 
 
+def test_refresh_writes_account_tables_once(spark, inputs, store, monkeypatch):
+    """Revalued rows go straight into their table, not through an intermediate one."""
+    book = Book.from_inputs(inputs)
+    eod.end_of_day_run(book, store, buckets=4)
+    real, written = loads.materialize, []
+    monkeypatch.setattr(loads, "materialize", lambda df: written.append(set(df.columns)) or real(df))
+    loads.refresh_after_restatement(book, store, inputs.vendor_payloads(), buckets=4)
+    assert written and not any({"account", "tradeday"} <= columns for columns in written)
+
+
 def test_refresh_equals_full_rebuild(spark, inputs, store):
     book = Book.from_inputs(inputs)
     eod.end_of_day_run(book, store, buckets=4)
