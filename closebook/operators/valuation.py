@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.functions.columns import exact_sum, is_open, round_half_even
@@ -23,6 +23,16 @@ def eod_holdings(ledger: DataFrame) -> DataFrame:
     return holdings(ledger).select("tradeday", "account", "ticker", "quantity")
 
 
+def _has_pnl() -> Column:
+    return is_open(F.col("prev_quantity")) | (F.col("n_trades") > 0)
+
+
+def _day_pnl() -> Column:
+    worth = F.when(is_open(F.col("quantity")), F.col("market_value")).otherwise(0.0)
+    before = F.when(is_open(F.col("prev_quantity")), F.col("prev_market_value")).otherwise(0.0)
+    return round_half_even(worth - before - F.col("cost") + F.col("dividend_cash"), 6)
+
+
 def pnl_rows(ledger: DataFrame) -> DataFrame:
     """Ledger rows that carry a P&L row, with the rounded ``pnl``.
 
@@ -30,11 +40,7 @@ def pnl_rows(ledger: DataFrame) -> DataFrame:
     booked that day, so the day of a full exit has a row and later days do
     not.  A closed position is worth nothing, also one that never had a price.
     """
-    worth = F.when(is_open(F.col("quantity")), F.col("market_value")).otherwise(0.0)
-    before = F.when(is_open(F.col("prev_quantity")), F.col("prev_market_value")).otherwise(0.0)
-    raw = worth - before - F.col("cost") + F.col("dividend_cash")
-    keep = is_open(F.col("prev_quantity")) | (F.col("n_trades") > 0)
-    return ledger.where(keep).withColumn("pnl", round_half_even(raw, 6))
+    return ledger.where(_has_pnl()).withColumn("pnl", _day_pnl())
 
 
 def eod_pnl(ledger: DataFrame) -> DataFrame:
@@ -59,12 +65,17 @@ def pnl_explained(ledger: DataFrame) -> DataFrame:
                        (worth - before - F.col("cost") - carried).alias("traded"), F.col("dividend_cash").alias("dividends"), "pnl")
 
 
-def account_days(ledger: DataFrame) -> DataFrame:
-    """Market value, dividends and trade cost of each account's positions on each day, in one pass over the ledger."""
+def account_days(ledger: DataFrame, with_pnl: bool = False) -> DataFrame:
+    """Market value, dividends and trade cost of each account's positions on each day, in one pass over the ledger.
+
+    ``with_pnl`` adds their P&L and number of trades in the same pass.
+    """
     worth = F.when(is_open(F.col("quantity")), F.col("market_value"))
-    rows = ledger.select("account", "tradeday", worth.alias("equity"), "dividend_cash", "cost")
+    more = [F.when(_has_pnl(), _day_pnl()).alias("pnl"), "n_trades"] if with_pnl else []
+    sums = [exact_sum("pnl").alias("pnl"), F.sum("n_trades").alias("n_trades")] if with_pnl else []
+    rows = ledger.select("account", "tradeday", worth.alias("equity"), "dividend_cash", "cost", *more)
     return by_account_day(rows).agg(
-        exact_sum("equity").alias("equity"), exact_sum("dividend_cash").alias("dividends"), exact_sum("cost").alias("cost"))
+        exact_sum("equity").alias("equity"), exact_sum("dividend_cash").alias("dividends"), exact_sum("cost").alias("cost"), *sums)
 
 
 def cash_balance(totals: DataFrame, net: DataFrame, booked: DataFrame, calendar: DataFrame,

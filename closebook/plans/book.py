@@ -159,6 +159,11 @@ class Book:
     def account_days(self) -> DataFrame:
         return self._shared(valuation.account_days(self.ledger))
 
+    @cached_property
+    def account_pnl_days(self) -> DataFrame:
+        """``account_days`` with P&L and trades.  Asked for first, it serves as ``account_days`` too."""
+        return self.use("account_days", self._shared(valuation.account_days(self.ledger, with_pnl=True)))
+
     def ledger_on(self, seq: int) -> DataFrame:
         """Ledger rows of one trading day (by its number), without making those of other days."""
         held = self.runs.where(F.lit(seq).between(F.col("seq"), F.col("last_seq")))

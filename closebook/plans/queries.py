@@ -294,8 +294,9 @@ def account_return_percentiles(spark: SparkSession, source_dir: str) -> DataFram
 def account_statements(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly statement of every funded account."""
     b = book(spark, source_dir)
+    position_days = b.account_pnl_days
     moved = calendar.book_on_calendar(b.cash_flows, "tradeday", b.day_map, b.bounds)
-    return statements.account_statements(b.returns, b.ledger, moved)
+    return statements.account_statements(b.returns, position_days, moved)
 
 
 def nav_as_reported(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import datetime as dt
 import pytest
 
 from closebook.operators import ingest, performance, prices, risk, valuation
+from closebook.plans import queries
 from closebook.plans.book import Book
 from closebook.sources.tables import InputTables
 from conftest import data_dir
@@ -56,6 +57,12 @@ def test_daily_rows_are_summed_after_the_shuffle(spark, report):
     assert daily and all("Exchange hashpartitioning(account#" in steps[at + 1] for at in daily)
 
 
+def test_statements_make_the_ledger_once(spark):
+    """Their P&L is summed together with the market values behind the NAV."""
+    plan = _plan(queries.account_statements(spark, data_dir("sf0.001")))
+    assert "pnl#" in plan and "last_seq#" not in plan
+
+
 def test_return_sketches_are_made_after_the_shuffle(spark):
     """Sketches before it would hold few returns each."""
     returns = spark.createDataFrame([], "account string, tradeday date, ret double")
