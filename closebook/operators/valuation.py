@@ -83,10 +83,11 @@ def cash_balance(totals: DataFrame, net: DataFrame, booked: DataFrame, calendar:
     """Running cash of every account from flows, trade settlements and dividends.
 
     One row per account and trading day from its first booked trade or flow.
-    ``totals`` has the dividends and trade cost of each account and day, so the
-    account-level window holds one row per trading day.
+    ``totals`` has the market value, dividends and trade cost of each account and
+    day, so the account-level window holds one row per trading day.  ``equity``,
+    the market value, is passed on beside the cash.
     """
-    per_day = totals.select("account", "tradeday", "dividends", F.col("cost").alias("_cost"))
+    per_day = totals.select("account", "tradeday", "equity", "dividends", F.col("cost").alias("_cost"))
     starts = (net.select("account", "tradeday")
               .unionByName(booked.select("account", "tradeday"))
               .groupBy("account").agg(F.min("tradeday").alias("start_day")))
@@ -99,7 +100,7 @@ def cash_balance(totals: DataFrame, net: DataFrame, booked: DataFrame, calendar:
     trade_cash = -F.coalesce(F.col("_cost"), F.lit(0.0)) + 0.0
     w = (Window.partitionBy("account").orderBy("tradeday")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    out = rows.select("account", "tradeday", flow.alias("flow"), dividends.alias("dividends"),
+    out = rows.select("account", "tradeday", "equity", flow.alias("flow"), dividends.alias("dividends"),
                       trade_cash.alias("trade_cash"))
     return out.withColumn(
         "cash", F.sum(F.col("flow") + F.col("dividends") + F.col("trade_cash")).over(w) + 0.0)
@@ -116,12 +117,16 @@ def eod_nav(ledger: DataFrame, cash: DataFrame, funded: DataFrame) -> DataFrame:
     return equity.unionByName(cash_rows)
 
 
-def nav_totals(totals: DataFrame, cash: DataFrame, funded: DataFrame) -> DataFrame:
-    """NAV components of funded accounts, with all positions of a day in one 'equity' row."""
-    together = totals.where(F.col("equity").isNotNull()).select(
-        "tradeday", "account", F.lit("equity").alias("type"), F.col("equity").alias("nav"))
-    cash_rows = cash.select("tradeday", "account", F.lit("cash").alias("type"), F.col("cash").alias("nav"))
-    return together.unionByName(cash_rows).join(funded, "account", "left_semi")
+def nav_totals(balances: DataFrame, funded: DataFrame) -> DataFrame:
+    """NAV components of funded accounts, with all positions of a day in one 'equity' row.
+
+    ``balances`` has the ``equity`` and ``cash`` of every account and day.  Each
+    of its rows is turned into both components where it is, so an account's days
+    stay together for the sums and windows that follow.
+    """
+    parts = F.array(*[F.struct(F.lit(name).alias("type"), F.col(name).alias("nav")) for name in ("equity", "cash")])
+    return balances.join(funded, "account", "left_semi").select("tradeday", "account", F.inline(parts)).where(
+        F.col("nav").isNotNull())
 
 
 def dividend_income(ledger: DataFrame) -> DataFrame:

@@ -184,10 +184,15 @@ class Book:
         return valuation.eod_pnl(self.ledger)
 
     @cached_property
-    def cash(self) -> DataFrame:
+    def account_balances(self) -> DataFrame:
+        """Cash and market value of every account and day."""
         return valuation.cash_balance(self.account_days, self.net_trades, self.booked_flows,
                                       self.calendar, self.bounds)
 
+    @cached_property
+    def cash(self) -> DataFrame:
+        return self.account_balances.drop("equity")
+
     @cached_property
     def nav(self) -> DataFrame:
         return valuation.eod_nav(self.ledger, self.cash, self.funded)
@@ -195,7 +200,7 @@ class Book:
     # -- account level ---------------------------------------------------------
     @cached_property
     def nav_totals(self) -> DataFrame:
-        return valuation.nav_totals(self.account_days, self.cash, self.funded)
+        return valuation.nav_totals(self.account_balances, self.funded)
 
     @cached_property
     def account_nav(self) -> DataFrame:

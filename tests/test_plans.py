@@ -63,6 +63,12 @@ def test_statements_make_the_ledger_once(spark):
     assert "pnl#" in plan and "last_seq#" not in plan
 
 
+def test_account_days_stay_together_from_cash_to_previous_nav(book):
+    """One shuffle by account serves the running cash, the NAV and its lag."""
+    lag, found, _ = _plan(book.previous_nav).partition("Window [sum(")
+    assert found and "lag(nav#" in lag and "Exchange" not in lag and "Union" not in lag
+
+
 def test_return_sketches_are_made_after_the_shuffle(spark):
     """Sketches before it would hold few returns each."""
     returns = spark.createDataFrame([], "account string, tradeday date, ret double")
